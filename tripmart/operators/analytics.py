@@ -112,14 +112,22 @@ def weekday_daily_average(silver: DataFrame) -> DataFrame:
     """Mean trips per calendar day for each weekday and provider.
 
     ``day_count`` is the number of distinct pickup dates with that weekday
-    among all providers' valid trips.  Both sides come from one aggregate per
-    date and provider, so the trips are scanned once.
+    among all providers' valid trips.  Both sides are re-aggregations of
+    one aggregate per date and provider, so the trips are scanned once and
+    the second side reuses the first side's shuffle.
     """
     daily = silver.groupBy(
         trip_date("pickup_datetime").alias("trip_date"), "pickup_day_of_week", "provider"
     ).agg(_rides().alias("rides"))
     rides = daily.groupBy("pickup_day_of_week", "provider").agg(F.sum("rides").alias("ride_count"))
-    days = daily.groupBy("pickup_day_of_week").agg(F.count_distinct("trip_date").alias("day_count"))
+    # Dates with at least one trip; filtering on the re-aggregated count keeps
+    # this side on the daily aggregate instead of a second scan of the trips.
+    dates = (
+        daily.groupBy("pickup_day_of_week", "trip_date")
+        .agg(F.max("rides").alias("rides"))
+        .where(F.col("rides") > 0)
+    )
+    days = dates.groupBy("pickup_day_of_week").agg(F.count(F.lit(1)).alias("day_count"))
     return rides.join(days, "pickup_day_of_week").select(
         "pickup_day_of_week",
         "provider",
@@ -245,27 +253,40 @@ def _hourly_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("provider", hour_start.alias("hour_start")).agg(_rides().alias("ride_count"))
 
 
+def _densify(counts: DataFrame, key: str, value: str, first: Column, last: Column, step: Column) -> DataFrame:
+    """One row per provider and grid point from ``first`` to ``last``, 0 where ``counts`` has none.
+
+    ``counts`` holds at most one row per provider and grid point.  Each
+    provider's in-period counts are gathered into a map, at most one entry
+    per grid point (the period's length, not the number of trips), and the
+    grid is generated from the same row with ``sequence``/``explode``.  So
+    the trips are aggregated once and no join is needed; a provider whose
+    trips all fall outside the period still gets its grid of zeros.
+    """
+    in_period = F.col(key).between(first, last)
+    per_provider = counts.groupBy("provider").agg(
+        F.map_from_entries(F.collect_list(F.when(in_period, F.struct(key, value)))).alias("_by_key")
+    )
+    return per_provider.select(
+        "provider", F.explode(F.sequence(first, last, step)).alias(key), "_by_key"
+    ).select(
+        "provider",
+        key,
+        F.coalesce(F.try_element_at("_by_key", F.col(key)), F.lit(0)).cast("bigint").alias(value),
+    )
+
+
 def dense_hourly_demand(
     silver: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = PERIOD_END
 ) -> DataFrame:
     """Trips per provider for every hour of the period, zero for empty hours.
 
-    Providers are those with a valid trip anywhere.  The hour grid is
-    generated per provider with ``sequence``/``explode`` (no cross join) and
-    matched to the hourly counts with an equi-join; both sides hold one row
-    per provider and hour.
+    Providers are those with a valid trip anywhere, inside the period or not.
     """
-    counts = _hourly_counts(silver)
     first = _ntz(start)
     last = _ntz(_dt.datetime.combine(end, _dt.time(23)))
-    grid = (
-        counts.select("provider")
-        .distinct()
-        .select("provider", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    )
-    in_period = counts.where(F.col("hour_start").between(first, last))
-    return grid.join(in_period, ["provider", "hour_start"], "left").select(
-        "provider", "hour_start", F.coalesce("ride_count", F.lit(0)).cast("bigint").alias("ride_count")
+    return _densify(
+        _hourly_counts(silver), "hour_start", "ride_count", first, last, F.expr("INTERVAL 1 HOUR")
     )
 
 
@@ -280,15 +301,7 @@ def rolling_7day_demand(
     daily = silver.groupBy("provider", trip_date("pickup_datetime").alias("trip_date")).agg(
         _rides().alias("rides")
     )
-    grid = (
-        daily.select("provider")
-        .distinct()
-        .select("provider", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("trip_date"))
-    )
-    in_period = daily.where(F.col("trip_date").between(F.lit(start), F.lit(end)))
-    dense = grid.join(in_period, ["provider", "trip_date"], "left").select(
-        "provider", "trip_date", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides")
-    )
+    dense = _densify(daily, "trip_date", "rides", F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
     trailing = Window.partitionBy("provider").orderBy("trip_date").rowsBetween(-(days - 1), 0)
     return dense.withColumn("rides_7day_avg", F.avg("rides").over(trailing))
 

@@ -178,3 +178,20 @@ def test_repartitioned_input_gives_the_same_reports(spark, sf01):
     ta = reports.top_routes(marts.top_routes(silver), limit=200).collect()
     tb = reports.top_routes(marts.top_routes(shuffled), limit=200).collect()
     assert [tuple(r)[:4] for r in ta] == [tuple(r)[:4] for r in tb]
+
+
+def test_one_pass_gold_equals_separate_aggregates(spark, sf01):
+    from tests.compare import mismatches
+
+    silver = q.valid_trips(spark, sf01)
+    separate = marts.gold_tables(silver)
+    one_pass = marts.gold_from_base(marts.gold_base(silver))
+    for table in separate:
+        assert one_pass[table].columns == separate[table].columns
+        assert not mismatches(one_pass[table].collect(), separate[table].collect()), table
+
+
+def test_one_pass_gold_keeps_null_tips_out_of_the_mean(spark):
+    silver = silver_of(spark, [yellow(tip_amount=2.0), yellow(tip_amount=None)], [fhvhv(tips=None)])
+    tips = {r.provider: r.avg_tip for r in marts.gold_from_base(marts.gold_base(silver))["provider_summary"].collect()}
+    assert tips == {"yellow": 2.0, "uber": 0.0}

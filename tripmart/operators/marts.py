@@ -87,7 +87,7 @@ def dow_demand(silver: DataFrame) -> DataFrame:
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four gold tables by their stored names."""
+    """The four gold tables by their stored names, each its own aggregate of silver."""
     return {
         "rides_per_hour": rides_per_hour(silver),
         "provider_summary": provider_summary(silver),
@@ -96,6 +96,94 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+HOURLY_GRAIN = ("provider", "trip_date", "pickup_hour")
+ROUTE_GRAIN = ("pickup_location_id", "dropoff_location_id", "provider")
+_BASE_KEYS = ("provider", "trip_date", "pickup_hour", "pickup_location_id", "dropoff_location_id")
+_MEASURES = (
+    ("fare", "fare_amount"),
+    ("tip", "tip_amount"),
+    ("distance", "trip_distance"),
+    ("duration", "trip_duration_minutes"),
+    ("speed", "speed_mph"),
+)
+
+
+def gold_base(silver: DataFrame) -> DataFrame:
+    """Silver aggregated once at two grains: per provider and hour, and per route.
+
+    One ``GROUPING SETS`` aggregate, so silver is scanned and shuffled once
+    for all four gold tables.  Rows carry counts and sums (with the count of
+    non-null values of each measure), from which every gold mean is a ratio.
+    ``hourly`` is 1 on provider-hour rows and 0 on route rows.  Its size is
+    bounded by providers, calendar hours and zone pairs.
+    """
+    keyed = silver.withColumn("trip_date", trip_date("pickup_datetime"))
+    sums = []
+    for name, column in _MEASURES:
+        sums += [F.sum(column).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
+    return keyed.groupingSets([list(HOURLY_GRAIN), list(ROUTE_GRAIN)], *_BASE_KEYS).agg(
+        _rides().alias("rides"), *sums, F.grouping("pickup_location_id").alias("hourly")
+    )
+
+
+def _mean(name: str) -> F.Column:
+    """Mean of a measure from its sum and its count of non-null values."""
+    return F.col(f"{name}_sum") / F.col(f"{name}_n")
+
+
+def _regroup(rows: DataFrame, *keys) -> DataFrame:
+    cols = ["rides"] + [f"{m}_{part}" for m, _ in _MEASURES for part in ("sum", "n")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def gold_from_base(base: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables derived from ``gold_base`` (stored or checkpointed)."""
+    hourly = base.where(F.col("hourly") == 1)
+    routes = base.where(F.col("hourly") == 0)
+    per_hour = hourly.select(
+        *HOURLY_GRAIN,
+        F.col("rides").alias("ride_count"),
+        _mean("fare").alias("avg_fare"),
+        _mean("distance").alias("avg_distance"),
+        _mean("duration").alias("avg_duration_min"),
+        F.col("fare_sum").alias("total_revenue"),
+    )
+    per_provider = _regroup(hourly, "provider").select(
+        "provider",
+        F.col("rides").alias("total_rides"),
+        _mean("fare").alias("avg_fare"),
+        _mean("tip").alias("avg_tip"),
+        _mean("distance").alias("avg_distance_miles"),
+        _mean("duration").alias("avg_duration_min"),
+        F.col("fare_sum").alias("total_revenue"),
+        _mean("speed").alias("avg_speed_mph"),
+    )
+    per_weekday = _regroup(
+        hourly.withColumn("pickup_day_of_week", F.dayofweek("trip_date")), "pickup_day_of_week", "provider"
+    ).select(
+        "pickup_day_of_week",
+        "provider",
+        F.col("rides").alias("ride_count"),
+        _mean("fare").alias("avg_fare"),
+    )
+    busiest = (
+        routes.select(
+            *ROUTE_GRAIN,
+            F.col("rides").alias("ride_count"),
+            _mean("fare").alias("avg_fare"),
+            _mean("duration").alias("avg_duration_min"),
+        )
+        .orderBy(F.desc("ride_count"), *ROUTE_KEYS)
+        .limit(TOP_ROUTES_LIMIT)
+    )
+    return {
+        "rides_per_hour": per_hour,
+        "provider_summary": per_provider,
+        "top_routes": busiest,
+        "dow_demand": per_weekday,
+    }
+
+
 # DuckDB statements of the gold tables over the raw monthly tables.
 RIDES_PER_HOUR_SQL = with_silver_trips("""
 SELECT provider, CAST(pickup_datetime AS DATE) AS trip_date, pickup_hour,

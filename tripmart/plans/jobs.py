@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tripmart.feeds import FEEDS, Feed
 from tripmart.operators import cleaning, marts
 from tripmart.operators.cleaning import with_silver_trips
+from tripmart.plans.workspace import checkpoint_root
 from tripmart.sources.lake import Lake, read_gold, read_silver, write_counted
 from tripmart.sources.raw import scan_paths
 
@@ -65,9 +66,15 @@ def write_gold_table(table: str, gold: DataFrame, lake: Lake) -> int:
 
 
 def build_gold_job(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
-    """Read stored silver of both feeds, store the four gold tables, return their row counts."""
-    silver = silver_union(spark, lake)
-    tables = marts.gold_tables(silver)
+    """Read stored silver of both feeds, store the four gold tables, return their row counts.
+
+    Silver is aggregated once (``marts.gold_base``); that small aggregate is
+    checkpointed to the shared checkpoint folder, cutting its lineage, and
+    the four tables are written from it, so silver is read once, not four times.
+    """
+    checkpoint_root(spark)
+    base = marts.gold_base(silver_union(spark, lake)).checkpoint(eager=True)
+    tables = marts.gold_from_base(base)
     return [(name, write_gold_table(name, tables[name], lake)) for name in GOLD_TABLES]
 
 

@@ -128,7 +128,8 @@ def weekday_daily_average(silver: DataFrame) -> DataFrame:
         .where(F.col("rides") > 0)
     )
     days = dates.groupBy("pickup_day_of_week").agg(F.count(F.lit(1)).alias("day_count"))
-    return rides.join(days, "pickup_day_of_week").select(
+    # At most seven rows, one per weekday: safe to broadcast at any scale.
+    return rides.join(F.broadcast(days), "pickup_day_of_week").select(
         "pickup_day_of_week",
         "provider",
         "ride_count",

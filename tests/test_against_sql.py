@@ -54,6 +54,8 @@ CASES = {
     "distance_histogram": (q.distance_histogram, analytics.DISTANCE_HISTOGRAM_SQL),
     "dense_hourly_demand": (q.dense_hourly_demand, analytics.DENSE_HOURLY_DEMAND_SQL),
     "rolling_7day_demand": (q.rolling_7day_demand, analytics.ROLLING_7DAY_DEMAND_SQL),
+    "hourly_surge_index": (q.hourly_surge_index, analytics.HOURLY_SURGE_INDEX_SQL),
+    "provider_hourly_share": (q.provider_hourly_share, analytics.PROVIDER_HOURLY_SHARE_SQL),
     "zone_leader": (q.zone_leader, analytics.ZONE_LEADER_SQL),
     "daily_peak_hour": (q.daily_peak_hour, analytics.DAILY_PEAK_HOUR_SQL),
     "trip_rejection_counts": (q.trip_rejection_counts, quality.TRIP_REJECTION_COUNTS_SQL),

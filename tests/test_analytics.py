@@ -164,3 +164,17 @@ def test_top_routes_per_provider_ranks(trips):
     for _, grp in rows.groupby("provider"):
         assert grp.route_rank.tolist() == list(range(1, len(grp) + 1))
         assert grp.ride_count.is_monotonic_decreasing
+
+
+def test_surge_index_weights_back_to_one(trips):
+    rows = analytics.hourly_surge_index(trips).toPandas()
+    trips_pd = trips.select("provider", "pickup_hour", "fare_amount", "trip_distance").toPandas()
+    for provider, grp in rows.groupby("provider"):
+        miles = trips_pd[trips_pd.provider == provider].groupby("pickup_hour").trip_distance.sum()
+        weighted = sum(grp.set_index("pickup_hour").surge_index * miles) / miles.sum()
+        assert weighted == pytest.approx(1.0)
+
+
+def test_hourly_share_sums_to_100_each_hour(trips):
+    sums = analytics.provider_hourly_share(trips).groupBy("pickup_hour").agg(F.sum("share_pct").alias("s"))
+    assert all(r.s == pytest.approx(100.0) for r in sums.collect())

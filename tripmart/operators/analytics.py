@@ -245,6 +245,37 @@ def distance_histogram(silver: DataFrame, max_bin: int = MAX_DISTANCE_BIN) -> Da
     return bins.select("provider", "bin_mile", "rides", share_pct("rides", total).alias("share_pct"))
 
 
+def hourly_surge_index(silver: DataFrame) -> DataFrame:
+    """Fare per mile per provider and pickup hour against the provider's all-day figure.
+
+    ``fare_per_mile`` is summed fares over summed miles of the hour's trips;
+    ``surge_index`` divides it by the same ratio over all the provider's
+    trips, so 1.2 means fares per mile 20 % above the provider's norm.  The
+    window sees the 24 aggregated hours of each provider.
+    """
+    hours = silver.groupBy("provider", "pickup_hour").agg(
+        _rides().alias("rides"),
+        F.sum("fare_amount").alias("fare_sum"),
+        F.sum("trip_distance").alias("miles"),
+    )
+    per_provider = Window.partitionBy("provider")
+    all_day = ratio(F.sum("fare_sum").over(per_provider), F.sum("miles").over(per_provider))
+    return hours.select(
+        "provider",
+        "pickup_hour",
+        "rides",
+        ratio("fare_sum", "miles").alias("fare_per_mile"),
+        ratio(ratio("fare_sum", "miles"), all_day).alias("surge_index"),
+    )
+
+
+def provider_hourly_share(silver: DataFrame) -> DataFrame:
+    """Share of each ride-hail company among ride-hail trips per pickup hour of day."""
+    hours = ride_hail_only(silver).groupBy("pickup_hour", "provider").agg(_rides().alias("rides"))
+    total = F.sum("rides").over(Window.partitionBy("pickup_hour"))
+    return hours.select("pickup_hour", "provider", "rides", share_pct("rides", total).alias("share_pct"))
+
+
 def _hourly_counts(silver: DataFrame) -> DataFrame:
     """Trips per provider and pickup hour, with the hour as a wall-clock timestamp."""
     d = trip_date("pickup_datetime")
@@ -521,3 +552,19 @@ FROM (
     FROM silver_trips GROUP BY 1, 2, 3
 ) WHERE rn = 1
 """)
+
+HOURLY_SURGE_INDEX_SQL = with_silver_trips("""
+SELECT provider, pickup_hour, rides, fare_sum / miles AS fare_per_mile,
+       (fare_sum / miles) / (SUM(fare_sum) OVER (PARTITION BY provider) / SUM(miles) OVER (PARTITION BY provider))
+           AS surge_index
+FROM (
+    SELECT provider, pickup_hour, COUNT(*) AS rides, SUM(fare_amount) AS fare_sum, SUM(trip_distance) AS miles
+    FROM silver_trips GROUP BY 1, 2
+)
+""")
+
+PROVIDER_HOURLY_SHARE_SQL = with_silver_trips("""
+SELECT pickup_hour, provider, COUNT(*) AS rides,
+       COUNT(*) * 100.0 / SUM(COUNT(*)) OVER (PARTITION BY pickup_hour) AS share_pct
+FROM silver_trips WHERE provider <> 'yellow' GROUP BY 1, 2
+""")

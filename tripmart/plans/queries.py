@@ -257,6 +257,16 @@ def rolling_7day_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.rolling_7day_demand(valid_trips(spark, source_dir))
 
 
+def hourly_surge_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare per mile by pickup hour relative to each provider's all-day fare per mile."""
+    return analytics.hourly_surge_index(valid_trips(spark, source_dir))
+
+
+def provider_hourly_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ride-hail market share per pickup hour of day."""
+    return analytics.provider_hourly_share(valid_trips(spark, source_dir))
+
+
 def zone_leader(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leading provider of each pickup zone."""
     return analytics.zone_leader(valid_trips(spark, source_dir))

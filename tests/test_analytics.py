@@ -14,7 +14,9 @@ from tripmart.plans import queries as q
 
 @pytest.fixture(scope="module")
 def trips(spark, sf01):
-    return q.valid_trips(spark, sf01).cache()
+    cached = q.valid_trips(spark, sf01).cache()
+    yield cached
+    cached.unpersist(blocking=True)
 
 
 @pytest.fixture(scope="module")

@@ -53,27 +53,26 @@ def standardize(raw: DataFrame, feed: Feed) -> DataFrame:
     Keeps ``riders`` (the unfiltered passenger count, double) for the
     passenger rule.  Columns of ``raw`` whose names start with an underscore
     (such as ``_dataset``, the file a row came from) are carried through.
+    One projection, so the plan stays a single narrow step.
     """
+    pickup, dropoff, miles = F.col(feed.pickup), F.col(feed.dropoff), F.col(feed.distance)
     riders = F.col(feed.passengers).cast("double") if feed.passengers else F.lit(None).cast("double")
-    std = raw.select(
+    minutes = duration_minutes(pickup, dropoff)
+    return raw.select(
         feed.provider().alias("provider"),
-        F.col(feed.pickup).alias("pickup_datetime"),
-        F.col(feed.dropoff).alias("dropoff_datetime"),
+        pickup.alias("pickup_datetime"),
+        dropoff.alias("dropoff_datetime"),
         F.col(feed.pickup_zone).alias("pickup_location_id"),
         F.col(feed.dropoff_zone).alias("dropoff_location_id"),
-        F.col(feed.distance).alias("trip_distance"),
+        miles.alias("trip_distance"),
         F.col(feed.fare).alias("fare_amount"),
         feed.tip().alias("tip_amount"),
         riders.alias("riders"),
-        *[c for c in raw.columns if c.startswith("_")],
-    )
-    minutes = duration_minutes("pickup_datetime", "dropoff_datetime")
-    return std.select(
-        "*",
-        pickup_hour("pickup_datetime").alias("pickup_hour"),
-        day_of_week("pickup_datetime").alias("pickup_day_of_week"),
+        pickup_hour(pickup).alias("pickup_hour"),
+        day_of_week(pickup).alias("pickup_day_of_week"),
         minutes.alias("trip_duration_minutes"),
-        speed_mph("trip_distance", minutes).alias("speed_mph"),
+        speed_mph(miles, minutes).alias("speed_mph"),
+        *[c for c in raw.columns if c.startswith("_")],
     )
 
 

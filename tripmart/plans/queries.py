@@ -358,10 +358,15 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     from tripmart.feeds import feed_named
     from tripmart.sources.raw import read_manifest, resolve_uri
 
+    from tripmart.sources.files import exists
+
     rows = []
     for entry in read_manifest(spark, source_dir).orderBy("name").collect():
+        uri = resolve_uri(source_dir, entry.uri)
+        if not exists(spark, uri):
+            continue
         try:
-            schema = spark.read.parquet(resolve_uri(source_dir, entry.uri)).schema
+            schema = spark.read.parquet(uri).schema
         except Exception:
             continue
         rows += quality.schema_check_rows(entry.name, feed_named(entry.feed), schema)

@@ -35,3 +35,9 @@ def committed_children(spark: SparkSession, root: str) -> list[str]:
     if found is None:
         return []
     return sorted(str(s.getPath().getParent().getName()) for s in found)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (file or folder) exists."""
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))

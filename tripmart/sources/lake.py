@@ -71,7 +71,3 @@ def read_silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
 def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     return read_table(spark, lake.gold(table), GOLD_SCHEMAS[table])
 
-
-def status_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small DataFrame of job status rows (one per table or dataset)."""
-    return spark.createDataFrame(rows, schema)

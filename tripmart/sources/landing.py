@@ -16,7 +16,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripmart.sources.files import committed_children
+from tripmart.sources.files import committed_children, exists
 from tripmart.sources.lake import write_counted
 from tripmart.sources.raw import join_path, resolve_uri
 
@@ -59,6 +59,8 @@ def _first_line(error: Exception) -> str:
 
 def land_dataset(spark: SparkSession, name: str, uri: str, raw_root: str) -> tuple:
     """Copy one dataset into ``<raw root>/<name>``, replacing leftovers; a status row."""
+    if not exists(spark, uri):
+        return (name, FAILED, None, f"source not found: {uri}")
     try:
         rows = write_counted(spark.read.parquet(uri), join_path(raw_root, name), mode="overwrite")
     except Exception as error:

@@ -85,5 +85,7 @@ def scan_feed(
 def scan_paths(spark: SparkSession, paths: Iterable[str], feed: Feed) -> DataFrame:
     """Raw rows of ``feed`` from explicit file or directory paths."""
     parts = [scan_dataset(spark, p, feed) for p in paths]
+    if not parts:
+        raise ValueError(f"no raw files given for feed {feed.name!r}")
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -28,6 +28,11 @@ def test_land_refresh_and_report(spark, sf001, scratch, capsys):
         ("gold", "rides_per_hour"), ("gold", "provider_summary"), ("gold", "top_routes"), ("gold", "dow_demand"),
     }
 
+    main(["update", "--lake", lake, "--dataset", "yellow_2024_02"], spark=spark)
+    updated = {(r["layer"], r["table_name"]): r["row_count"] for r in lines(capsys)}
+    assert updated[("gold", "provider_summary")] == counts[("gold", "provider_summary")]
+    assert updated[("gold", "rides_per_hour")] == counts[("gold", "rides_per_hour")]
+
     main(["report", "provider_summary", "--lake", lake], spark=spark)
     summary = lines(capsys)
     assert sum(r["total_rides"] for r in summary) == counts[("silver", "yellow")] + counts[("silver", "fhvhv")]

@@ -78,7 +78,7 @@ def test_pending_datasets(spark, sf001, scratch):
 
 def test_refresh_rerun_overwrites(spark, sf001, scratch):
     lake = Lake(scratch)
-    paths = q.raw_paths(sf001)
+    paths = q.raw_datasets(sf001)
     first = jobs.refresh_all_job(spark, lake, paths)
     second = jobs.refresh_all_job(spark, lake, paths)
     assert first == second
@@ -97,7 +97,7 @@ def test_refresh_rerun_overwrites(spark, sf001, scratch):
 
 def test_reconciliation_fails_on_a_broken_gold_table(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_paths(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
     broken = read_gold(spark, lake, "dow_demand").limit(3).checkpoint()
     broken.write.mode("overwrite").parquet(lake.gold("dow_demand"))
     with pytest.raises(jobs.ReconciliationError):
@@ -106,7 +106,7 @@ def test_reconciliation_fails_on_a_broken_gold_table(spark, sf001, scratch):
 
 def test_stored_gold_equals_in_memory_gold(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_paths(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
     memory = marts.gold_tables(q.valid_trips(spark, sf001))
     for table in jobs.GOLD_TABLES:
         assert not mismatches(read_gold(spark, lake, table).collect(), memory[table].collect())
@@ -114,7 +114,7 @@ def test_stored_gold_equals_in_memory_gold(spark, sf001, scratch):
 
 def test_hourly_table_is_stored_in_time_order(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_paths(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
     files = sorted(
         os.path.join(lake.gold("rides_per_hour"), f)
         for f in os.listdir(lake.gold("rides_per_hour"))
@@ -173,3 +173,44 @@ def test_quarantine_matches_rejection_counts(spark, sf001):
         raw_count(spark, sf001, n) for n in ("yellow_2024_01", "yellow_2024_02", "fhvhv_2024_01", "fhvhv_2024_02")
     )
     assert sum(counts.values()) == raw_total
+
+
+def _gold_rows(spark, lake):
+    return {t: read_gold(spark, lake, t).collect() for t in jobs.GOLD_TABLES}
+
+
+def test_update_with_new_months_equals_full_refresh(spark, sf001, scratch):
+    everything = q.raw_datasets(sf001)
+    january = {f: {n: p for n, p in d.items() if n.endswith("_01")} for f, d in everything.items()}
+    february = {n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in everything.items() for n, p in d.items() if n.endswith("_02")}
+
+    full = Lake(os.path.join(scratch, "full"))
+    jobs.refresh_all_job(spark, full, everything)
+    step = Lake(os.path.join(scratch, "step"))
+    jobs.refresh_all_job(spark, step, january)
+    incremental.update_datasets(spark, step, february)
+
+    expected, actual = _gold_rows(spark, full), _gold_rows(spark, step)
+    for table in jobs.GOLD_TABLES:
+        assert not mismatches(actual[table], expected[table]), table
+    for feed in ("yellow", "fhvhv"):
+        assert not mismatches(read_silver(spark, step, feed).collect(), read_silver(spark, full, feed).collect())
+    assert all(r.ok for r in jobs.reconcile(spark, step).collect())
+
+    # The same months again replace their own partitions: nothing doubles.
+    incremental.update_datasets(spark, step, february)
+    again = _gold_rows(spark, step)
+    for table in jobs.GOLD_TABLES:
+        assert not mismatches(again[table], expected[table]), table
+
+
+def test_update_of_an_empty_lake(spark, sf001, scratch):
+    lake = Lake(scratch)
+    new = {
+        n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in q.raw_datasets(sf001).items() for n, p in d.items()
+    }
+    counts = {(layer, t): n for layer, t, n in incremental.update_datasets(spark, lake, new)}
+    memory = marts.gold_tables(q.valid_trips(spark, sf001))
+    for table in jobs.GOLD_TABLES:
+        assert counts[("gold", table)] == memory[table].count()
+        assert not mismatches(read_gold(spark, lake, table).collect(), memory[table].collect()), table

@@ -2,6 +2,7 @@
 
     spark-submit -m tripmart land    --source s3a://bucket/incoming --lake s3a://bucket/trips
     spark-submit -m tripmart refresh --lake s3a://bucket/trips
+    spark-submit -m tripmart update  --lake s3a://bucket/trips --dataset yellow_2024_03
     spark-submit -m tripmart merge   --lake s3a://bucket/trips --dataset yellow_2024_03
     spark-submit -m tripmart report  rides_per_day --lake s3a://bucket/trips --provider uber
     spark-submit -m tripmart stream-clean  --incoming ... --silver ... --checkpoint ...
@@ -43,12 +44,12 @@ def print_rows(df: DataFrame, out=None) -> None:
         print(line, file=out or sys.stdout)
 
 
-def landed_raw_paths(spark: SparkSession, lake: Lake) -> dict[str, list[str]]:
-    """Every landed dataset of each feed, by the feed its name starts with."""
-    paths: dict[str, list[str]] = {f: [] for f in FEEDS}
+def landed_datasets(spark: SparkSession, lake: Lake) -> dict[str, dict[str, str]]:
+    """Every landed dataset of each feed, ``{feed: {name: path}}``, by the feed its name starts with."""
+    found: dict[str, dict[str, str]] = {f: {} for f in FEEDS}
     for name in landing.landed_names(spark, lake.raw_root):
-        paths[feed_of_dataset(name).name].append(lake.raw(name))
-    return paths
+        found[feed_of_dataset(name).name][name] = lake.raw(name)
+    return found
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,7 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("refresh", help="clean landed raw data into silver and rebuild gold")
     p.add_argument("--lake", required=True)
 
-    p = sub.add_parser("merge", help="merge landed datasets into the stored hourly table")
+    p = sub.add_parser("update", help="clean newly landed datasets into silver and refresh gold incrementally")
+    p.add_argument("--lake", required=True)
+    p.add_argument("--dataset", action="append", required=True)
+
+    p = sub.add_parser("merge", help="merge landed datasets into a stored hourly table alone")
     p.add_argument("--lake", required=True)
     p.add_argument("--dataset", action="append", required=True)
 
@@ -97,7 +102,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> Optional[DataFrame]:
         return landing.land_raw(spark, read_manifest(spark, args.source), args.source, lake.raw_root)
     if args.command == "refresh":
         lake = Lake(args.lake)
-        counts = jobs.refresh_all_job(spark, lake, landed_raw_paths(spark, lake))
+        counts = jobs.refresh_all_job(spark, lake, landed_datasets(spark, lake))
+        jobs.reconcile_or_fail(spark, lake)
+        return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
+    if args.command == "update":
+        lake = Lake(args.lake)
+        new = {n: (lake.raw(n), feed_of_dataset(n)) for n in args.dataset}
+        counts = incremental.update_datasets(spark, lake, new)
         jobs.reconcile_or_fail(spark, lake)
         return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
     if args.command == "merge":

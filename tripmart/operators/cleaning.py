@@ -104,12 +104,16 @@ def outcomes(feed: Feed) -> list[str]:
 
 
 def to_silver(std: DataFrame) -> DataFrame:
-    """Project standardized valid rows onto the silver schema."""
+    """Project standardized valid rows onto the silver schema.
+
+    Underscore-prefixed columns carried from the raw rows (such as
+    ``_dataset``) follow the silver columns.
+    """
     cols = []
     for f in SILVER_SCHEMA.fields:
         src = F.col("riders") if f.name == "passenger_count" else F.col(f.name)
         cols.append(src.cast(f.dataType).alias(f.name))
-    return std.select(*cols)
+    return std.select(*cols, *[c for c in std.columns if c.startswith("_")])
 
 
 def clean(raw: DataFrame, feed: Feed, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -10,6 +10,8 @@ fare makes its group's fare mean and sum NaN.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,24 +110,34 @@ _MEASURES = (
 )
 
 
-def gold_base(silver: DataFrame) -> DataFrame:
+def gold_base(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Silver aggregated once at two grains: per provider and hour, and per route.
 
     One ``GROUPING SETS`` aggregate, so silver is scanned and shuffled once
     for all four gold tables.  Rows carry counts and sums (with the count of
     non-null values of each measure), from which every gold mean is a ratio.
-    ``hourly`` is 1 on provider-hour rows and 0 on route rows.  Its size is
-    bounded by providers, calendar hours and zone pairs.
+    ``hourly`` is 1 on provider-hour rows and 0 on route rows.  Columns in
+    ``by`` (such as the source dataset) are added to both grains, so partial
+    sums of separate sources can be stored apart and added up later
+    (``regroup_base``).  The size is bounded by sources, providers, calendar
+    hours and zone pairs.
     """
     keyed = silver.withColumn("trip_date", trip_date("pickup_datetime"))
     sums = []
     for name, column in _MEASURES:
         sums += [F.sum(column).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
-    return keyed.groupingSets([list(HOURLY_GRAIN), list(ROUTE_GRAIN)], *_BASE_KEYS).agg(
-        _rides().alias("rides"), *sums, F.grouping("pickup_location_id").alias("hourly")
+    grains = [list(by) + list(HOURLY_GRAIN), list(by) + list(ROUTE_GRAIN)]
+    return keyed.groupingSets(grains, *by, *_BASE_KEYS).agg(
+        _rides().alias("rides"), *sums, F.grouping("pickup_location_id").cast("int").alias("hourly")
     )
 
 
+def regroup_base(base: DataFrame) -> DataFrame:
+    """Add up partial sums of several sources into one ``gold_base`` without source keys."""
+    cols = ["rides"] + [f"{m}_{part}" for m, _ in _MEASURES for part in ("sum", "n")]
+    return base.groupBy("hourly", *_BASE_KEYS).agg(*[F.sum(c).alias(c) for c in cols])
+
+
 def _mean(name: str) -> F.Column:
     """Mean of a measure from its sum and its count of non-null values."""
     return F.col(f"{name}_sum") / F.col(f"{name}_n")

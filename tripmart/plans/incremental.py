@@ -1,4 +1,12 @@
-"""Merge newly landed trip files into a stored hourly demand table.
+"""Bring stored tables up to date with newly landed trip files, without a rebuild.
+
+``update_datasets`` updates a whole lake: it cleans only the new datasets,
+replaces just their partitions of silver and of the gold partial sums
+(dynamic partition overwrite), and re-derives the four gold tables from the
+partial sums, which are small.  Running it again for the same datasets
+replaces the same partitions with the same rows.
+
+``merge_hourly`` serves a lake that holds only a stored hourly table:
 
 Instead of rebuilding the hourly table from every raw file, only the new
 files are cleaned and aggregated.  Their per-hour partial sums are stored
@@ -23,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.feeds import Feed, feed_of_dataset
+from tripmart.feeds import Feed, feed_named, feed_of_dataset
 from tripmart.functions import trip_date
 from tripmart.operators import cleaning
 from tripmart.schema import RIDES_PER_HOUR_SCHEMA
+from tripmart.plans import jobs
 from tripmart.plans.workspace import checkpoint_root
 from tripmart.sources.files import committed_children, is_committed
-from tripmart.sources.lake import read_table, write_counted
+from tripmart.sources.lake import DATASET, Lake, read_silver_by_dataset, read_table, write_counted
 from tripmart.sources.raw import dataset_path, join_path, scan_paths
 
 HOUR_KEYS = ("provider", "trip_date", "pickup_hour")
@@ -131,3 +140,33 @@ def merge_datasets(spark: SparkSession, table_path: str, source_dir: str, datase
         table_path,
         {n: (dataset_path(source_dir, n), feed_of_dataset(n)) for n in datasets},
     )
+
+
+def update_datasets(
+    spark: SparkSession, lake: Lake, new_files: Mapping[str, tuple[str, Feed]]
+) -> list[tuple[str, str, int]]:
+    """Clean new raw datasets ``{name: (path, feed)}`` into the lake and refresh gold.
+
+    Only the new datasets are read and cleaned; silver and partial-sum
+    partitions of other datasets are kept.  Returns (layer, table, rows)
+    for the silver rows written per feed and for each gold table.
+    """
+    by_feed: dict[str, dict[str, str]] = {}
+    for name, (path, feed) in new_files.items():
+        by_feed.setdefault(feed.name, {})[name] = path
+    out, fresh = [], []
+    for feed_name, datasets in sorted(by_feed.items()):
+        feed = feed_named(feed_name)
+        silver = cleaning.clean(jobs.scan_tagged(spark, datasets, feed), feed).withColumnRenamed(
+            "_dataset", DATASET
+        )
+        rows = write_counted(
+            silver, lake.silver(feed_name), partition_by=[DATASET], only_written_partitions=True
+        )
+        out.append(("silver", feed_name, rows))
+        fresh.append(
+            read_silver_by_dataset(spark, lake, feed_name).where(F.col(DATASET).isin(*sorted(datasets)))
+        )
+    jobs.store_partial_sums(cleaning.union_feeds(fresh), lake, only_these=True)
+    out += [("gold", table, rows) for table, rows in jobs.gold_from_partial_sums(spark, lake)]
+    return out

@@ -8,6 +8,7 @@ until it is rerun.  Row counts are collected during each write.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from pyspark.sql import types as T
 from tripmart.feeds import FEEDS, Feed
 from tripmart.operators import cleaning, marts
 from tripmart.operators.cleaning import with_silver_trips
-from tripmart.plans.workspace import checkpoint_root
-from tripmart.sources.lake import Lake, read_gold, read_silver, write_counted
-from tripmart.sources.raw import scan_paths
+from tripmart.sources.lake import DATASET, Lake, read_gold, read_silver, read_silver_by_dataset, write_counted
+from tripmart.sources.raw import scan_dataset
 
 GOLD_TABLES = ("rides_per_hour", "provider_summary", "top_routes", "dow_demand")
 
+# Stored per-dataset partial sums from which every gold table is derived.
+PARTIAL_SUMS = "partial_sums"
+
 TABLE_COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -47,10 +50,21 @@ class ReconciliationError(RuntimeError):
     """A refresh produced gold tables that disagree with silver."""
 
 
-def clean_feed_job(spark: SparkSession, raw_paths: Sequence[str], feed: Feed, lake: Lake) -> int:
-    """Clean a feed's raw files into ``silver/<feed>``, replacing it; returns rows stored."""
-    silver = cleaning.clean(scan_paths(spark, raw_paths, feed), feed)
-    return write_counted(silver, lake.silver(feed.name))
+def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
+    """Clean a feed's raw datasets ``{name: path}`` into ``silver/<feed>``, replacing it.
+
+    Silver is partitioned by source dataset.  Returns the rows stored.
+    """
+    silver = cleaning.clean(scan_tagged(spark, datasets, feed), feed).withColumnRenamed("_dataset", DATASET)
+    return write_counted(silver, lake.silver(feed.name), partition_by=[DATASET])
+
+
+def scan_tagged(spark: SparkSession, datasets: Mapping[str, str], feed: Feed) -> DataFrame:
+    """Raw rows of the given datasets, each tagged with its dataset name in ``_dataset``."""
+    if not datasets:
+        raise ValueError(f"no raw datasets given for feed {feed.name!r}")
+    parts = [scan_dataset(spark, path, feed, name) for name, path in sorted(datasets.items())]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def silver_union(spark: SparkSession, lake: Lake, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
@@ -65,26 +79,51 @@ def write_gold_table(table: str, gold: DataFrame, lake: Lake) -> int:
     return write_counted(gold, lake.gold(table))
 
 
-def build_gold_job(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
-    """Read stored silver of both feeds, store the four gold tables, return their row counts.
+def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake, only_these: bool = False) -> int:
+    """Store per-dataset partial sums of silver at both gold grains (``gold/partial_sums``).
 
-    Silver is aggregated once (``marts.gold_base``); that small aggregate is
-    checkpointed to the shared checkpoint folder, cutting its lineage, and
-    the four tables are written from it, so silver is read once, not four times.
+    One aggregate over silver feeds all four gold tables.  With
+    ``only_these`` only the datasets present in ``silver_by_dataset`` are
+    replaced; the partial sums of other datasets stay.
     """
-    checkpoint_root(spark)
-    base = marts.gold_base(silver_union(spark, lake)).checkpoint(eager=True)
+    sums = marts.gold_base(silver_by_dataset, by=[DATASET])
+    return write_counted(
+        sums, lake.gold(PARTIAL_SUMS), partition_by=[DATASET], only_written_partitions=only_these
+    )
+
+
+def gold_from_partial_sums(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
+    """Store the four gold tables from the stored partial sums of every dataset.
+
+    The stored partial sums are the lineage cut: each gold table is a small
+    re-aggregation of them, so silver is not read here at all.
+    """
+    base = marts.regroup_base(spark.read.parquet(lake.gold(PARTIAL_SUMS)))
     tables = marts.gold_from_base(base)
     return [(name, write_gold_table(name, tables[name], lake)) for name in GOLD_TABLES]
 
 
+def build_gold_job(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
+    """Read stored silver of both feeds, store the four gold tables, return their row counts.
+
+    Silver is read and aggregated once (per dataset, at both gold grains);
+    the gold tables are derived from those stored partial sums.
+    """
+    silver = cleaning.union_feeds(read_silver_by_dataset(spark, lake, f) for f in FEEDS)
+    store_partial_sums(silver, lake)
+    return gold_from_partial_sums(spark, lake)
+
+
 def refresh_all_job(
-    spark: SparkSession, lake: Lake, raw_paths: Mapping[str, Sequence[str]]
+    spark: SparkSession, lake: Lake, raw: Mapping[str, Mapping[str, str]]
 ) -> list[tuple[str, str, int]]:
-    """Clean every feed into silver, then rebuild gold; one count per written table."""
+    """Clean every feed's datasets ``{feed: {name: path}}`` into silver, then rebuild gold.
+
+    One row count per written table: silver per feed, then the four gold tables.
+    """
     out = []
     for feed_name in FEEDS:
-        n = clean_feed_job(spark, raw_paths[feed_name], FEEDS[feed_name], lake)
+        n = clean_feed_job(spark, raw[feed_name], FEEDS[feed_name], lake)
         out.append(("silver", feed_name, n))
     out += [("gold", name, n) for name, n in build_gold_job(spark, lake)]
     return out

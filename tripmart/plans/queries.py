@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.feeds import FEEDS, FHVHV, YELLOW
+from tripmart.feeds import FEEDS, FHVHV, YELLOW, feed_named
 from tripmart.operators import analytics, cleaning, marts, quality, reports
 from tripmart.plans import jobs
 from tripmart.plans.workspace import scratch_path
+from tripmart.sources.files import exists
 from tripmart.sources.lake import Lake, read_gold, read_silver, write_counted
-from tripmart.sources.raw import dataset_names, dataset_path, scan_feed
+from tripmart.sources.landing import land_raw
+from tripmart.sources.raw import dataset_names, dataset_path, read_manifest, resolve_uri, scan_feed
 
 
-def raw_paths(source_dir: str) -> dict[str, list[str]]:
-    """Paths of each feed's monthly files in a source folder."""
-    return {f: [dataset_path(source_dir, n) for n in dataset_names(f)] for f in FEEDS}
+def raw_datasets(source_dir: str) -> dict[str, dict[str, str]]:
+    """Each feed's monthly datasets in a source folder: ``{feed: {name: path}}``."""
+    return {f: {n: dataset_path(source_dir, n) for n in dataset_names(f)} for f in FEEDS}
 
 
 def new_lake(spark: SparkSession, label: str) -> Lake:
@@ -41,23 +43,23 @@ def valid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both yellow months into ``silver/yellow`` and return the stored rows."""
     lake = new_lake(spark, "clean-yellow")
-    jobs.clean_feed_job(spark, raw_paths(source_dir)["yellow"], YELLOW, lake)
+    jobs.clean_feed_job(spark, raw_datasets(source_dir)["yellow"], YELLOW, lake)
     return read_silver(spark, lake, "yellow")
 
 
 def clean_fhvhv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both ride-hail months into ``silver/fhvhv`` and return the stored rows."""
     lake = new_lake(spark, "clean-fhvhv")
-    jobs.clean_feed_job(spark, raw_paths(source_dir)["fhvhv"], FHVHV, lake)
+    jobs.clean_feed_job(spark, raw_datasets(source_dir)["fhvhv"], FHVHV, lake)
     return read_silver(spark, lake, "fhvhv")
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both feeds into stored silver, then read both back as one trip table."""
     lake = new_lake(spark, "silver")
-    paths = raw_paths(source_dir)
+    raw = raw_datasets(source_dir)
     for name, feed in FEEDS.items():
-        jobs.clean_feed_job(spark, paths[name], feed, lake)
+        jobs.clean_feed_job(spark, raw[name], feed, lake)
     return jobs.silver_union(spark, lake)
 
 
@@ -100,9 +102,9 @@ def all_routes_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both feeds into silver, then build and store gold; row count per gold table."""
     lake = new_lake(spark, "build-gold")
-    paths = raw_paths(source_dir)
+    raw = raw_datasets(source_dir)
     for name, feed in FEEDS.items():
-        jobs.clean_feed_job(spark, paths[name], feed, lake)
+        jobs.clean_feed_job(spark, raw[name], feed, lake)
     counts = jobs.build_gold_job(spark, lake)
     return spark.createDataFrame(counts, jobs.TABLE_COUNT_SCHEMA)
 
@@ -110,14 +112,14 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of silver and gold; one row count per written table."""
     lake = new_lake(spark, "refresh")
-    counts = jobs.refresh_all_job(spark, lake, raw_paths(source_dir))
+    counts = jobs.refresh_all_job(spark, lake, raw_datasets(source_dir))
     return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh, then check gold against silver; raises if a check fails."""
     lake = new_lake(spark, "reconcile")
-    jobs.refresh_all_job(spark, lake, raw_paths(source_dir))
+    jobs.refresh_all_job(spark, lake, raw_datasets(source_dir))
     return jobs.reconcile_or_fail(spark, lake)
 
 
@@ -295,10 +297,6 @@ def duration_quantiles_by_hour(spark: SparkSession, source_dir: str) -> DataFram
 # --- data quality of the raw files ---------------------------------------
 
 
-def _datasets(feed: str) -> list[str]:
-    return dataset_names(feed)
-
-
 def trip_rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows per feed and cleaning outcome (first failed rule or 'kept')."""
     return quality.union_all(
@@ -323,7 +321,7 @@ def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.union_all(
         quality.duplicate_summary(spark.read.parquet(dataset_path(source_dir, name)), name)
         for feed in FEEDS
-        for name in _datasets(feed)
+        for name in dataset_names(feed)
     )
 
 
@@ -336,7 +334,7 @@ def out_of_period_trips(spark: SparkSession, source_dir: str) -> DataFrame:
             FEEDS[feed].pickup,
         )
         for feed in FEEDS
-        for name in _datasets(feed)
+        for name in dataset_names(feed)
     )
 
 
@@ -347,7 +345,7 @@ def licence_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_raw_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both yellow months stacked despite their differing passenger-count types."""
-    return quality.raw_yellow_scan(spark, raw_paths(source_dir)["yellow"])
+    return quality.raw_yellow_scan(spark, list(raw_datasets(source_dir)["yellow"].values()))
 
 
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,11 +353,6 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Only Parquet footers are read; a dataset that cannot be read yields no rows.
     """
-    from tripmart.feeds import feed_named
-    from tripmart.sources.raw import read_manifest, resolve_uri
-
-    from tripmart.sources.files import exists
-
     rows = []
     for entry in read_manifest(spark, source_dir).orderBy("name").collect():
         uri = resolve_uri(source_dir, entry.uri)
@@ -375,8 +368,5 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_raw_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every manifest dataset into a new, empty raw layer; one status row each."""
-    from tripmart.sources.landing import land_raw
-    from tripmart.sources.raw import read_manifest
-
     lake = new_lake(spark, "landing")
     return land_raw(spark, read_manifest(spark, source_dir), source_dir, lake.raw_root)

@@ -1,7 +1,9 @@
 """Layered storage: raw, silver and gold tables under one root URI.
 
 ``<root>/raw/<dataset>``, ``<root>/silver/<feed>``, ``<root>/gold/<table>`` and
-``<root>/quarantine/<table>``.  The root can be any Hadoop-compatible URI
+``<root>/quarantine/<table>``.  Silver tables and the gold partial sums are
+partitioned by the raw dataset they came from (``dataset=<name>``), so one
+landed month can be replaced without rewriting the others.  The root can be any Hadoop-compatible URI
 (local path, HDFS, object store).  Tables are Parquet directories; writes
 replace a table in full, and the row count comes from an ``Observation``
 collected during the write, so no table is read a second time to count it.
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schema import GOLD_SCHEMAS, SILVER_SCHEMA
+from tripmart.schema import GOLD_SCHEMAS, SILVER_COLUMNS, SILVER_SCHEMA
 from tripmart.sources.raw import join_path
 
 
+# Partition column naming the raw dataset a silver row or partial sum came from.
+DATASET = "dataset"
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -46,15 +52,20 @@ def write_counted(
     path: str,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
+    only_written_partitions: bool = False,
 ) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
-    The count is an ``Observation`` metric of the write job itself.
+    The count is an ``Observation`` metric of the write job itself.  With
+    ``only_written_partitions`` an overwrite replaces just the partitions
+    ``df`` has rows for (dynamic partition overwrite) and keeps the others.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if only_written_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return int(obs.get["rows"])
 
@@ -65,7 +76,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def read_silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
-    return read_table(spark, lake.silver(feed), SILVER_SCHEMA)
+    """A feed's stored silver trips in the silver schema."""
+    return read_table(spark, lake.silver(feed), SILVER_SCHEMA).select(*SILVER_COLUMNS)
+
+
+def read_silver_by_dataset(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
+    """A feed's stored silver trips with the ``dataset`` each came from."""
+    return read_table(spark, lake.silver(feed), SILVER_SCHEMA).select(*SILVER_COLUMNS, DATASET)
 
 
 def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:

@@ -82,3 +82,20 @@ def test_hourly_sink_replay_is_idempotent(spark, sf001, scratch):
 def test_empty_sink_reads_as_empty_table(spark, scratch):
     assert read_hourly_sink(spark, os.path.join(scratch, "nothing")).count() == 0
     assert read_stream_silver(spark, os.path.join(scratch, "nothing")).count() == 0
+
+
+def test_batch_stopped_before_publishing_is_written_again(spark, sf001, scratch):
+    incoming, silver, ckpt = (os.path.join(scratch, p) for p in ("in", "silver", "ckpt"))
+    for name in ORDER:
+        deliver(sf001, incoming, name)
+    start_clean_stream(spark, incoming, silver, ckpt).awaitTermination()
+    last = forget_last_commit(ckpt)
+    # Put the last batch back where a run stopped before publishing would have left it.
+    feed = "fhvhv"
+    published = os.path.join(silver, feed, f"batch_id={last}")
+    staged = os.path.join(silver, "_staging", feed, f"batch_id={last}")
+    os.makedirs(os.path.dirname(staged), exist_ok=True)
+    os.rename(published, staged)
+    start_clean_stream(spark, incoming, silver, ckpt).awaitTermination()
+    expected = q.valid_trips(spark, sf001).collect()
+    assert not mismatches(read_stream_silver(spark, silver).collect(), expected)

@@ -41,3 +41,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (file or folder) exists."""
     fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
+
+
+def publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Move a finished folder into place with one rename.
+
+    On file systems with atomic directory rename (HDFS, local disks) readers
+    listing the parent see either none or all of the folder's files.
+    """
+    fs, src = hadoop_path(spark, staging)
+    _, dst = hadoop_path(spark, final)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staging} to {final}")

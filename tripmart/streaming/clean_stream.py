@@ -9,11 +9,13 @@ arriving files themselves (a ``binaryFile`` source; only paths are read),
 and each micro-batch reads its new files with Spark's Parquet reader, casts
 them to the feed's declared raw schema and cleans them.
 
-Each micro-batch's valid trips go to ``<silver>/<feed>/batch_id=<n>``,
-replacing that folder, so a batch replayed after a failure rewrites the
-same rows instead of adding them again.  Progress (which files were taken)
-lives in the checkpoint folder; a restarted query resumes after the last
-committed batch, losing no file and taking none twice.
+Each micro-batch's valid trips are written to a hidden staging folder and
+then published as ``<silver>/<feed>/batch_id=<n>`` with one rename, so a
+stream reading silver sees a batch whole or not at all.  A batch replayed
+after a failure finds its folder already published and adds nothing; one
+that failed before publishing is written again from the start.  Progress
+(which files were taken) lives in the checkpoint folder; a restarted query
+resumes after the last committed batch, losing no file and taking none twice.
 """
 
 from __future__ import annotations
@@ -28,12 +30,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.feeds import FEEDS, feed_named
 from tripmart.operators import cleaning
 from tripmart.schema import SILVER_COLUMNS, SILVER_SCHEMA
-from tripmart.sources.files import committed_children
+from tripmart.sources.files import committed_children, is_committed, publish
 from tripmart.sources.lake import write_counted
 from tripmart.sources.raw import join_path, scan_dataset
 
 BATCH_COLUMN = "batch_id"
 
+# Hidden folder (ignored by Spark's file listing) where batches are written before publishing.
+STAGING = "_staging"
+
 # Schema of Spark's binaryFile source; the stream selects only the path.
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -77,8 +82,12 @@ def clean_batch(silver_root: str):
             raw = raws[0]
             for more in raws[1:]:
                 raw = raw.unionByName(more)
-            out = join_path(silver_root, feed.name, f"{BATCH_COLUMN}={batch_id}")
-            write_counted(cleaning.clean(raw, feed), out)
+            final = join_path(silver_root, feed.name, f"{BATCH_COLUMN}={batch_id}")
+            if is_committed(spark, final):
+                continue
+            staging = join_path(silver_root, STAGING, feed.name, f"{BATCH_COLUMN}={batch_id}")
+            write_counted(cleaning.clean(raw, feed), staging)
+            publish(spark, staging, final)
 
     return run
 

@@ -181,3 +181,22 @@ def test_empty_input_keeps_schema(spark):
     assert [(f.name, f.dataType) for f in out.schema.fields] == [
         (f.name, f.dataType) for f in SILVER_SCHEMA.fields
     ]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_wall_clock_times_ignore_the_session_time_zone(spark, zone):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # 01:50 to 03:10 on the night New York clocks jump forward: 80 wall-clock minutes.
+        (row,) = kept_yellow(
+            spark,
+            trip_distance=10.0,
+            tpep_pickup_datetime=dt.datetime(2024, 3, 10, 1, 50),
+            tpep_dropoff_datetime=dt.datetime(2024, 3, 10, 3, 10),
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.trip_duration_minutes == 80.0
+    assert row.pickup_hour == 1
+    assert row.pickup_day_of_week == 1

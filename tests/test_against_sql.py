@@ -59,6 +59,7 @@ CASES = {
     "zone_leader": (q.zone_leader, analytics.ZONE_LEADER_SQL),
     "daily_peak_hour": (q.daily_peak_hour, analytics.DAILY_PEAK_HOUR_SQL),
     "trip_rejection_counts": (q.trip_rejection_counts, quality.TRIP_REJECTION_COUNTS_SQL),
+    "rejections_by_dataset": (q.rejections_by_dataset, quality.REJECTIONS_BY_DATASET_SQL),
     "rejected_trips": (q.rejected_trips, quality.REJECTED_TRIPS_SQL),
     "raw_duplicate_rows": (q.raw_duplicate_rows, quality.RAW_DUPLICATE_ROWS_SQL),
     "out_of_period_trips": (q.out_of_period_trips, quality.OUT_OF_PERIOD_TRIPS_SQL),

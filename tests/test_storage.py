@@ -214,3 +214,12 @@ def test_update_of_an_empty_lake(spark, sf001, scratch):
     for table in jobs.GOLD_TABLES:
         assert counts[("gold", table)] == memory[table].count()
         assert not mismatches(read_gold(spark, lake, table).collect(), memory[table].collect()), table
+
+
+def test_rejections_by_dataset_cover_each_file(spark, odd):
+    per_file = {}
+    for r in q.rejections_by_dataset(spark, odd).collect():
+        per_file[r.dataset] = per_file.get(r.dataset, 0) + r.row_count
+    assert per_file == {
+        n: raw_count(spark, odd, n) for n in ("yellow_2024_01", "yellow_2024_02", "fhvhv_2024_01", "fhvhv_2024_02")
+    }

@@ -73,6 +73,19 @@ def rejection_counts(classified: DataFrame, feed: Feed) -> DataFrame:
     return wide.unpivot("feed", names, "outcome", "row_count")
 
 
+def rejection_counts_by_dataset(classified: DataFrame, feed: Feed) -> DataFrame:
+    """Rows per raw dataset and outcome of one feed, zero outcomes included.
+
+    One aggregate keyed by dataset with a conditional count per outcome
+    (partial in every task), then unpivoted to one row per outcome.
+    """
+    names = outcomes(feed)
+    wide = classified.groupBy(F.col("_dataset").alias("dataset")).agg(
+        *[F.count_if(F.col("outcome") == n).alias(n) for n in names]
+    ).withColumn("feed", F.lit(feed.name))
+    return wide.unpivot(["dataset", "feed"], names, "outcome", "row_count")
+
+
 def rejected_rows(classified: DataFrame, feed: Feed) -> DataFrame:
     """Raw rows that fail a rule, with their dataset and first failed rule."""
     return classified.where(F.col("outcome") != KEPT).select(
@@ -225,6 +238,17 @@ LEFT JOIN classified c ON c.feed = o.feed AND c.outcome = o.outcome
 GROUP BY 1, 2
 """
 
+REJECTIONS_BY_DATASET_SQL = RAW_CLASSIFIED_SQL + """
+SELECT d.dataset, d.feed, o.outcome, COUNT(c.outcome) AS row_count
+FROM (SELECT DISTINCT dataset, feed FROM classified) d
+JOIN (VALUES ('yellow', 'missing_field'), ('yellow', 'distance'), ('yellow', 'fare'),
+             ('yellow', 'passengers'), ('yellow', 'duration'), ('yellow', 'speed'), ('yellow', 'kept'),
+             ('fhvhv', 'missing_field'), ('fhvhv', 'distance'), ('fhvhv', 'fare'),
+             ('fhvhv', 'duration'), ('fhvhv', 'speed'), ('fhvhv', 'kept')) o(feed, outcome) ON o.feed = d.feed
+LEFT JOIN classified c ON c.dataset = d.dataset AND c.outcome = o.outcome
+GROUP BY 1, 2, 3
+"""
+
 REJECTED_TRIPS_SQL = RAW_CLASSIFIED_SQL + """
 SELECT dataset, feed, outcome AS reason, pickup_datetime, dropoff_datetime, pickup_location_id,
        dropoff_location_id, trip_distance, fare_amount

@@ -305,6 +305,14 @@ def trip_rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rejections_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows per monthly file and cleaning outcome, to see which month is dirty."""
+    return quality.union_all(
+        quality.rejection_counts_by_dataset(quality.classified_feed(spark, source_dir, feed), feed)
+        for feed in (YELLOW, FHVHV)
+    )
+
+
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every dropped raw row in a quarantine table and return it."""
     lake = new_lake(spark, "quarantine")

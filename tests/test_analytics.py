@@ -180,3 +180,28 @@ def test_surge_index_weights_back_to_one(trips):
 def test_hourly_share_sums_to_100_each_hour(trips):
     sums = analytics.provider_hourly_share(trips).groupBy("pickup_hour").agg(F.sum("share_pct").alias("s"))
     assert all(r.s == pytest.approx(100.0) for r in sums.collect())
+
+
+def test_route_duration_by_hour_by_brute_force(trips, trips_pd):
+    rows = analytics.route_duration_by_hour(trips, routes=50).toPandas()
+    keys = ["pickup_location_id", "dropoff_location_id", "provider"]
+    counts = trips_pd.groupby(keys).size().reset_index(name="n")
+    top = counts.sort_values(["n"] + keys, ascending=[False, True, True, True]).head(50)
+    assert set(map(tuple, rows[keys].drop_duplicates().values)) == set(map(tuple, top[keys].values))
+    picked = trips_pd.merge(top[keys], on=keys)
+    for _, r in rows.iterrows():
+        grp = picked[
+            (picked.pickup_location_id == r.pickup_location_id)
+            & (picked.dropoff_location_id == r.dropoff_location_id)
+            & (picked.provider == r.provider)
+            & (picked.pickup_hour == r.pickup_hour)
+        ].trip_duration_minutes.tolist()
+        assert r.rides == len(grp)
+        assert r.avg_duration_min == pytest.approx(sum(grp) / len(grp))
+        assert _rank_ok(grp, r.minutes_p50, 0.5) and _rank_ok(grp, r.minutes_p90, 0.9)
+    assert rows.rides.sum() == len(picked)
+
+
+def test_route_duration_limits_its_broadcast(trips):
+    with pytest.raises(ValueError):
+        analytics.route_duration_by_hour(trips, routes=analytics.MAX_BROADCAST_ROUTES + 1)

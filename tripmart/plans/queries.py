@@ -269,6 +269,11 @@ def provider_hourly_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.provider_hourly_share(valid_trips(spark, source_dir))
 
 
+def route_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip minutes per pickup hour on the 500 busiest routes."""
+    return analytics.route_duration_by_hour(valid_trips(spark, source_dir))
+
+
 def zone_leader(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leading provider of each pickup zone."""
     return analytics.zone_leader(valid_trips(spark, source_dir))

@@ -56,7 +56,9 @@ def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed,
     Silver is partitioned by source dataset.  Returns the rows stored.
     """
     silver = cleaning.clean(scan_tagged(spark, datasets, feed), feed).withColumnRenamed("_dataset", DATASET)
-    return write_counted(silver, lake.silver(feed.name), partition_by=[DATASET])
+    return write_counted(
+        silver, lake.silver(feed.name), partition_by=[DATASET], description=f"clean {feed.name} into silver"
+    )
 
 
 def scan_tagged(spark: SparkSession, datasets: Mapping[str, str], feed: Feed) -> DataFrame:
@@ -76,7 +78,7 @@ def write_gold_table(table: str, gold: DataFrame, lake: Lake) -> int:
     """Store one gold table, replacing it.  The hourly table is stored in time order."""
     if table == "rides_per_hour":
         gold = gold.orderBy("trip_date", "pickup_hour", "provider")
-    return write_counted(gold, lake.gold(table))
+    return write_counted(gold, lake.gold(table), description=f"store gold {table}")
 
 
 def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake, only_these: bool = False) -> int:
@@ -88,7 +90,11 @@ def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake, only_these: boo
     """
     sums = marts.gold_base(silver_by_dataset, by=[DATASET])
     return write_counted(
-        sums, lake.gold(PARTIAL_SUMS), partition_by=[DATASET], only_written_partitions=only_these
+        sums,
+        lake.gold(PARTIAL_SUMS),
+        partition_by=[DATASET],
+        only_written_partitions=only_these,
+        description="aggregate silver into gold partial sums",
     )
 
 

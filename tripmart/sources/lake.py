@@ -12,6 +12,7 @@ collected during the write, so no table is read a second time to count it.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,18 +48,32 @@ class Lake:
         return join_path(self.root, "quarantine", table)
 
 
+@contextmanager
+def job_description(spark: SparkSession, text: str):
+    """Label the Spark jobs started inside the block (shown in event logs and monitoring)."""
+    sc = spark.sparkContext
+    previous = sc.getLocalProperty("spark.job.description")
+    sc.setJobDescription(text)
+    try:
+        yield
+    finally:
+        sc.setJobDescription(previous)
+
+
 def write_counted(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     only_written_partitions: bool = False,
+    description: str | None = None,
 ) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     The count is an ``Observation`` metric of the write job itself.  With
     ``only_written_partitions`` an overwrite replaces just the partitions
     ``df`` has rows for (dynamic partition overwrite) and keeps the others.
+    The write's jobs carry ``description``, or "write <path>".
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
@@ -66,7 +81,8 @@ def write_counted(
         writer = writer.partitionBy(*partition_by)
     if only_written_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with job_description(df.sparkSession, description or f"write {path}"):
+        writer.parquet(path)
     return int(obs.get["rows"])
 
 

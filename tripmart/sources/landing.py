@@ -62,7 +62,9 @@ def land_dataset(spark: SparkSession, name: str, uri: str, raw_root: str) -> tup
     if not exists(spark, uri):
         return (name, FAILED, None, f"source not found: {uri}")
     try:
-        rows = write_counted(spark.read.parquet(uri), join_path(raw_root, name), mode="overwrite")
+        rows = write_counted(
+            spark.read.parquet(uri), join_path(raw_root, name), mode="overwrite", description=f"land {name}"
+        )
     except Exception as error:
         return (name, FAILED, None, _first_line(error))
     return (name, LANDED, rows, None)

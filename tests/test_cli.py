@@ -44,6 +44,11 @@ def test_land_refresh_and_report(spark, sf001, scratch, capsys):
     main(["report", "rides_per_day", "--lake", lake, "--start-date", "2024-01-08", "--end-date", "2024-01-08"], spark=spark)
     assert {r["trip_date"] for r in lines(capsys)} == {"2024-01-08"}
 
+    main(["analyze", "provider_market_share", "--lake", lake], spark=spark)
+    shares = lines(capsys)
+    assert sum(r["share_pct"] for r in shares) == pytest.approx(100.0)
+    assert sum(r["rides"] for r in shares) == counts[("silver", "fhvhv")]
+
 
 def test_bad_report_parameters_fail(spark, sf001, scratch, capsys):
     lake = os.path.join(scratch, "lake")

@@ -5,6 +5,7 @@
     spark-submit -m tripmart update  --lake s3a://bucket/trips --dataset yellow_2024_03
     spark-submit -m tripmart merge   --lake s3a://bucket/trips --dataset yellow_2024_03
     spark-submit -m tripmart report  rides_per_day --lake s3a://bucket/trips --provider uber
+    spark-submit -m tripmart analyze zone_leader --lake s3a://bucket/trips
     spark-submit -m tripmart stream-clean  --incoming ... --silver ... --checkpoint ...
     spark-submit -m tripmart stream-hourly --silver ... --sink ... --checkpoint ...
 
@@ -22,7 +23,7 @@ from typing import Optional, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.feeds import FEEDS, feed_of_dataset
-from tripmart.operators import reports
+from tripmart.operators import analytics, marts, reports
 from tripmart.plans import incremental, jobs
 from tripmart.sources import landing
 from tripmart.sources.lake import Lake, read_gold
@@ -38,6 +39,35 @@ REPORTS = {
 }
 
 
+# Analyses of stored silver trips, by command-line name.
+ANALYSES = {
+    "provider_market_share": analytics.provider_market_share,
+    "daily_market_share": analytics.daily_market_share,
+    "provider_hourly_share": analytics.provider_hourly_share,
+    "top_routes_per_provider": analytics.top_routes_per_provider,
+    "weekday_hour_demand": analytics.weekday_hour_demand,
+    "weekday_daily_average": analytics.weekday_daily_average,
+    "daily_fare_weighted": analytics.daily_fare_weighted,
+    "monthly_provider_summary": analytics.monthly_provider_summary,
+    "tip_rate_by_provider_hour": analytics.tip_rate_by_provider_hour,
+    "pickup_zone_demand": analytics.pickup_zone_demand,
+    "speed_by_hour": analytics.speed_by_hour,
+    "zone_flow_balance": analytics.zone_flow_balance,
+    "night_fare_premium": analytics.night_fare_premium,
+    "distance_histogram": analytics.distance_histogram,
+    "dense_hourly_demand": analytics.dense_hourly_demand,
+    "rolling_7day_demand": analytics.rolling_7day_demand,
+    "hourly_surge_index": analytics.hourly_surge_index,
+    "route_duration_by_hour": analytics.route_duration_by_hour,
+    "zone_leader": analytics.zone_leader,
+    "daily_peak_hour": analytics.daily_peak_hour,
+    "distinct_routes_approx": analytics.distinct_routes_approx,
+    "fare_quantiles_by_provider": analytics.fare_quantiles_by_provider,
+    "duration_quantiles_by_hour": analytics.duration_quantiles_by_hour,
+    "all_routes_summary": marts.all_routes,
+}
+
+
 def print_rows(df: DataFrame, out=None) -> None:
     """Print a result as JSON lines, fetching one partition at a time."""
     for line in df.toJSON().toLocalIterator():
@@ -80,6 +110,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--date")
     p.add_argument("--limit", type=int, default=reports.DEFAULT_ROUTE_LIMIT)
 
+    p = sub.add_parser("analyze", help="run an analysis over the lake's stored silver trips")
+    p.add_argument("name", choices=sorted(ANALYSES))
+    p.add_argument("--lake", required=True)
+
     p = sub.add_parser("stream-clean", help="clean raw files arriving in <incoming>/<feed>/")
     p.add_argument("--incoming", required=True)
     p.add_argument("--silver", required=True)
@@ -126,6 +160,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> Optional[DataFrame]:
         if "limit" in values:
             reports.check_limit(values["limit"])
         return report(read_gold(spark, Lake(args.lake), table), **values)
+    if args.command == "analyze":
+        return ANALYSES[args.name](jobs.silver_union(spark, Lake(args.lake)))
     if args.command == "stream-clean":
         from tripmart.streaming.clean_stream import start_clean_stream
 

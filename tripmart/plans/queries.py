@@ -319,13 +319,18 @@ def rejections_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every dropped raw row in a quarantine table and return it."""
+    """Store every dropped raw row in a quarantine table (partitioned by dataset) and return it."""
     lake = new_lake(spark, "quarantine")
     rows = quality.union_all(
         quality.rejected_rows(quality.classified_feed(spark, source_dir, feed), feed)
         for feed in (YELLOW, FHVHV)
     )
-    write_counted(rows, lake.quarantine("rejected_trips"))
+    write_counted(
+        rows,
+        lake.quarantine("rejected_trips"),
+        partition_by=["dataset"],
+        description="quarantine rejected trips",
+    )
     return spark.read.parquet(lake.quarantine("rejected_trips")).select(*quality.REJECTED_COLUMNS)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.feeds import Feed, feed_named, feed_of_dataset
+from tripmart.feeds import Feed, feed_of_dataset
 from tripmart.functions import trip_date
 from tripmart.operators import cleaning
 from tripmart.schema import RIDES_PER_HOUR_SCHEMA
@@ -147,26 +147,20 @@ def update_datasets(
 ) -> list[tuple[str, str, int]]:
     """Clean new raw datasets ``{name: (path, feed)}`` into the lake and refresh gold.
 
-    Only the new datasets are read and cleaned; silver and partial-sum
-    partitions of other datasets are kept.  Returns (layer, table, rows)
-    for the silver rows written per feed and for each gold table.
+    Only the new datasets are read and cleaned, each into its own silver
+    folder; silver and partial sums of other datasets are kept.  Returns
+    (layer, table, rows) for the silver rows written per feed and for each
+    gold table.
     """
-    by_feed: dict[str, dict[str, str]] = {}
-    for name, (path, feed) in new_files.items():
-        by_feed.setdefault(feed.name, {})[name] = path
-    out, fresh = [], []
-    for feed_name, datasets in sorted(by_feed.items()):
-        feed = feed_named(feed_name)
-        silver = cleaning.clean(jobs.scan_tagged(spark, datasets, feed), feed).withColumnRenamed(
-            "_dataset", DATASET
-        )
-        rows = write_counted(
-            silver, lake.silver(feed_name), partition_by=[DATASET], only_written_partitions=True
-        )
-        out.append(("silver", feed_name, rows))
-        fresh.append(
-            read_silver_by_dataset(spark, lake, feed_name).where(F.col(DATASET).isin(*sorted(datasets)))
+    written: dict[str, int] = {}
+    for name, (path, feed) in sorted(new_files.items()):
+        written[feed.name] = written.get(feed.name, 0) + jobs.clean_dataset_job(spark, path, name, feed, lake)
+    fresh = [
+        read_silver_by_dataset(spark, lake, feed_name).where(
+            F.col(DATASET).isin(*sorted(n for n, (_, f) in new_files.items() if f.name == feed_name))
         )
+        for feed_name in sorted(written)
+    ]
     jobs.store_partial_sums(cleaning.union_feeds(fresh), lake, only_these=True)
-    out += [("gold", table, rows) for table, rows in jobs.gold_from_partial_sums(spark, lake)]
-    return out
+    out = [("silver", feed_name, rows) for feed_name, rows in sorted(written.items())]
+    return out + [("gold", table, rows) for table, rows in jobs.gold_from_partial_sums(spark, lake)]

@@ -8,7 +8,6 @@ until it is rerun.  Row counts are collected during each write.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from tripmart.feeds import FEEDS, Feed
 from tripmart.operators import cleaning, marts
 from tripmart.operators.cleaning import with_silver_trips
+from tripmart.schema import SILVER_SCHEMA
 from tripmart.sources.lake import DATASET, Lake, read_gold, read_silver, read_silver_by_dataset, write_counted
 from tripmart.sources.raw import scan_dataset
 
@@ -50,23 +50,28 @@ class ReconciliationError(RuntimeError):
     """A refresh produced gold tables that disagree with silver."""
 
 
-def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
-    """Clean a feed's raw datasets ``{name: path}`` into ``silver/<feed>``, replacing it.
+def clean_dataset_job(spark: SparkSession, path: str, name: str, feed: Feed, lake: Lake) -> int:
+    """Clean one raw dataset into ``silver/<feed>/dataset=<name>``, replacing that folder only."""
+    silver = cleaning.clean(scan_dataset(spark, path, feed), feed)
+    return write_counted(silver, lake.silver_dataset(feed.name, name), description=f"clean {name} into silver")
 
-    Silver is partitioned by source dataset.  Returns the rows stored.
-    """
-    silver = cleaning.clean(scan_tagged(spark, datasets, feed), feed).withColumnRenamed("_dataset", DATASET)
-    return write_counted(
-        silver, lake.silver(feed.name), partition_by=[DATASET], description=f"clean {feed.name} into silver"
-    )
 
-
-def scan_tagged(spark: SparkSession, datasets: Mapping[str, str], feed: Feed) -> DataFrame:
-    """Raw rows of the given datasets, each tagged with its dataset name in ``_dataset``."""
+def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
+    """Replace a feed's silver in full with its raw datasets ``{name: path}``; returns rows stored.
+
+    The feed's silver folder is first emptied by an overwrite with no rows,
+    then each dataset is written to its own ``dataset=<name>`` folder.  One
+    partitioned write of all datasets would make Spark sort every task's
+    rows by dataset before writing, which tripled the write time at 9
+    million rows; a write per dataset needs no sort, and each one is still
+    spread over all executors.
+    """
     if not datasets:
         raise ValueError(f"no raw datasets given for feed {feed.name!r}")
-    parts = [scan_dataset(spark, path, feed, name) for name, path in sorted(datasets.items())]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField(DATASET, T.StringType())])
+    empty = spark.createDataFrame([], schema)
+    write_counted(empty, lake.silver(feed.name), partition_by=[DATASET], description=f"empty silver {feed.name}")
+    return sum(clean_dataset_job(spark, path, name, feed, lake) for name, path in sorted(datasets.items()))
 
 
 def silver_union(spark: SparkSession, lake: Lake, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:

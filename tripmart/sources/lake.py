@@ -41,6 +41,10 @@ class Lake:
     def silver(self, feed: str) -> str:
         return join_path(self.root, "silver", feed)
 
+    def silver_dataset(self, feed: str, dataset: str) -> str:
+        """Folder holding the silver rows cleaned from one raw dataset."""
+        return join_path(self.silver(feed), f"{DATASET}={dataset}")
+
     def gold(self, table: str) -> str:
         return join_path(self.root, "gold", table)
 

@@ -149,7 +149,7 @@ def _regroup(rows: DataFrame, *keys) -> DataFrame:
 
 
 def gold_from_base(base: DataFrame) -> dict[str, DataFrame]:
-    """The four gold tables derived from ``gold_base`` (stored or checkpointed)."""
+    """The four gold tables derived from a ``gold_base`` without source keys (see ``regroup_base``)."""
     hourly = base.where(F.col("hourly") == 1)
     routes = base.where(F.col("hourly") == 0)
     per_hour = hourly.select(

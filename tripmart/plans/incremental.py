@@ -1,10 +1,10 @@
 """Bring stored tables up to date with newly landed trip files, without a rebuild.
 
 ``update_datasets`` updates a whole lake: it cleans only the new datasets,
-replaces just their partitions of silver and of the gold partial sums
-(dynamic partition overwrite), and re-derives the four gold tables from the
-partial sums, which are small.  Running it again for the same datasets
-replaces the same partitions with the same rows.
+rewrites just their silver folders and their partition of the gold partial
+sums (dynamic partition overwrite), and re-derives the four gold tables from
+the partial sums, which are small.  Running it again for the same datasets
+replaces the same folders with the same rows.
 
 ``merge_hourly`` serves a lake that holds only a stored hourly table:
 

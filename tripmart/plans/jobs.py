@@ -17,8 +17,15 @@ from pyspark.sql import types as T
 from tripmart.feeds import FEEDS, Feed
 from tripmart.operators import cleaning, marts
 from tripmart.operators.cleaning import with_silver_trips
-from tripmart.schema import SILVER_SCHEMA
-from tripmart.sources.lake import DATASET, Lake, read_gold, read_silver, read_silver_by_dataset, write_counted
+from tripmart.sources.lake import (
+    DATASET,
+    Lake,
+    read_gold,
+    read_silver,
+    read_silver_by_dataset,
+    replace_by_dataset,
+    write_counted,
+)
 from tripmart.sources.raw import scan_dataset
 
 GOLD_TABLES = ("rides_per_hour", "provider_summary", "top_routes", "dow_demand")
@@ -59,19 +66,12 @@ def clean_dataset_job(spark: SparkSession, path: str, name: str, feed: Feed, lak
 def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
     """Replace a feed's silver in full with its raw datasets ``{name: path}``; returns rows stored.
 
-    The feed's silver folder is first emptied by an overwrite with no rows,
-    then each dataset is written to its own ``dataset=<name>`` folder.  One
-    partitioned write of all datasets would make Spark sort every task's
-    rows by dataset before writing, which tripled the write time at 9
-    million rows; a write per dataset needs no sort, and each one is still
-    spread over all executors.
+    Each dataset is cleaned into its own ``dataset=<name>`` folder.
     """
     if not datasets:
         raise ValueError(f"no raw datasets given for feed {feed.name!r}")
-    schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField(DATASET, T.StringType())])
-    empty = spark.createDataFrame([], schema)
-    write_counted(empty, lake.silver(feed.name), partition_by=[DATASET], description=f"empty silver {feed.name}")
-    return sum(clean_dataset_job(spark, path, name, feed, lake) for name, path in sorted(datasets.items()))
+    parts = {name: cleaning.clean(scan_dataset(spark, path, feed), feed) for name, path in datasets.items()}
+    return replace_by_dataset(spark, lake.silver(feed.name), parts, f"silver {feed.name}")
 
 
 def silver_union(spark: SparkSession, lake: Lake, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:

@@ -16,9 +16,16 @@ from tripmart.operators import analytics, cleaning, marts, quality, reports
 from tripmart.plans import jobs
 from tripmart.plans.workspace import scratch_path
 from tripmart.sources.files import exists
-from tripmart.sources.lake import Lake, read_gold, read_silver, write_counted
+from tripmart.sources.lake import Lake, read_gold, read_silver, replace_by_dataset
 from tripmart.sources.landing import land_raw
-from tripmart.sources.raw import dataset_names, dataset_path, read_manifest, resolve_uri, scan_feed
+from tripmart.sources.raw import (
+    dataset_names,
+    dataset_path,
+    read_manifest,
+    resolve_uri,
+    scan_dataset,
+    scan_feed,
+)
 
 
 def raw_datasets(source_dir: str) -> dict[str, dict[str, str]]:
@@ -319,18 +326,16 @@ def rejections_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every dropped raw row in a quarantine table (partitioned by dataset) and return it."""
+    """Store every dropped raw row in a quarantine table (one folder per dataset) and return it."""
     lake = new_lake(spark, "quarantine")
-    rows = quality.union_all(
-        quality.rejected_rows(quality.classified_feed(spark, source_dir, feed), feed)
+    parts = {
+        name: quality.rejected_rows(
+            cleaning.classify(scan_dataset(spark, dataset_path(source_dir, name), feed, name), feed), feed
+        )
         for feed in (YELLOW, FHVHV)
-    )
-    write_counted(
-        rows,
-        lake.quarantine("rejected_trips"),
-        partition_by=["dataset"],
-        description="quarantine rejected trips",
-    )
+        for name in dataset_names(feed.name)
+    }
+    replace_by_dataset(spark, lake.quarantine("rejected_trips"), parts, "quarantine")
     return spark.read.parquet(lake.quarantine("rejected_trips")).select(*quality.REJECTED_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,27 @@ def write_counted(
     return int(obs.get["rows"])
 
 
+def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataFrame], what: str) -> int:
+    """Replace the table at ``path`` with one ``dataset=<name>`` folder per part; rows written.
+
+    The table is first emptied by an overwrite with no rows, then each part
+    is written to its own folder.  A single partitioned write would make
+    Spark sort every task's rows by dataset before writing; one write per
+    dataset needs no sort and each is still spread over all executors.
+    """
+    if not parts:
+        raise ValueError(f"nothing to write to {path}")
+    columns = next(iter(parts.values())).schema
+    schema = T.StructType([f for f in columns.fields if f.name != DATASET] + [T.StructField(DATASET, T.StringType())])
+    write_counted(spark.createDataFrame([], schema), path, partition_by=[DATASET], description=f"empty {what}")
+    return sum(
+        write_counted(
+            df.drop(DATASET), join_path(path, f"{DATASET}={name}"), description=f"write {name} into {what}"
+        )
+        for name, df in sorted(parts.items())
+    )
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table read with its declared schema (no inference)."""
     return spark.read.schema(schema).parquet(path)

@@ -102,7 +102,8 @@ def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataF
     if not parts:
         raise ValueError(f"nothing to write to {path}")
     columns = next(iter(parts.values())).schema
-    schema = T.StructType([f for f in columns.fields if f.name != DATASET] + [T.StructField(DATASET, T.StringType())])
+    fields = [f for f in columns.fields if f.name != DATASET]
+    schema = T.StructType(fields + [T.StructField(DATASET, T.StringType())])
     write_counted(spark.createDataFrame([], schema), path, partition_by=[DATASET], description=f"empty {what}")
     return sum(
         write_counted(

@@ -1,17 +1,19 @@
-"""Command line: land, refresh, merge, report and stream.
-
-    spark-submit -m tripmart land    --source s3a://bucket/incoming --lake s3a://bucket/trips
-    spark-submit -m tripmart refresh --lake s3a://bucket/trips
-    spark-submit -m tripmart update  --lake s3a://bucket/trips --dataset yellow_2024_03
-    spark-submit -m tripmart merge   --lake s3a://bucket/trips --dataset yellow_2024_03
-    spark-submit -m tripmart report  rides_per_day --lake s3a://bucket/trips --provider uber
-    spark-submit -m tripmart analyze zone_leader --lake s3a://bucket/trips
-    spark-submit -m tripmart stream-clean  --incoming ... --silver ... --checkpoint ...
-    spark-submit -m tripmart stream-hourly --silver ... --sink ... --checkpoint ...
-
-(or ``python -m tripmart ...`` with a local Spark).  Status tables and
-reports are printed as JSON lines.  ``refresh`` cleans every dataset landed
-in ``<lake>/raw`` and fails when gold does not reconcile with silver.
+"""Command line: land, refresh, update, merge, report, analyze and stream.
+
+    python -m tripmart land    --source s3a://bucket/incoming --lake s3a://bucket/trips
+    python -m tripmart refresh --lake s3a://bucket/trips
+    python -m tripmart update  --lake s3a://bucket/trips --dataset yellow_2024_03
+    python -m tripmart merge   --lake s3a://bucket/trips --dataset yellow_2024_03
+    python -m tripmart report  rides_per_day --lake s3a://bucket/trips --provider uber
+    python -m tripmart analyze zone_leader --lake s3a://bucket/trips
+    python -m tripmart stream-clean  --incoming ... --silver ... --checkpoint ...
+    python -m tripmart stream-hourly --silver ... --sink ... --checkpoint ...
+
+The Spark session takes its settings from the environment (spark-defaults,
+``PYSPARK_SUBMIT_ARGS``); with ``spark-submit``, submit a script that calls
+``tripmart.__main__.main()``.  Status tables and reports are printed as JSON
+lines.  ``refresh`` cleans every dataset landed in ``<lake>/raw`` and fails
+when gold does not reconcile with silver.
 """
 
 from __future__ import annotations

@@ -70,7 +70,7 @@ def expected_outcome(row) -> str:
         return "fare"
     if passengers is None or math.isnan(passengers) or not 1 <= passengers <= 6:
         return "passengers"
-    seconds = math.floor(dropoff.timestamp()) - math.floor(pickup.timestamp())
+    seconds = (dropoff.replace(microsecond=0) - pickup.replace(microsecond=0)).total_seconds()
     minutes = seconds / 60
     if not 1 <= minutes <= 300:
         return "duration"

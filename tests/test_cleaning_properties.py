@@ -90,3 +90,33 @@ def test_classification_matches_the_rules(spark, rows):
     assert got == want
     kept = {r._row for r in cleaning.clean(frame, YELLOW).select("_row").collect()}
     assert kept == {i for i, o in want.items() if o == "kept"}
+
+
+LICENCES = ["HV0002", "HV0003", "HV0004", "HV0005", "hv0003", " HV0005", "HV0005 ", "", "HV0099", None]
+DECODED = {"HV0002": "juno", "HV0003": "uber", "HV0004": "via", "HV0005": "lyft"}
+
+
+@st.composite
+def ride_hail_row(draw):
+    """A raw ride-hail row (made up for the test): the yellow faults plus messy licence codes."""
+    pickup, dropoff, pu, do, miles, fare, _riders, tip = draw(raw_row())
+    return (draw(st.sampled_from(LICENCES)), pickup, dropoff, pu, do, miles, fare, tip)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(rows=st.lists(ride_hail_row(), min_size=50, max_size=150))
+def test_ride_hail_cleaning_matches_the_rules(spark, rows):
+    from tripmart.feeds import FHVHV
+    from tripmart.schema import FHVHV_RAW_SCHEMA
+
+    schema = T.StructType(FHVHV_RAW_SCHEMA.fields + [T.StructField("_row", T.IntegerType())])
+    frame = spark.createDataFrame([r + (i,) for i, r in enumerate(rows)], schema)
+    got = {r._row: r.outcome for r in cleaning.classify(frame, FHVHV).select("_row", "outcome").collect()}
+    # The same rules as yellow without the passenger rule: give every row one valid rider.
+    want = {i: expected_outcome((r[1], r[2], r[3], r[4], r[5], r[6], 1.0, r[7])) for i, r in enumerate(rows)}
+    assert got == want
+    for row in cleaning.clean(frame, FHVHV).select("_row", "provider", "tip_amount", "passenger_count").collect():
+        licence, tip = rows[row._row][0], rows[row._row][7]
+        assert row.provider == DECODED.get(licence, "other")
+        assert row.passenger_count is None
+        assert (row.tip_amount == 0.0) if tip is None else (row.tip_amount == tip or math.isnan(tip))

@@ -52,11 +52,15 @@ def test_per_provider_ranking_limits_before_the_shuffle(spark, sf01):
     assert "WindowGroupLimit" in plan(df)
 
 
+CROSS_JOIN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_no_python_evaluation(spark, sf001, name):
+def test_no_python_evaluation_and_no_cross_join(spark, sf001, name):
     query, _ = CASES[name]
     text = plan(query(spark, sf001))
     assert not any(node in text for node in PYTHON_NODES)
+    assert not any(node in text for node in CROSS_JOIN_NODES)
 
 
 @pytest.mark.parametrize(

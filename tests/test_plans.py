@@ -74,3 +74,10 @@ def test_trips_are_scanned_once(spark, sf01, analysis):
     final = plan(df).split("== Initial Plan ==")[0]
     # One scan per raw monthly file; a second use of an aggregate is a reused exchange.
     assert final.count("Scan parquet") == 4
+
+
+def test_route_statistics_broadcast_only_the_bounded_top_k(spark, sf01):
+    text = plan(analytics.route_duration_by_hour(q.valid_trips(spark, sf01)))
+    assert "BroadcastHashJoin" in text
+    exchange = text[text.index("BroadcastExchange"):]
+    assert "TakeOrderedAndProject" in exchange and "Arguments: 500," in exchange

@@ -223,3 +223,15 @@ def test_rejections_by_dataset_cover_each_file(spark, odd):
     assert per_file == {
         n: raw_count(spark, odd, n) for n in ("yellow_2024_01", "yellow_2024_02", "fhvhv_2024_01", "fhvhv_2024_02")
     }
+
+
+def test_full_refresh_drops_datasets_no_longer_given(spark, sf001, scratch):
+    lake = Lake(scratch)
+    everything = q.raw_datasets(sf001)
+    jobs.refresh_all_job(spark, lake, everything)
+    january = {f: {n: p for n, p in d.items() if n.endswith("_01")} for f, d in everything.items()}
+    counts = {(layer, t): n for layer, t, n in jobs.refresh_all_job(spark, lake, january)}
+    for feed in ("yellow", "fhvhv"):
+        stored = spark.read.parquet(lake.silver(feed))
+        assert {r.dataset for r in stored.select("dataset").distinct().collect()} == {f"{feed}_2024_01"}
+        assert stored.count() == counts[("silver", feed)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schema import GOLD_SCHEMAS, SILVER_COLUMNS, SILVER_SCHEMA
+from tripmart.sources.files import exists
 from tripmart.sources.raw import join_path
 
 
@@ -94,17 +95,18 @@ def write_counted(
 def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataFrame], what: str) -> int:
     """Replace the table at ``path`` with one ``dataset=<name>`` folder per part; rows written.
 
-    The table is first emptied by an overwrite with no rows, then each part
-    is written to its own folder.  A single partitioned write would make
+    An existing table is first emptied by an overwrite with no rows, then
+    each part is written to its own folder.  A single partitioned write would make
     Spark sort every task's rows by dataset before writing; one write per
     dataset needs no sort and each is still spread over all executors.
     """
     if not parts:
         raise ValueError(f"nothing to write to {path}")
     columns = next(iter(parts.values())).schema
-    fields = [f for f in columns.fields if f.name != DATASET]
-    schema = T.StructType(fields + [T.StructField(DATASET, T.StringType())])
-    write_counted(spark.createDataFrame([], schema), path, partition_by=[DATASET], description=f"empty {what}")
+    if exists(spark, path):
+        fields = [f for f in columns.fields if f.name != DATASET]
+        schema = T.StructType(fields + [T.StructField(DATASET, T.StringType())])
+        write_counted(spark.createDataFrame([], schema), path, partition_by=[DATASET], description=f"empty {what}")
     return sum(
         write_counted(
             df.drop(DATASET), join_path(path, f"{DATASET}={name}"), description=f"write {name} into {what}"

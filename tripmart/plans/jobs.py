@@ -1,5 +1,10 @@
 """Batch write jobs: raw to silver, silver to gold, full refresh, validation.
 
+Silver is stored one folder per raw dataset; gold is derived from stored
+per-dataset partial sums of silver (``gold/partial_sums``), so one scan of
+silver feeds all four gold tables and a new month can be added without
+rereading the others (see ``incremental.update_datasets``).
+
 Every job replaces its tables in full, so a rerun never duplicates rows and
 a failed run is repaired by running again.  Overwrites are not atomic across
 tables: a run that fails half way can leave gold tables from two refreshes

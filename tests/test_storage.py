@@ -235,3 +235,22 @@ def test_full_refresh_drops_datasets_no_longer_given(spark, sf001, scratch):
         stored = spark.read.parquet(lake.silver(feed))
         assert {r.dataset for r in stored.select("dataset").distinct().collect()} == {f"{feed}_2024_01"}
         assert stored.count() == counts[("silver", feed)]
+
+
+def test_merge_stopped_before_rewriting_the_table_is_repaired_by_a_rerun(spark, sf001, scratch):
+    from tripmart.sources.lake import write_counted
+
+    lake = Lake(scratch)
+    table = _january_table(spark, sf001, lake)
+    # What a merge leaves when it stops after storing its parts: the seed and
+    # the February parts are there, the table still holds January only.
+    write_counted(
+        incremental.sums_of_table(read_gold(spark, lake, "rides_per_hour")),
+        incremental.part_path(table, incremental.BASE_PART),
+    )
+    for name, feed in (("yellow_2024_02", YELLOW), ("fhvhv_2024_02", FHVHV)):
+        trips = cleaning.clean(scan_feed(spark, sf001, feed, [name]), feed)
+        write_counted(incremental.hourly_sums(trips), incremental.part_path(table, name))
+    incremental.merge_datasets(spark, table, sf001, ["yellow_2024_02", "fhvhv_2024_02"])
+    expected = marts.rides_per_hour(q.valid_trips(spark, sf001)).collect()
+    assert not mismatches(read_gold(spark, lake, "rides_per_hour").collect(), expected)

@@ -61,7 +61,7 @@ def parts_path(table_path: str) -> str:
     return table_path.rstrip("/") + "_parts"
 
 
-def _part_path(table_path: str, source: str) -> str:
+def part_path(table_path: str, source: str) -> str:
     return join_path(parts_path(table_path), f"source={source}")
 
 
@@ -118,13 +118,13 @@ def merge_hourly(
     Returns the number of rows the table holds afterwards.
     """
     checkpoint_root(spark)
-    base = _part_path(table_path, BASE_PART)
+    base = part_path(table_path, BASE_PART)
     if not is_committed(spark, base):
         seed = sums_of_table(read_table(spark, table_path, RIDES_PER_HOUR_SCHEMA))
         write_counted(seed, base)
     for name, (path, feed) in sorted(new_files.items()):
         trips = cleaning.clean(scan_paths(spark, [path], feed), feed)
-        write_counted(hourly_sums(trips), _part_path(table_path, name))
+        write_counted(hourly_sums(trips), part_path(table_path, name))
     root = parts_path(table_path)
     committed = [join_path(root, d) for d in committed_children(spark, root)]
     parts = spark.read.schema(PART_SCHEMA).parquet(*committed)

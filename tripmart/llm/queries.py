@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language_ppm, line_rules, pairwise_quality, token_files, word_bpe
+from tripmart.llm import gated_lm, language_ppm, line_rules, pairwise_quality, token_files, unigram_counts, warc, word_bpe
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.storage import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
@@ -62,3 +63,34 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "tokens")
     token_files.write_tokens(docs, target, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
     return token_files.token_checksums(spark, target)
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document, to size a training run before encoding."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return unigram_counts.count_tokens(docs, unigram_counts.piece_scores(tokenizer_file(PIECE_TOKENIZER))).drop("text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, repeated payloads as revisits, and list the records from their headers."""
+    warc.register(spark)
+    target = scratch_folder(spark, "archives")
+    warc.records_of_pages(read_table(spark, folder, "pages")).write.format("warc").mode("append").save(target)
+    headers = "record_type string, record_id string, payload_digest string, payload_length long, refers_to string"
+    records = spark.read.format("warc").schema(headers).load(target)
+    number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return records.select(
+        number("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+def scored_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model; one fold in seven is held out of the learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    scored = gated_lm.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

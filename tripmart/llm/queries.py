@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import gated_lm, language_ppm, line_rules, pairwise_quality, token_files, unigram_counts, warc, word_bpe
+from tripmart.llm import gated_lm, language_ppm, line_rules, pairwise_quality, shingle_join, token_files, unigram_counts, warc, word_bpe
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.storage import scratch_folder
 
@@ -94,3 +94,9 @@ def scored_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scored = gated_lm.score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document: 85 % of its runs of four words are shared."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return shingle_join.near_duplicates(docs, size=4, percent=85)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 8 << 20
@@ -142,14 +143,14 @@ def add_text_columns(
         raise ValueError(f"no column {column!r} among {docs.columns}")
     kept = [f for f in docs.schema.fields if f.name not in fields.names]
     schema = T.StructType(kept + fields.fields)
-    names = [f.name for f in kept]
+    names, new = [f.name for f in kept], to_arrow_schema(fields)
 
     def run(batches):
         compute = make()
         for batch in batches:
             for part in text_slices(batch, column, slice_bytes):
                 made = compute(plain_array(part.column(column)))
-                arrays = [part.column(n) for n in names] + [pa.array(made[n]) for n in fields.names]
+                arrays = [part.column(n) for n in names] + [pa.array(made[f.name]).cast(f.type) for f in new]
                 yield pa.RecordBatch.from_arrays(arrays, names + fields.names)
 
     return docs.mapInArrow(run, schema)

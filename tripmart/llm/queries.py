@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import gated_lm, language_ppm, line_rules, pairwise_quality, shingle_join, token_files, unigram_counts, warc, word_bpe
+from tripmart.llm import (
+    gated_lm,
+    language_ppm,
+    latent_leaks,
+    line_rules,
+    pairwise_quality,
+    shingle_join,
+    token_files,
+    unigram_counts,
+    warc,
+    word_bpe,
+)
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.storage import scratch_folder
 
@@ -100,3 +111,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document: 85 % of its runs of four words are shared."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return shingle_join.near_duplicates(docs, size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains, word for word or paraphrased."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return latent_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"))

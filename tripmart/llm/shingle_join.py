@@ -16,7 +16,7 @@ are what links connect.  The join follows the token-group matrix:
    shingles, as many as it takes to meet every block it may have a link into.
 4. For the blocks found, whole sets are compared: first with the union of all
    sets in the block, which bounds every similarity, then with its members.
-   A pair of blocks returns only as many links as hold its texts together.
+   Only as many links are returned as hold the texts together.
 
 Shingles are 63-bit hashes.  A text of fewer words than ``size`` is one
 shingle; a null, empty or blank one has none and links to nothing.
@@ -148,7 +148,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     fits = (100 * F.col("most") >= percent * n) & (percent * F.col("least") <= 100 * n)
     # A link is found from both of its ends, so one direction is enough.
     direction = (F.col("home") < F.col("block")) | ((F.col("home") == F.col("block")) & (F.col("in_group") > 1))
-    visits = stored(wanted.join(matrix, "shingle").where(fits & direction).select("id", "home", "block").distinct(), "visits")
+    visits = stored(wanted.join(matrix, "shingle").where(fits & direction).select("id", "block").distinct(), "visits")
+    # Each block is opened once for about BLOCK visiting texts.
+    turns = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).alias("turns"))
+    visits = visits.join(turns, "block").select("id", "block", F.pmod(F.xxhash64("id"), "turns").alias("turn"))
 
     needed = visits.select("id").union(open_.join(visits.select("block").distinct(), "block").select("id")).distinct()
     whole = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
@@ -156,9 +159,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     sets = add_text_columns(texts, "text", whole, lambda: lambda t: {"shingles": list(shingle_sets(t, size))}).drop("text")
     sets = stored(sets, "shingle-sets")
     queries = visits.join(sets, "id")
-    members = visits.select("home", "block").distinct().join(open_.select("id", "block"), "block").join(sets, "id")
-    members = members.select("home", "block", "id", "shingles").toDF("from", "to", "id", "shingles")
-    links = queries.groupBy("home", "block").cogroup(members.groupBy("from", "to"))
+    members = visits.select("block", "turn").distinct().join(open_.select("id", "block"), "block").join(sets, "id")
+    members = members.select("block", "turn", "id", "shingles").toDF("opened", "at", "id", "shingles")
+    links = queries.groupBy("block", "turn").cogroup(members.groupBy("opened", "at"))
     components = smallest_reachable(links.applyInArrow(lambda q, m: _links(q, m, percent), "a long, b long"))
 
     groups = classes.select("_set", "id").join(components.withColumnRenamed("node", "id"), "id", "left")

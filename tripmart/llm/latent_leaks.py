@@ -208,7 +208,7 @@ def _search(texts: pa.Array, items: Items, space: np.ndarray, wanted: np.ndarray
     passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-9)[:, None]
     for begin in range(0, len(starts), 4096):
         cosines = passages[begin : begin + 4096] @ wanted.T
-        at, which = np.nonzero(cosines >= MIN_COSINE)
+        at, which = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(wanted))
         for k, i, cosine in zip((begin + at).tolist(), which.tolist(), cosines[at, which].tolist()):
             text, item = int(text_of[k]), items.words[i]
             known = found[text].get(i)

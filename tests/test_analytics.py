@@ -202,6 +202,7 @@ def test_route_duration_by_hour_by_brute_force(trips, trips_pd):
     assert rows.rides.sum() == len(picked)
 
 
-def test_route_duration_limits_its_broadcast(trips):
+def test_route_duration_takes_any_positive_number_of_routes(trips):
+    assert analytics.route_duration_by_hour(trips, routes=1_000_000).agg({"rides": "sum"}).first()[0] == trips.count()
     with pytest.raises(ValueError):
-        analytics.route_duration_by_hour(trips, routes=analytics.MAX_BROADCAST_ROUTES + 1)
+        analytics.route_duration_by_hour(trips, routes=0)

@@ -78,7 +78,7 @@ def test_pending_datasets(spark, sf001, scratch):
 
 def test_refresh_rerun_overwrites(spark, sf001, scratch):
     lake = Lake(scratch)
-    paths = q.raw_datasets(sf001)
+    paths = q.raw_datasets(spark, sf001)
     first = jobs.refresh_all_job(spark, lake, paths)
     second = jobs.refresh_all_job(spark, lake, paths)
     assert first == second
@@ -97,7 +97,7 @@ def test_refresh_rerun_overwrites(spark, sf001, scratch):
 
 def test_reconciliation_fails_on_a_broken_gold_table(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(spark, sf001))
     broken = read_gold(spark, lake, "dow_demand").limit(3).checkpoint()
     broken.write.mode("overwrite").parquet(lake.gold("dow_demand"))
     with pytest.raises(jobs.ReconciliationError):
@@ -106,7 +106,7 @@ def test_reconciliation_fails_on_a_broken_gold_table(spark, sf001, scratch):
 
 def test_stored_gold_equals_in_memory_gold(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(spark, sf001))
     memory = marts.gold_tables(q.valid_trips(spark, sf001))
     for table in jobs.GOLD_TABLES:
         assert not mismatches(read_gold(spark, lake, table).collect(), memory[table].collect())
@@ -114,7 +114,7 @@ def test_stored_gold_equals_in_memory_gold(spark, sf001, scratch):
 
 def test_hourly_table_is_stored_in_time_order(spark, sf001, scratch):
     lake = Lake(scratch)
-    jobs.refresh_all_job(spark, lake, q.raw_datasets(sf001))
+    jobs.refresh_all_job(spark, lake, q.raw_datasets(spark, sf001))
     files = sorted(
         os.path.join(lake.gold("rides_per_hour"), f)
         for f in os.listdir(lake.gold("rides_per_hour"))
@@ -126,38 +126,70 @@ def test_hourly_table_is_stored_in_time_order(spark, sf001, scratch):
     assert keys == sorted(keys)
 
 
-def _january_table(spark, folder, lake):
-    jan = {"yellow": ["yellow_2024_01"], "fhvhv": ["fhvhv_2024_01"]}
-    trips = cleaning.union_feeds(
-        cleaning.clean(scan_feed(spark, folder, f, jan[f.name]), f) for f in (YELLOW, FHVHV)
-    )
-    jobs.write_gold_table("rides_per_hour", marts.rides_per_hour(trips), lake)
-    return lake.gold("rides_per_hour")
+def _by_month(spark, folder):
+    """The raw files as ``refresh_all_job`` takes January's and ``update_datasets`` February's."""
+    files = q.raw_datasets(spark, folder)
+    january = {f: {n: p for n, p in d.items() if n.endswith("_01")} for f, d in files.items()}
+    february = {n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in files.items() for n, p in d.items() if n.endswith("_02")}
+    return files, january, february
 
 
-def test_incremental_merge_equals_full_build_and_is_idempotent(spark, sf001, scratch):
+def test_update_after_refresh_in_any_order_equals_a_full_build(spark, sf001, scratch):
     lake = Lake(scratch)
-    table = _january_table(spark, sf001, lake)
+    files, january, february = _by_month(spark, sf001)
     expected = marts.rides_per_hour(q.valid_trips(spark, sf001)).collect()
-    incremental.merge_datasets(spark, table, sf001, ["yellow_2024_02", "fhvhv_2024_02"])
-    once = read_gold(spark, lake, "rides_per_hour").collect()
-    assert not mismatches(once, expected)
-    incremental.merge_datasets(spark, table, sf001, ["yellow_2024_02", "fhvhv_2024_02"])
-    twice = read_gold(spark, lake, "rides_per_hour").collect()
-    assert not mismatches(twice, expected)
+    jobs.refresh_all_job(spark, lake, january)
+    for _ in range(2):
+        incremental.update_datasets(spark, lake, february)
+        assert not mismatches(read_gold(spark, lake, "rides_per_hour").collect(), expected)
+        # A refresh that already holds February, then the same months once more.
+        jobs.refresh_all_job(spark, lake, files)
 
 
-def test_incremental_merge_updates_january_hours(spark, sf001, scratch):
+def test_update_adds_late_january_trips(spark, sf001, scratch):
+    lake = Lake(scratch)
+    _, january, february = _by_month(spark, sf001)
+    trips = lambda: read_gold(spark, lake, "rides_per_hour").where(F.month("trip_date") == 1).agg(F.sum("ride_count")).first()[0]
+    jobs.refresh_all_job(spark, lake, january)
+    before = trips()
+    incremental.update_datasets(spark, lake, february)
+    assert trips() > before
+
+
+def test_update_of_a_withdrawn_month_leaves_nothing_of_it(spark, sf001, scratch):
+    lake = Lake(os.path.join(scratch, "lake"))
+    files, january, _ = _by_month(spark, sf001)
+    jobs.refresh_all_job(spark, lake, files)
+    for feed, kind in (("yellow", YELLOW), ("fhvhv", FHVHV)):
+        name = f"{feed}_2024_02"
+        empty = os.path.join(scratch, name)
+        spark.read.parquet(files[feed][name]).limit(0).write.parquet(empty)
+        incremental.update_datasets(spark, lake, {name: (empty, kind)})
+    fresh = Lake(os.path.join(scratch, "fresh"))
+    jobs.refresh_all_job(spark, fresh, january)
+    assert not mismatches(jobs.table_totals(spark, lake).collect(), jobs.table_totals(spark, fresh).collect())
+    assert all(r.ok for r in jobs.reconcile(spark, lake).collect())
+
+
+def test_an_update_stopped_before_gold_is_repaired_by_a_rerun(spark, sf001, scratch):
     lake = Lake(scratch)
-    table = _january_table(spark, sf001, lake)
-    january_before = read_gold(spark, lake, "rides_per_hour").where(F.month("trip_date") == 1).agg(
-        F.sum("ride_count")
-    ).first()[0]
-    incremental.merge_datasets(spark, table, sf001, ["yellow_2024_02", "fhvhv_2024_02"])
-    january_after = read_gold(spark, lake, "rides_per_hour").where(F.month("trip_date") == 1).agg(
-        F.sum("ride_count")
-    ).first()[0]
-    assert january_after > january_before
+    _, january, february = _by_month(spark, sf001)
+    jobs.refresh_all_job(spark, lake, january)
+    name = "yellow_2024_02"
+    jobs.clean_dataset_job(spark, february[name][0], name, YELLOW, lake)
+    incremental.update_datasets(spark, lake, february)
+    expected = marts.rides_per_hour(q.valid_trips(spark, sf001)).collect()
+    assert not mismatches(read_gold(spark, lake, "rides_per_hour").collect(), expected)
+
+
+def test_every_month_in_the_folder_is_read(spark, sf001, scratch):
+    for feed, files in q.raw_datasets(spark, sf001).items():
+        for name, path in files.items():
+            os.symlink(path, os.path.join(scratch, f"{name}.parquet"))
+        os.symlink(files[f"{feed}_2024_02"], os.path.join(scratch, f"{feed}_2024_03.parquet"))
+    assert list(q.raw_datasets(spark, scratch)["yellow"]) == ["yellow_2024_01", "yellow_2024_02", "yellow_2024_03"]
+    assert q.valid_trips(spark, scratch).count() > q.valid_trips(spark, sf001).count()
+    assert {r.dataset for r in q.raw_duplicate_rows(spark, scratch).collect()} >= {"yellow_2024_03", "fhvhv_2024_03"}
 
 
 def test_quarantine_matches_rejection_counts(spark, sf001):
@@ -180,7 +212,7 @@ def _gold_rows(spark, lake):
 
 
 def test_update_with_new_months_equals_full_refresh(spark, sf001, scratch):
-    everything = q.raw_datasets(sf001)
+    everything = q.raw_datasets(spark, sf001)
     january = {f: {n: p for n, p in d.items() if n.endswith("_01")} for f, d in everything.items()}
     february = {n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in everything.items() for n, p in d.items() if n.endswith("_02")}
 
@@ -207,7 +239,7 @@ def test_update_with_new_months_equals_full_refresh(spark, sf001, scratch):
 def test_update_of_an_empty_lake(spark, sf001, scratch):
     lake = Lake(scratch)
     new = {
-        n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in q.raw_datasets(sf001).items() for n, p in d.items()
+        n: (p, FHVHV if f == "fhvhv" else YELLOW) for f, d in q.raw_datasets(spark, sf001).items() for n, p in d.items()
     }
     counts = {(layer, t): n for layer, t, n in incremental.update_datasets(spark, lake, new)}
     memory = marts.gold_tables(q.valid_trips(spark, sf001))
@@ -225,9 +257,16 @@ def test_rejections_by_dataset_cover_each_file(spark, odd):
     }
 
 
-def test_full_refresh_drops_datasets_no_longer_given(spark, sf001, scratch):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_full_refresh_drops_datasets_no_longer_given(spark, sf001, scratch, mode):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    _full_refresh_drops_datasets(session, sf001, scratch)
+
+
+def _full_refresh_drops_datasets(spark, sf001, scratch):
     lake = Lake(scratch)
-    everything = q.raw_datasets(sf001)
+    everything = q.raw_datasets(spark, sf001)
     jobs.refresh_all_job(spark, lake, everything)
     january = {f: {n: p for n, p in d.items() if n.endswith("_01")} for f, d in everything.items()}
     counts = {(layer, t): n for layer, t, n in jobs.refresh_all_job(spark, lake, january)}
@@ -235,22 +274,3 @@ def test_full_refresh_drops_datasets_no_longer_given(spark, sf001, scratch):
         stored = spark.read.parquet(lake.silver(feed))
         assert {r.dataset for r in stored.select("dataset").distinct().collect()} == {f"{feed}_2024_01"}
         assert stored.count() == counts[("silver", feed)]
-
-
-def test_merge_stopped_before_rewriting_the_table_is_repaired_by_a_rerun(spark, sf001, scratch):
-    from tripmart.sources.lake import write_counted
-
-    lake = Lake(scratch)
-    table = _january_table(spark, sf001, lake)
-    # What a merge leaves when it stops after storing its parts: the seed and
-    # the February parts are there, the table still holds January only.
-    write_counted(
-        incremental.sums_of_table(read_gold(spark, lake, "rides_per_hour")),
-        incremental.part_path(table, incremental.BASE_PART),
-    )
-    for name, feed in (("yellow_2024_02", YELLOW), ("fhvhv_2024_02", FHVHV)):
-        trips = cleaning.clean(scan_feed(spark, sf001, feed, [name]), feed)
-        write_counted(incremental.hourly_sums(trips), incremental.part_path(table, name))
-    incremental.merge_datasets(spark, table, sf001, ["yellow_2024_02", "fhvhv_2024_02"])
-    expected = marts.rides_per_hour(q.valid_trips(spark, sf001)).collect()
-    assert not mismatches(read_gold(spark, lake, "rides_per_hour").collect(), expected)

@@ -99,10 +99,6 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--lake", required=True)
     p.add_argument("--dataset", action="append", required=True)
 
-    p = sub.add_parser("merge", help="merge landed datasets into a stored hourly table alone")
-    p.add_argument("--lake", required=True)
-    p.add_argument("--dataset", action="append", required=True)
-
     p = sub.add_parser("report", help="run a report over stored gold")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--lake", required=True)
@@ -147,11 +143,6 @@ def run(args: argparse.Namespace, spark: SparkSession) -> Optional[DataFrame]:
         counts = incremental.update_datasets(spark, lake, new)
         jobs.reconcile_or_fail(spark, lake)
         return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
-    if args.command == "merge":
-        lake = Lake(args.lake)
-        new = {n: (lake.raw(n), feed_of_dataset(n)) for n in args.dataset}
-        rows = incremental.merge_hourly(spark, lake.gold("rides_per_hour"), new)
-        return spark.createDataFrame([("rides_per_hour", rows)], jobs.TABLE_COUNT_SCHEMA)
     if args.command == "report":
         table, report, params = REPORTS[args.name]
         values = {p: getattr(args, p) for p in params}

@@ -277,27 +277,22 @@ def provider_hourly_share(silver: DataFrame) -> DataFrame:
     return hours.select("pickup_hour", "provider", "rides", share_pct("rides", total).alias("share_pct"))
 
 
-# Most routes whose trips are joined back for per-hour statistics; the
-# joined side is broadcast, so its size must stay bounded.
-MAX_BROADCAST_ROUTES = 10_000
-
-
 def route_duration_by_hour(silver: DataFrame, routes: int = marts.TOP_ROUTES_LIMIT) -> DataFrame:
     """Trip minutes per pickup hour on the busiest route-provider groups.
 
     The ``routes`` busiest groups (ties by keys, as in the stored route
-    table) are found with a bounded top-k, broadcast (at most ``routes``
-    rows, capped at 10,000) and joined back to the trips, which are then
-    aggregated per route and hour: rides, mean minutes and approximate
-    median and 90th-percentile minutes.
+    table) are found with a bounded top-k and joined back to the trips, which
+    are then aggregated per route and hour: rides, mean minutes and
+    approximate median and 90th-percentile minutes.  Spark broadcasts the
+    routes if they are few enough.
     """
-    if not 1 <= routes <= MAX_BROADCAST_ROUTES:
-        raise ValueError(f"routes must be between 1 and {MAX_BROADCAST_ROUTES}, got {routes}")
+    if routes < 1:
+        raise ValueError(f"routes must be positive, got {routes}")
     keys = list(marts.ROUTE_KEYS)
     busiest = marts.top_routes(silver, routes).select(*keys)
     q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        silver.join(F.broadcast(busiest), keys)
+        silver.join(busiest, keys)
         .groupBy(*keys, "pickup_hour")
         .agg(_rides().alias("rides"), F.avg("trip_duration_minutes").alias("avg_duration_min"), q.alias("q"))
         .select(

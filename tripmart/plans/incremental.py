@@ -1,166 +1,41 @@
-"""Bring stored tables up to date with newly landed trip files, without a rebuild.
-
-``update_datasets`` updates a whole lake: it cleans only the new datasets,
-rewrites just their silver folders and their partition of the gold partial
-sums (dynamic partition overwrite), and re-derives the four gold tables from
-the partial sums, which are small.  Running it again for the same datasets
-replaces the same folders with the same rows.
-
-``merge_hourly`` serves a lake that holds only a stored hourly table:
-
-Instead of rebuilding the hourly table from every raw file, only the new
-files are cleaned and aggregated.  Their per-hour partial sums are stored
-as one part per source dataset next to the table (``<table>_parts/
-source=<dataset>``), and the table is recomputed from the parts: keys seen
-for the first time are inserted, existing keys (late pickups included) are
-updated.
-
-Merging is idempotent by construction: a dataset's part is replaced, never
-appended, so merging the same files again changes nothing, and a merge
-that stopped half way is repaired by running it again.  The rows the table
-held before its first merge are kept as the part ``source=__base__``; their
-sums are recovered from the stored means and counts.  The parts and the
-table are bounded by providers and calendar hours, not by trips.
+"""Bring a lake up to date with newly landed or republished trip files, without a rebuild.
+
+Silver and the partial sums behind gold are stored one folder per raw
+dataset.  An update cleans only the given datasets, replaces their folders in
+full (also by nothing, if no trip is valid) and derives the gold tables from
+all partial sums, which are small.  So a dataset the lake already holds is
+never counted twice, a repeated update changes nothing, and an update that
+stopped half way is repaired by running it again.
 """
 
 from __future__ import annotations
 
-from typing import Mapping, Sequence
+from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripmart.feeds import Feed, feed_of_dataset
-from tripmart.functions import trip_date
-from tripmart.operators import cleaning
-from tripmart.schema import RIDES_PER_HOUR_SCHEMA
+from tripmart.feeds import Feed
 from tripmart.plans import jobs
-from tripmart.plans.workspace import checkpoint_root
-from tripmart.sources.files import committed_children, is_committed
-from tripmart.sources.lake import DATASET, Lake, read_silver_by_dataset, read_table, write_counted
-from tripmart.sources.raw import dataset_path, join_path, scan_paths
-
-HOUR_KEYS = ("provider", "trip_date", "pickup_hour")
-BASE_PART = "__base__"
-
-PART_SCHEMA = T.StructType(
-    [
-        T.StructField("provider", T.StringType()),
-        T.StructField("trip_date", T.DateType()),
-        T.StructField("pickup_hour", T.IntegerType()),
-        T.StructField("ride_count", T.LongType()),
-        T.StructField("fare_sum", T.DoubleType()),
-        T.StructField("distance_sum", T.DoubleType()),
-        T.StructField("duration_sum", T.DoubleType()),
-    ]
-)
-
-
-def parts_path(table_path: str) -> str:
-    return table_path.rstrip("/") + "_parts"
-
-
-def part_path(table_path: str, source: str) -> str:
-    return join_path(parts_path(table_path), f"source={source}")
-
-
-def hourly_sums(silver: DataFrame) -> DataFrame:
-    """Trips and summed fare, distance and minutes per provider, date and hour."""
-    return silver.groupBy(
-        "provider", trip_date("pickup_datetime").alias("trip_date"), "pickup_hour"
-    ).agg(
-        F.count(F.lit(1)).alias("ride_count"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.sum("trip_distance").alias("distance_sum"),
-        F.sum("trip_duration_minutes").alias("duration_sum"),
-    )
-
-
-def sums_of_table(hourly: DataFrame) -> DataFrame:
-    """Partial sums recovered from stored hourly rows (mean times count)."""
-    n = F.col("ride_count")
-    return hourly.select(
-        *HOUR_KEYS,
-        n.alias("ride_count"),
-        F.col("total_revenue").alias("fare_sum"),
-        (F.col("avg_distance") * n).alias("distance_sum"),
-        (F.col("avg_duration_min") * n).alias("duration_sum"),
-    )
-
-
-def table_of_sums(parts: DataFrame) -> DataFrame:
-    """Hourly rows in the gold schema from partial sums of any number of sources."""
-    totals = parts.groupBy(*HOUR_KEYS).agg(
-        F.sum("ride_count").alias("ride_count"),
-        F.sum("fare_sum").alias("fare_sum"),
-        F.sum("distance_sum").alias("distance_sum"),
-        F.sum("duration_sum").alias("duration_sum"),
-    )
-    n = F.col("ride_count")
-    return totals.select(
-        *HOUR_KEYS,
-        n.cast("bigint").alias("ride_count"),
-        (F.col("fare_sum") / n).alias("avg_fare"),
-        (F.col("distance_sum") / n).alias("avg_distance"),
-        (F.col("duration_sum") / n).alias("avg_duration_min"),
-        F.col("fare_sum").alias("total_revenue"),
-    )
-
-
-def merge_hourly(
-    spark: SparkSession,
-    table_path: str,
-    new_files: Mapping[str, tuple[str, Feed]],
-) -> int:
-    """Merge new raw datasets ``{name: (path, feed)}`` into the hourly table at ``table_path``.
-
-    Returns the number of rows the table holds afterwards.
-    """
-    checkpoint_root(spark)
-    base = part_path(table_path, BASE_PART)
-    if not is_committed(spark, base):
-        seed = sums_of_table(read_table(spark, table_path, RIDES_PER_HOUR_SCHEMA))
-        write_counted(seed, base)
-    for name, (path, feed) in sorted(new_files.items()):
-        trips = cleaning.clean(scan_paths(spark, [path], feed), feed)
-        write_counted(hourly_sums(trips), part_path(table_path, name))
-    root = parts_path(table_path)
-    committed = [join_path(root, d) for d in committed_children(spark, root)]
-    parts = spark.read.schema(PART_SCHEMA).parquet(*committed)
-    # Cut the lineage before replacing the table the parts were seeded from.
-    merged = table_of_sums(parts).checkpoint(eager=True)
-    return write_counted(merged.orderBy("trip_date", "pickup_hour", "provider"), table_path)
+from tripmart.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from tripmart.sources.lake import Lake, read_table
 
 
-def merge_datasets(spark: SparkSession, table_path: str, source_dir: str, datasets: Sequence[str]) -> int:
-    """``merge_hourly`` for datasets stored as ``<name>.parquet`` in a source folder."""
-    return merge_hourly(
-        spark,
-        table_path,
-        {n: (dataset_path(source_dir, n), feed_of_dataset(n)) for n in datasets},
-    )
+def read_dataset(spark: SparkSession, lake: Lake, feed: str, name: str) -> DataFrame:
+    """The stored silver trips that came from one raw dataset."""
+    return read_table(spark, lake.silver_dataset(feed, name), SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def update_datasets(
     spark: SparkSession, lake: Lake, new_files: Mapping[str, tuple[str, Feed]]
 ) -> list[tuple[str, str, int]]:
-    """Clean new raw datasets ``{name: (path, feed)}`` into the lake and refresh gold.
+    """Clean raw datasets ``{name: (path, feed)}`` into the lake and refresh gold.
 
-    Only the new datasets are read and cleaned, each into its own silver
-    folder; silver and partial sums of other datasets are kept.  Returns
-    (layer, table, rows) for the silver rows written per feed and for each
-    gold table.
+    Returns (layer, table, rows) for the silver rows written per feed and for
+    each gold table.
     """
     written: dict[str, int] = {}
     for name, (path, feed) in sorted(new_files.items()):
         written[feed.name] = written.get(feed.name, 0) + jobs.clean_dataset_job(spark, path, name, feed, lake)
-    fresh = [
-        read_silver_by_dataset(spark, lake, feed_name).where(
-            F.col(DATASET).isin(*sorted(n for n, (_, f) in new_files.items() if f.name == feed_name))
-        )
-        for feed_name in sorted(written)
-    ]
-    jobs.store_partial_sums(cleaning.union_feeds(fresh), lake, only_these=True)
+        jobs.store_dataset_sums(read_dataset(spark, lake, feed.name, name), name, lake)
     out = [("silver", feed_name, rows) for feed_name, rows in sorted(written.items())]
     return out + [("gold", table, rows) for table, rows in jobs.gold_from_partial_sums(spark, lake)]

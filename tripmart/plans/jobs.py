@@ -13,6 +13,7 @@ until it is rerun.  Row counts are collected during each write.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from tripmart.sources.lake import (
     replace_by_dataset,
     write_counted,
 )
-from tripmart.sources.raw import scan_dataset
+from tripmart.sources.raw import join_path, scan_dataset
 
 GOLD_TABLES = ("rides_per_hour", "provider_summary", "top_routes", "dow_demand")
 
@@ -91,23 +92,25 @@ def write_gold_table(table: str, gold: DataFrame, lake: Lake) -> int:
     return write_counted(gold, lake.gold(table), description=f"store gold {table}")
 
 
-def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake, only_these: bool = False) -> int:
-    """Store per-dataset partial sums of silver at both gold grains (``gold/partial_sums``).
+def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake) -> int:
+    """Replace the per-dataset partial sums of silver at both gold grains (``gold/partial_sums``).
 
-    One aggregate over silver feeds all four gold tables.  With
-    ``only_these`` only the datasets present in ``silver_by_dataset`` are
-    replaced; the partial sums of other datasets stay.
+    One aggregate over silver feeds all four gold tables.
     """
-    sums = marts.gold_base(silver_by_dataset, by=[DATASET])
     return write_counted(
-        sums,
+        marts.gold_base(silver_by_dataset, by=[DATASET]),
         lake.gold(PARTIAL_SUMS),
         partition_by=[DATASET],
-        only_written_partitions=only_these,
         description="aggregate silver into gold partial sums",
     )
 
 
+def store_dataset_sums(silver: DataFrame, dataset: str, lake: Lake) -> int:
+    """Replace the partial sums of one dataset; those of others stay."""
+    target = join_path(lake.gold(PARTIAL_SUMS), f"{DATASET}={dataset}")
+    return write_counted(marts.gold_base(silver), target, description=f"aggregate {dataset} into gold partial sums")
+
+
 def gold_from_partial_sums(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
     """Store the four gold tables from the stored partial sums of every dataset.
 
@@ -145,6 +148,31 @@ def refresh_all_job(
     return out
 
 
+def table_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows, trips and summed fares of each stored silver and gold table.
+
+    ``fare_total`` is 0 for an empty table; tables that hold mean fares count
+    them once per trip.
+    """
+    fares = {
+        "rides_per_hour": ("ride_count", F.col("total_revenue")),
+        "provider_summary": ("total_rides", F.col("total_revenue")),
+        "top_routes": ("ride_count", F.col("ride_count") * F.col("avg_fare")),
+        "dow_demand": ("ride_count", F.col("ride_count") * F.col("avg_fare")),
+    }
+    tables = [("silver", f, read_silver(spark, lake, f), F.lit(1), F.col("fare_amount")) for f in FEEDS]
+    tables += [("gold", t, read_gold(spark, lake, t), F.col(rides), fare) for t, (rides, fare) in fares.items()]
+    rows = [
+        df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(rides), F.lit(0)).cast("bigint").alias("trip_count"),
+            F.coalesce(F.sum(fare), F.lit(0.0)).alias("fare_total"),
+        ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "trip_count", "fare_total")
+        for layer, name, df, rides, fare in tables
+    ]
+    return reduce(DataFrame.unionAll, rows)
+
+
 def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
     """Checks that stored gold agrees with stored silver.
 

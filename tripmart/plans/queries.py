@@ -28,9 +28,9 @@ from tripmart.sources.raw import (
 )
 
 
-def raw_datasets(source_dir: str) -> dict[str, dict[str, str]]:
+def raw_datasets(spark: SparkSession, source_dir: str) -> dict[str, dict[str, str]]:
     """Each feed's monthly datasets in a source folder: ``{feed: {name: path}}``."""
-    return {f: {n: dataset_path(source_dir, n) for n in dataset_names(f)} for f in FEEDS}
+    return {f: {n: dataset_path(source_dir, n) for n in dataset_names(spark, source_dir, f)} for f in FEEDS}
 
 
 def new_lake(spark: SparkSession, label: str) -> Lake:
@@ -50,21 +50,21 @@ def valid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both yellow months into ``silver/yellow`` and return the stored rows."""
     lake = new_lake(spark, "clean-yellow")
-    jobs.clean_feed_job(spark, raw_datasets(source_dir)["yellow"], YELLOW, lake)
+    jobs.clean_feed_job(spark, raw_datasets(spark, source_dir)["yellow"], YELLOW, lake)
     return read_silver(spark, lake, "yellow")
 
 
 def clean_fhvhv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both ride-hail months into ``silver/fhvhv`` and return the stored rows."""
     lake = new_lake(spark, "clean-fhvhv")
-    jobs.clean_feed_job(spark, raw_datasets(source_dir)["fhvhv"], FHVHV, lake)
+    jobs.clean_feed_job(spark, raw_datasets(spark, source_dir)["fhvhv"], FHVHV, lake)
     return read_silver(spark, lake, "fhvhv")
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both feeds into stored silver, then read both back as one trip table."""
     lake = new_lake(spark, "silver")
-    raw = raw_datasets(source_dir)
+    raw = raw_datasets(spark, source_dir)
     for name, feed in FEEDS.items():
         jobs.clean_feed_job(spark, raw[name], feed, lake)
     return jobs.silver_union(spark, lake)
@@ -109,7 +109,7 @@ def all_routes_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean both feeds into silver, then build and store gold; row count per gold table."""
     lake = new_lake(spark, "build-gold")
-    raw = raw_datasets(source_dir)
+    raw = raw_datasets(spark, source_dir)
     for name, feed in FEEDS.items():
         jobs.clean_feed_job(spark, raw[name], feed, lake)
     counts = jobs.build_gold_job(spark, lake)
@@ -119,14 +119,14 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of silver and gold; one row count per written table."""
     lake = new_lake(spark, "refresh")
-    counts = jobs.refresh_all_job(spark, lake, raw_datasets(source_dir))
+    counts = jobs.refresh_all_job(spark, lake, raw_datasets(spark, source_dir))
     return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh, then check gold against silver; raises if a check fails."""
     lake = new_lake(spark, "reconcile")
-    jobs.refresh_all_job(spark, lake, raw_datasets(source_dir))
+    jobs.refresh_all_job(spark, lake, raw_datasets(spark, source_dir))
     return jobs.reconcile_or_fail(spark, lake)
 
 
@@ -333,7 +333,7 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
             cleaning.classify(scan_dataset(spark, dataset_path(source_dir, name), feed, name), feed), feed
         )
         for feed in (YELLOW, FHVHV)
-        for name in dataset_names(feed.name)
+        for name in dataset_names(spark, source_dir, feed.name)
     }
     replace_by_dataset(spark, lake.quarantine("rejected_trips"), parts, "quarantine")
     return spark.read.parquet(lake.quarantine("rejected_trips")).select(*quality.REJECTED_COLUMNS)
@@ -344,7 +344,7 @@ def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.union_all(
         quality.duplicate_summary(spark.read.parquet(dataset_path(source_dir, name)), name)
         for feed in FEEDS
-        for name in dataset_names(feed)
+        for name in dataset_names(spark, source_dir, feed)
     )
 
 
@@ -357,7 +357,7 @@ def out_of_period_trips(spark: SparkSession, source_dir: str) -> DataFrame:
             FEEDS[feed].pickup,
         )
         for feed in FEEDS
-        for name in dataset_names(feed)
+        for name in dataset_names(spark, source_dir, feed)
     )
 
 
@@ -368,23 +368,20 @@ def licence_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_raw_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both yellow months stacked despite their differing passenger-count types."""
-    return quality.raw_yellow_scan(spark, list(raw_datasets(source_dir)["yellow"].values()))
+    return quality.raw_yellow_scan(spark, list(raw_datasets(spark, source_dir)["yellow"].values()))
 
 
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each readable manifest dataset, the columns its feed needs and their types.
 
-    Only Parquet footers are read; a dataset that cannot be read yields no rows.
+    Only Parquet footers are read; a dataset whose file is missing yields no rows, other faults are raised.
     """
     rows = []
     for entry in read_manifest(spark, source_dir).orderBy("name").collect():
         uri = resolve_uri(source_dir, entry.uri)
         if not exists(spark, uri):
             continue
-        try:
-            schema = spark.read.parquet(uri).schema
-        except Exception:
-            continue
+        schema = spark.read.parquet(uri).schema
         rows += quality.schema_check_rows(entry.name, feed_named(entry.feed), schema)
     return spark.createDataFrame(rows, quality.SCHEMA_CHECK_SCHEMA)
 

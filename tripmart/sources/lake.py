@@ -85,8 +85,8 @@ def write_counted(
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if only_written_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Set in either case, so that the session's own setting doesn't change what a write replaces.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if only_written_partitions else "static")
     with job_description(df.sparkSession, description or f"write {path}"):
         writer.parquet(path)
     return int(obs.get["rows"])

@@ -15,7 +15,7 @@ distributed Parquet scan; only the needed columns are read.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable, Sequence
+from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from tripmart.feeds import Feed
 from tripmart.schema import conform
 
-# Calendar months the trip tables cover by default, as ``<year>_<month>``.
-DEFAULT_MONTHS = ("2024_01", "2024_02")
-
 MANIFEST_TABLE = "datasets"
 
 
@@ -47,8 +44,15 @@ def dataset_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
-def dataset_names(feed: str, months: Sequence[str] = DEFAULT_MONTHS) -> list[str]:
-    return [f"{feed}_{m}" for m in months]
+def dataset_names(spark: SparkSession, source_dir: str, feed: str) -> list[str]:
+    """Names of all monthly datasets of ``feed`` that a source folder holds, in order of their months."""
+    pattern = dataset_path(source_dir, f"{feed}_[0-9][0-9][0-9][0-9]_[0-9][0-9]")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    names = sorted(str(f.getPath().getName()).removesuffix(".parquet") for f in found or [])
+    if not names:
+        raise FileNotFoundError(f"no monthly files of feed {feed!r} in {source_dir}")
+    return names
 
 
 def read_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,8 +78,8 @@ def scan_feed(
     datasets: Iterable[str] | None = None,
     tag: bool = False,
 ) -> DataFrame:
-    """All raw rows of ``feed`` across its monthly datasets, stacked by name."""
-    names = list(datasets) if datasets is not None else dataset_names(feed.name)
+    """All raw rows of ``feed``, stacked by name: of the given datasets, or of every month in the folder."""
+    names = list(datasets) if datasets is not None else dataset_names(spark, source_dir, feed.name)
     parts = [
         scan_dataset(spark, dataset_path(source_dir, n), feed, n if tag else None) for n in names
     ]

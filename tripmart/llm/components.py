@@ -21,8 +21,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         least = least.withColumn("least", F.least("least", "node"))
-        # The neighbours above each node, and the node itself, move to the smallest one around it.
-        moved = both.join(least, "node").where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        # All neighbours of each node, and the node itself, move to the smallest one around it.
+        moved = both.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
         following = stored(_downward(moved.union(least.toDF("a", "b"))), "links")
         if _signature(following) == _signature(edges):
             return following.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -151,7 +151,7 @@ def daily_fare_weighted(silver: DataFrame) -> DataFrame:
 def monthly_provider_summary(silver: DataFrame) -> DataFrame:
     """Totals and means per pickup month ('YYYY-MM') and provider."""
     return silver.groupBy(
-        F.date_format("pickup_datetime", "yyyy-MM").alias("month"), "provider"
+        F.substring(F.col("pickup_datetime").cast("date").cast("string"), 1, 7).alias("month"), "provider"
     ).agg(
         _rides().alias("rides"),
         F.sum("fare_amount").alias("total_revenue"),

@@ -10,9 +10,10 @@ what they stored, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, FHVHV, YELLOW, feed_named
-from tripmart.operators import analytics, cleaning, marts, quality, reports
+from tripmart.operators import analytics, cleaning, marts, places, quality, reports, ride_hail
 from tripmart.plans import jobs
 from tripmart.plans.workspace import scratch_path
 from tripmart.sources.files import exists
@@ -390,3 +391,42 @@ def land_raw_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every manifest dataset into a new, empty raw layer; one status row each."""
     lake = new_lake(spark, "landing")
     return land_raw(spark, read_manifest(spark, source_dir), source_dir, lake.raw_root)
+
+
+# --- places and ride-hail measures -------------------------------------------
+
+
+def airport_route_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where airport trips come from and go to."""
+    return places.airport_route_demand(valid_trips(spark, source_dir), spark.read.parquet(dataset_path(source_dir, "zones")))
+
+
+def route_class_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport trips against short hops in the city's core."""
+    return places.route_class_comparison(valid_trips(spark, source_dir), spark.read.parquet(dataset_path(source_dir, "zones")))
+
+
+def ride_hail_trips_with(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
+    """Valid ride-hail trips that carry one more raw column, as ``_<column>``."""
+    parts = []
+    for name in dataset_names(spark, source_dir, FHVHV.name):
+        raw = spark.read.parquet(dataset_path(source_dir, name))
+        kept = [f.name for f in FHVHV.raw_schema.fields]
+        parts.append(cleaning.clean(raw.select(*kept, F.col(column).alias(f"_{column}")), FHVHV))
+    return cleaning.union_feeds(parts)
+
+
+def driver_pay_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the fare each company passes on to its drivers, month by month."""
+    return ride_hail.driver_pay_share(ride_hail_trips_with(spark, source_dir, "driver_pay"))
+
+
+def ride_hail_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where and when customers wait longest between request and pickup."""
+    return ride_hail.ride_hail_waits(ride_hail_trips_with(spark, source_dir, "request_datetime"))
+
+
+def restated_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """January's published daily figures that changed once the February files arrived."""
+    trips = cleaning.union_feeds(cleaning.clean(scan_feed(spark, source_dir, f, tag=True), f) for f in (YELLOW, FHVHV))
+    return ride_hail.restated_days(trips, "2024_01", "2024_02")

@@ -10,8 +10,8 @@ are what links connect.  The join follows the token-group matrix:
    counted over all classes; classes with too many that occur nowhere else are
    done.  The sample of a text is larger than what it may lack, by eight
    standard deviations at least, so no link is lost.
-3. The rest is partitioned into groups of similar texts (equal smallest
-   hash), cut into blocks of about ``BLOCK``.  The matrix lists the blocks in
+3. The rest is partitioned into groups of similar texts (equal most
+   frequent shingle), cut into blocks of about ``BLOCK``.  The matrix lists the blocks in
    which each sampled shingle occurs.  Each text looks up its rarest shared
    shingles, as many as it takes to meet every block it may have a link into.
 4. For the blocks found, whole sets are compared: first with the union of all
@@ -135,8 +135,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     lacking = F.floor((100 - percent) * F.col("n_shingles") / 100)
     counted = shared.where("own").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
     spare = lacking - (F.col("_own") - F.size("rarest"))
-    open_ = classes.select("id", "n_shingles", "_own", F.element_at("_sample", 1).alias("group")).join(counted, "id").where(spare >= 0)
-    open_ = open_.withColumn("probes", F.slice("rarest.shingle", 1, (spare + 1).cast("int"))).drop("rarest", "_own")
+    open_ = classes.select("id", "n_shingles", "_own").join(counted, "id").where(spare >= 0)
+    open_ = open_.select(
+        "id",
+        "n_shingles",
+        F.element_at("rarest.shingle", -1).alias("group"),
+        F.slice("rarest.shingle", 1, (spare + 1).cast("int")).alias("probes"),
+    )
     sizes = open_.groupBy("group").agg(F.count("*").alias("in_group"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("in_group") / BLOCK))
     open_ = stored(open_.join(sizes, "group").withColumn("block", F.xxhash64("group", part)).drop("group"), "open-classes")

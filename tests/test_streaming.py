@@ -8,9 +8,11 @@ import shutil
 from tests.compare import mismatches
 from tripmart.operators import marts
 from tripmart.plans import queries as q
+from tripmart.plans.jobs import silver_union
+from tripmart.sources.lake import Lake
 from tripmart.sources.raw import dataset_path
 from tripmart.streaming.clean_stream import read_stream_silver, start_clean_stream
-from tripmart.streaming.hourly_stream import read_hourly_sink, start_hourly_stream
+from tripmart.streaming.hourly_stream import SNAPSHOTS, read_hourly_sink, start_hourly_stream
 
 ORDER = ["yellow_2024_01", "fhvhv_2024_01", "yellow_2024_02", "fhvhv_2024_02"]
 
@@ -32,6 +34,13 @@ def forget_last_commit(checkpoint: str) -> int:
     return last
 
 
+def last_file_taken(checkpoint: str) -> str:
+    """The log entry of the file that the newest batch took."""
+    log = os.path.join(checkpoint, "sources", "0")
+    with open(os.path.join(log, str(max(int(f) for f in os.listdir(log) if f.isdigit())))) as file:
+        return file.read()
+
+
 def test_clean_stream_restarts_without_loss_or_duplicates(spark, sf001, scratch):
     incoming, silver, ckpt = (os.path.join(scratch, p) for p in ("in", "silver", "ckpt"))
     for name in ORDER:
@@ -57,13 +66,26 @@ def test_clean_stream_replayed_batch_is_not_counted_twice(spark, sf001, scratch)
 def test_hourly_stream_counts_late_trips_and_survives_restarts(spark, sf001, scratch):
     incoming, silver, sink = (os.path.join(scratch, p) for p in ("in", "silver", "hourly"))
     clean_ckpt, hourly_ckpt = os.path.join(scratch, "ck1"), os.path.join(scratch, "ck2")
-    for i, name in enumerate(ORDER):
+    for name in ORDER:
         deliver(sf001, incoming, name)
         start_clean_stream(spark, incoming, silver, clean_ckpt).awaitTermination()
-        if i >= 1:
-            start_hourly_stream(spark, silver, sink, hourly_ckpt).awaitTermination()
+        start_hourly_stream(spark, silver, sink, hourly_ckpt).awaitTermination()
     expected = marts.rides_per_hour(q.valid_trips(spark, sf001)).collect()
     assert not mismatches(read_hourly_sink(spark, sink).collect(), expected)
+    # One batch ran per file, and the oldest snapshot was replaced.
+    assert len(os.listdir(sink)) == SNAPSHOTS < len(ORDER)
+
+
+def test_new_checkpoint_loses_no_file_and_repeats_none(spark, sf001, scratch):
+    incoming, lake = os.path.join(scratch, "in"), Lake(os.path.join(scratch, "lake"))
+    silver = os.path.join(lake.root, "silver")
+    for i, name in enumerate(ORDER):
+        deliver(sf001, incoming, name)
+        start_clean_stream(spark, incoming, silver, os.path.join(scratch, f"ckpt{i}")).awaitTermination()
+    expected = q.valid_trips(spark, sf001).collect()
+    assert not mismatches(read_stream_silver(spark, silver).collect(), expected)
+    # Batch jobs read the same table.
+    assert not mismatches(silver_union(spark, lake).collect(), expected)
 
 
 def test_hourly_sink_replay_is_idempotent(spark, sf001, scratch):
@@ -89,11 +111,12 @@ def test_batch_stopped_before_publishing_is_written_again(spark, sf001, scratch)
     for name in ORDER:
         deliver(sf001, incoming, name)
     start_clean_stream(spark, incoming, silver, ckpt).awaitTermination()
-    last = forget_last_commit(ckpt)
-    # Put the last batch back where a run stopped before publishing would have left it.
-    feed = "fhvhv"
-    published = os.path.join(silver, feed, f"batch_id={last}")
-    staged = os.path.join(silver, "_staging", feed, f"batch_id={last}")
+    forget_last_commit(ckpt)
+    # Put the last file back where a run stopped before publishing would have left it.
+    last = next(n for n in ORDER if n in last_file_taken(ckpt))
+    feed = last.split("_", 1)[0]
+    published = os.path.join(silver, feed, f"dataset={last}")
+    staged = os.path.join(silver, "_staging", feed, f"dataset={last}")
     os.makedirs(os.path.dirname(staged), exist_ok=True)
     os.rename(published, staged)
     start_clean_stream(spark, incoming, silver, ckpt).awaitTermination()

@@ -318,23 +318,19 @@ def _hourly_counts(silver: DataFrame) -> DataFrame:
 def _densify(counts: DataFrame, key: str, value: str, first: Column, last: Column, step: Column) -> DataFrame:
     """One row per provider and grid point from ``first`` to ``last``, 0 where ``counts`` has none.
 
-    ``counts`` holds at most one row per provider and grid point.  Each
-    provider's in-period counts are gathered into a map, at most one entry
-    per grid point (the period's length, not the number of trips), and the
-    grid is generated from the same row with ``sequence``/``explode``.  So
-    the trips are aggregated once and no join is needed; a provider whose
-    trips all fall outside the period still gets its grid of zeros.
+    ``counts`` holds at most one row per provider and grid point.  Each of its
+    rows yields the grid points from its own up to the provider's next row;
+    the first one also those before it.  So the trips are aggregated once,
+    nothing is joined, and the work grows with the length of the period.  A
+    provider whose trips all fall outside the period still gets its zeros.
     """
-    in_period = F.col(key).between(first, last)
-    per_provider = counts.groupBy("provider").agg(
-        F.map_from_entries(F.collect_list(F.when(in_period, F.struct(key, value)))).alias("_by_key")
-    )
-    return per_provider.select(
-        "provider", F.explode(F.sequence(first, last, step)).alias(key), "_by_key"
-    ).select(
-        "provider",
-        key,
-        F.coalesce(F.try_element_at("_by_key", F.col(key)), F.lit(0)).cast("bigint").alias(value),
+    in_order = Window.partitionBy("provider").orderBy(key)
+    begin = F.when(F.lag(key).over(in_order).isNull(), first).otherwise(F.greatest(F.col(key), first))
+    end = F.least(F.coalesce(F.lead(key).over(in_order) - step, last), last)
+    stretches = counts.select("provider", F.col(key).alias("_at"), value, begin.alias("_begin"), end.alias("_end"))
+    points = F.explode(F.sequence("_begin", "_end", step)).alias(key)
+    return stretches.where("_begin <= _end").select("provider", points, "_at", value).select(
+        "provider", key, F.when(F.col(key) == F.col("_at"), F.col(value)).otherwise(0).cast("bigint").alias(value)
     )
 
 

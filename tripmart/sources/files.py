@@ -47,10 +47,11 @@ def publish(spark: SparkSession, staging: str, final: str) -> None:
     """Move a finished folder into place with one rename.
 
     On file systems with atomic directory rename (HDFS, local disks) readers
-    listing the parent see either none or all of the folder's files.
+    listing the parent see either none or all of the folder's files.  An
+    existing ``final`` is an error: a rename would move the folder into it.
     """
     fs, src = hadoop_path(spark, staging)
     _, dst = hadoop_path(spark, final)
     fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
+    if fs.exists(dst) or not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {final}")

@@ -9,13 +9,13 @@ arriving files themselves (a ``binaryFile`` source; only paths are read),
 and each micro-batch reads its new files with Spark's Parquet reader, casts
 them to the feed's declared raw schema and cleans them.
 
-Each micro-batch's valid trips are written to a hidden staging folder and
-then published as ``<silver>/<feed>/batch_id=<n>`` with one rename, so a
-stream reading silver sees a batch whole or not at all.  A batch replayed
-after a failure finds its folder already published and adds nothing; one
-that failed before publishing is written again from the start.  Progress
-(which files were taken) lives in the checkpoint folder; a restarted query
-resumes after the last committed batch, losing no file and taking none twice.
+Each file's valid trips are written to a hidden staging folder and then
+published as ``<silver>/<feed>/dataset=<file name>`` with one rename, so a
+stream reading silver sees a file whole or not at all.  These are the folders
+that the batch jobs write, so both can fill one silver table.  A file that is
+already published adds nothing, whether a failed batch is replayed or the
+stream starts anew with an empty checkpoint; one that failed before publishing
+is written again from the start.  File names must be unique within a feed.
 """
 
 from __future__ import annotations
@@ -31,12 +31,10 @@ from tripmart.feeds import FEEDS, feed_named
 from tripmart.operators import cleaning
 from tripmart.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from tripmart.sources.files import committed_children, is_committed, publish
-from tripmart.sources.lake import write_counted
+from tripmart.sources.lake import DATASET, write_counted
 from tripmart.sources.raw import join_path, scan_dataset
 
-BATCH_COLUMN = "batch_id"
-
-# Hidden folder (ignored by Spark's file listing) where batches are written before publishing.
+# Hidden folder (ignored by Spark's file listing) where files are written before publishing.
 STAGING = "_staging"
 
 # Schema of Spark's binaryFile source; the stream selects only the path.
@@ -49,8 +47,6 @@ ARRIVAL_SCHEMA = T.StructType(
     ]
 )
 
-SILVER_BATCH_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-
 
 def arrivals(spark: SparkSession, incoming_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of newly arrived raw Parquet files under ``<incoming>/<feed>/``: (feed, path)."""
@@ -68,25 +64,19 @@ def arrivals(spark: SparkSession, incoming_root: str, files_per_trigger: int = 1
 
 
 def clean_batch(silver_root: str):
-    """foreachBatch function: clean a micro-batch's files into ``<silver>/<feed>/batch_id=<n>``."""
+    """foreachBatch function: clean each new file into ``<silver>/<feed>/dataset=<file name>``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch holds file paths only, at most files_per_trigger of them.
-        by_feed: dict[str, list[str]] = {}
-        for row in batch.collect():
-            by_feed.setdefault(row.feed, []).append(row.path)
-        for feed_name, paths in sorted(by_feed.items()):
+        for feed_name, path in sorted(batch.collect()):
             feed = feed_named(feed_name)
-            raws = [scan_dataset(spark, p, feed) for p in sorted(paths)]
-            raw = raws[0]
-            for more in raws[1:]:
-                raw = raw.unionByName(more)
-            final = join_path(silver_root, feed.name, f"{BATCH_COLUMN}={batch_id}")
+            folder = f"{DATASET}={path.rsplit('/', 1)[-1].removesuffix('.parquet')}"
+            final = join_path(silver_root, feed.name, folder)
             if is_committed(spark, final):
                 continue
-            staging = join_path(silver_root, STAGING, feed.name, f"{BATCH_COLUMN}={batch_id}")
-            write_counted(cleaning.clean(raw, feed), staging)
+            staging = join_path(silver_root, STAGING, feed.name, folder)
+            write_counted(cleaning.clean(scan_dataset(spark, path, feed), feed), staging)
             publish(spark, staging, final)
 
     return run
@@ -123,9 +113,9 @@ def read_stream_silver(spark: SparkSession, silver_root: str, feeds=tuple(FEEDS)
     frames = []
     for feed in feeds:
         root = join_path(silver_root, feed)
-        batches = [join_path(root, b) for b in committed_children(spark, root)]
-        if batches:
-            frames.append(spark.read.schema(SILVER_SCHEMA).parquet(*batches).select(*SILVER_COLUMNS))
+        files = [join_path(root, name) for name in committed_children(spark, root)]
+        if files:
+            frames.append(spark.read.schema(SILVER_SCHEMA).parquet(*files).select(*SILVER_COLUMNS))
     if not frames:
         return spark.createDataFrame([], SILVER_SCHEMA)
     out = frames[0]

@@ -8,11 +8,11 @@ hour, and no trip is ever dropped.  The state holds one entry per provider
 and calendar hour, so it grows with the calendar, not with the trips.
 
 Each micro-batch emits only the hours it changed (update mode).  They are
-merged into the sink table, which is kept as snapshots
-``<sink>/version=<batch id>``: a new snapshot is the previous one with the
-changed hours replaced.  A batch replayed after a failure rebuilds the same
-snapshot from the same previous one, so results never double.  Readers take
-the newest committed snapshot.
+merged into the sink table: a new snapshot is the previous one with the
+changed hours replaced.  ``SNAPSHOTS`` folders are used in turn, and the rows
+carry the number of their batch.  A batch replayed after a failure rebuilds
+the same snapshot from the same previous one, so results never double.
+Readers take the newest committed snapshot.  A sink belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -21,68 +21,57 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.feeds import FEEDS
 from tripmart.operators import marts
-from tripmart.schema import RIDES_PER_HOUR_SCHEMA
+from tripmart.schema import RIDES_PER_HOUR_SCHEMA, SILVER_SCHEMA
 from tripmart.sources.files import committed_children
 from tripmart.sources.lake import write_counted
 from tripmart.sources.raw import join_path
-from tripmart.streaming.clean_stream import SILVER_BATCH_SCHEMA
 
 HOUR_KEYS = ["provider", "trip_date", "pickup_hour"]
-VERSION_PREFIX = "version="
+VERSION = "version"
+SNAPSHOTS = 3
+SNAPSHOT_SCHEMA = T.StructType(RIDES_PER_HOUR_SCHEMA.fields + [T.StructField(VERSION, T.LongType())])
 
 
 def trip_stream(spark: SparkSession, silver_root: str, feeds=tuple(FEEDS)) -> DataFrame:
-    """Stream of cleaned trips from the cleaning stream's silver folders."""
-    frames = [
-        spark.readStream.schema(SILVER_BATCH_SCHEMA).parquet(join_path(silver_root, f)) for f in feeds
-    ]
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more)
-    return out
+    """Stream of cleaned trips from the silver folders of ``feeds``, which need not exist yet."""
+    folders = join_path(silver_root, "{" + ",".join(feeds) + "}")
+    return spark.readStream.schema(SILVER_SCHEMA).option("recursiveFileLookup", "true").parquet(folders)
 
 
-def _version_number(folder: str) -> int:
-    return int(folder[len(VERSION_PREFIX):])
-
-
-def _snapshots(spark: SparkSession, sink_root: str) -> list[int]:
-    return sorted(
-        _version_number(d) for d in committed_children(spark, sink_root) if d.startswith(VERSION_PREFIX)
-    )
+def _snapshot_path(sink_root: str, version: int) -> str:
+    return join_path(sink_root, f"snapshot_{version % SNAPSHOTS}")
 
 
-def _snapshot_path(sink_root: str, version: int) -> str:
-    return join_path(sink_root, f"{VERSION_PREFIX}{version:012d}")
+def _newest_snapshot(spark: SparkSession, sink_root: str, before: Optional[int] = None) -> DataFrame:
+    """The newest committed snapshot, or the newest of a batch earlier than ``before``; empty if there is none."""
+    folders = [join_path(sink_root, name) for name in committed_children(spark, sink_root)]
+    newest = None
+    if folders:
+        stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(*folders)
+        newest = stored.where(F.lit(True) if before is None else F.col(VERSION) < before).agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], RIDES_PER_HOUR_SCHEMA)
+    return spark.read.schema(RIDES_PER_HOUR_SCHEMA).parquet(_snapshot_path(sink_root, newest))
 
 
 def read_hourly_sink(spark: SparkSession, sink_root: str) -> DataFrame:
     """The newest committed snapshot of the hourly table (empty before the first batch)."""
-    versions = _snapshots(spark, sink_root)
-    if not versions:
-        return spark.createDataFrame([], RIDES_PER_HOUR_SCHEMA)
-    return spark.read.schema(RIDES_PER_HOUR_SCHEMA).parquet(_snapshot_path(sink_root, versions[-1]))
+    return _newest_snapshot(spark, sink_root)
 
 
 def upsert_batch(sink_root: str):
     """foreachBatch function: replace the changed hours in a new snapshot of the sink."""
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        earlier = [v for v in _snapshots(spark, sink_root) if v < batch_id]
-        changed = updates.select(*[f.name for f in RIDES_PER_HOUR_SCHEMA.fields])
-        if earlier:
-            previous = spark.read.schema(RIDES_PER_HOUR_SCHEMA).parquet(
-                _snapshot_path(sink_root, earlier[-1])
-            )
-            current = previous.join(changed.select(*HOUR_KEYS), HOUR_KEYS, "left_anti").unionByName(changed)
-        else:
-            current = changed
-        write_counted(current, _snapshot_path(sink_root, batch_id))
+        previous = _newest_snapshot(updates.sparkSession, sink_root, before=batch_id)
+        changed = updates.select(*RIDES_PER_HOUR_SCHEMA.names)
+        current = previous.join(changed.select(*HOUR_KEYS), HOUR_KEYS, "left_anti").unionByName(changed)
+        write_counted(current.withColumn(VERSION, F.lit(batch_id).cast("long")), _snapshot_path(sink_root, batch_id))
 
     return run
 

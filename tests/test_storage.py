@@ -236,6 +236,17 @@ def test_update_with_new_months_equals_full_refresh(spark, sf001, scratch):
         assert not mismatches(again[table], expected[table]), table
 
 
+def test_update_and_its_check_read_only_new_silver(spark, sf001, scratch):
+    lake = Lake(os.path.join(scratch, "lake"))
+    january = {f.name: {f"{f.name}_2024_01": dataset_path(sf001, f"{f.name}_2024_01")} for f in (YELLOW, FHVHV)}
+    jobs.refresh_all_job(spark, lake, january)
+    # Put the trips of January out of reach.
+    os.rename(lake.silver_dataset("yellow", "yellow_2024_01"), os.path.join(scratch, "away"))
+    incremental.update_datasets(spark, lake, {"yellow_2024_02": (dataset_path(sf001, "yellow_2024_02"), YELLOW)})
+    assert all(r.ok for r in jobs.reconcile(spark, lake, {"yellow_2024_02": YELLOW}).collect())
+    assert not all(r.ok for r in jobs.reconcile(spark, lake).collect())
+
+
 def test_update_of_an_empty_lake(spark, sf001, scratch):
     lake = Lake(scratch)
     new = {

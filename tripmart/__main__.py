@@ -141,7 +141,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> Optional[DataFrame]:
         lake = Lake(args.lake)
         new = {n: (lake.raw(n), feed_of_dataset(n)) for n in args.dataset}
         counts = incremental.update_datasets(spark, lake, new)
-        jobs.reconcile_or_fail(spark, lake)
+        jobs.reconcile_or_fail(spark, lake, updated={name: feed for name, (_, feed) in new.items()})
         return spark.createDataFrame(counts, jobs.LAYER_COUNT_SCHEMA)
     if args.command == "report":
         table, report, params = REPORTS[args.name]

@@ -99,7 +99,6 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 HOURLY_GRAIN = ("provider", "trip_date", "pickup_hour")
-ROUTE_GRAIN = ("pickup_location_id", "dropoff_location_id", "provider")
 _BASE_KEYS = ("provider", "trip_date", "pickup_hour", "pickup_location_id", "dropoff_location_id")
 _MEASURES = (
     ("fare", "fare_amount"),
@@ -126,7 +125,7 @@ def gold_base(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums = []
     for name, column in _MEASURES:
         sums += [F.sum(column).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
-    grains = [list(by) + list(HOURLY_GRAIN), list(by) + list(ROUTE_GRAIN)]
+    grains = [list(by) + list(HOURLY_GRAIN), list(by) + list(ROUTE_KEYS)]
     return keyed.groupingSets(grains, *by, *_BASE_KEYS).agg(
         _rides().alias("rides"), *sums, F.grouping("pickup_location_id").cast("int").alias("hourly")
     )
@@ -180,7 +179,7 @@ def gold_from_base(base: DataFrame) -> dict[str, DataFrame]:
     )
     busiest = (
         routes.select(
-            *ROUTE_GRAIN,
+            *ROUTE_KEYS,
             F.col("rides").alias("ride_count"),
             _mean("fare").alias("avg_fare"),
             _mean("duration").alias("avg_duration_min"),

@@ -23,12 +23,14 @@ from pyspark.sql import types as T
 from tripmart.feeds import FEEDS, Feed
 from tripmart.operators import cleaning, marts
 from tripmart.operators.cleaning import with_silver_trips
+from tripmart.schema import SILVER_SCHEMA
 from tripmart.sources.lake import (
     DATASET,
     Lake,
     read_gold,
     read_silver,
     read_silver_by_dataset,
+    read_table,
     replace_by_dataset,
     write_counted,
 )
@@ -173,17 +175,28 @@ def table_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionAll, rows)
 
 
-def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
+def reconcile(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None) -> DataFrame:
     """Checks that stored gold agrees with stored silver.
 
     Trip totals of the hourly, provider and weekday tables must equal the
     silver row count, and the route table must hold min(500, route groups)
     rows.  One aggregation job per table; results are four small rows.
+
+    After an update, ``updated`` names the datasets it replaced.  Only their
+    silver is read then; the others are represented by their partial sums.
     """
-    silver = silver_union(spark, lake)
-    silver_rows, route_groups = silver.agg(
-        F.count(F.lit(1)),
-        F.count_distinct("pickup_location_id", "dropoff_location_id", "provider"),
+    if updated is None:
+        trips = silver_union(spark, lake)
+    else:
+        stored = [read_table(spark, lake.silver_dataset(f.name, n), SILVER_SCHEMA) for n, f in updated.items()]
+        trips = cleaning.union_feeds(stored)
+    routes = trips.select(*marts.ROUTE_KEYS, F.lit(1).cast("long").alias("rides"))
+    if updated is not None:
+        sums = spark.read.parquet(lake.gold(PARTIAL_SUMS))
+        others = sums.where((F.col("hourly") == 0) & ~F.col(DATASET).isin(*updated))
+        routes = routes.unionByName(others.select(*marts.ROUTE_KEYS, "rides"))
+    silver_rows, route_groups = routes.agg(
+        F.coalesce(F.sum("rides"), F.lit(0)), F.count_distinct(*marts.ROUTE_KEYS)
     ).first()
 
     def total(table: str, column: str) -> int:
@@ -200,9 +213,9 @@ def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
-def reconcile_or_fail(spark: SparkSession, lake: Lake) -> DataFrame:
+def reconcile_or_fail(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None) -> DataFrame:
     """``reconcile``, raising ``ReconciliationError`` if any check fails."""
-    result = reconcile(spark, lake)
+    result = reconcile(spark, lake, updated)
     failed = [r.check_name for r in result.collect() if not r.ok]
     if failed:
         raise ReconciliationError(f"gold does not reconcile with silver: {', '.join(failed)}")

@@ -151,6 +151,14 @@ def test_language_model(docs, none):
     assert {r.score for r in gated_lm.score_texts(docs, none).collect()} != set()
 
 
+def test_network_learns_from_texts_after_a_very_long_one(spark):
+    """Made-up texts: one of over a million words, then short ones with an order of their own."""
+    texts = ["one two three four " * 260_000] + ["up down " * 50] * 300
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    scored = gated_lm.score_texts(rows.where("doc_id > 299"), rows).first()
+    assert scored.score > scored.base_score / 2
+
+
 def test_network_probabilities_sum_to_one():
     places = np.arange(2000)
     vocab = gated_lm.Vocabulary(places, 3000 - places, places, 5_000_000, 9000)

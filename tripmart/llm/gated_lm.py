@@ -6,8 +6,12 @@ more token, its end.  Two things are learned:
 * counts of all words in all training texts, as a distributed table;
 * a gated recurrent unit (GRU) over the ``CLASSES * CLASS_WORDS`` most
   frequent words, trained in numpy by back-propagation through windows of
-  ``WINDOW`` words on at most ``TRAIN_TOKENS`` words of at most
-  ``TRAIN_TEXTS`` texts.
+  ``WINDOW`` words on every word of all training texts.
+
+The texts are dealt over ``ROUNDS`` rounds and, in each, over tasks of about
+``TASK_WORDS`` words.  All tasks of a round start from the same weights; the
+next round starts from their mean, weighted by words.  In a training set too
+small for ``UPDATES`` updates every round learns from all texts, repeatedly.
 
 The output is factored by classes: the network gives the probability of a
 class and, inside it, of the word.  All other words share one class, in which
@@ -22,6 +26,7 @@ words are joined.  A null text is an empty one, whose only token is its end.
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +44,11 @@ HIDDEN = 24
 WINDOW = 32
 STREAMS = 64
 HEAVY = 2_000_000
-TRAIN_TEXTS, TRAIN_TOKENS = 2_000, 1_000_000
 UPDATES = 500
+ROUNDS = 4
+TASK_WORDS = 500_000
+# Training words are stored in pieces of this many, weights are averaged in so many parts.
+PIECE, PARTS = 4_096, 32
 LN10 = np.log(10)
 # The end of a text is counted like a word; no word is empty.
 END = text_hashes(pa.array([""])).astype(np.int64)
@@ -176,83 +184,134 @@ class GatedModel:
         out[order] = total
         return out
 
-    def learn(self, stream: np.ndarray) -> None:
-        """Adam on windows of parallel stretches of ``stream``; states are carried on, gradients end at a window."""
-        width = (len(stream) - 1) // STREAMS
-        if width < 1:
+    def learn(self, stream: np.ndarray, turn: int = 0, turns: int = 1) -> None:
+        """Adam on windows of parallel stretches of ``stream``; states are carried on, gradients end at a window.
+
+        Every word is predicted from the one before it.  The last stretch is filled up with the first words.
+        The learning rate falls over all ``turns``, of which this is number ``turn``.
+        """
+        if not len(stream):
             return
-        rows = stream[: width * STREAMS].reshape(STREAMS, width).T
+        width = -(-len(stream) // STREAMS)
+        filled = np.resize(stream, STREAMS * width)
+        inputs, targets = (x.reshape(STREAMS, width).T for x in (np.roll(filled, 1), filled))
+        begins = list(range(0, width, WINDOW))
+        begins *= max(1, UPDATES // turns // len(begins))
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        h, begin = np.zeros((STREAMS, HIDDEN), np.float32), 0
-        for update in range(1, UPDATES + 1):
-            if begin + 1 >= width:
-                h, begin = np.zeros_like(h), 0
-            window = rows[begin : begin + WINDOW + 1]
-            begin += WINDOW
-            if len(window) < 2:
-                continue
-            gradient, h = self.gradient(window[:-1], window[1:], h)
+        h = np.zeros((STREAMS, HIDDEN), np.float32)
+        for update, begin in enumerate(begins, 1):
+            if begin == 0:
+                h = np.zeros_like(h)
+            gradient, h = self.gradient(inputs[begin : begin + WINDOW], targets[begin : begin + WINDOW], h)
+            rate = 0.01 * (1 - (turn + update / (len(begins) + 1)) / turns)
             for k, g in gradient.items():
-                g = np.clip(g, -1, 1)
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.99 * second[k] + 0.01 * g * g
-                rate = 0.01 * (1 - update / (UPDATES + 1))
-                self.p[k] -= rate * (first[k] / (1 - 0.9**update)) / (np.sqrt(second[k] / (1 - 0.99**update)) + 1e-6)
+                np.clip(g, -1, 1, out=g)
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                self.p[k] -= rate / (1 - 0.9**update) * first[k] / (np.sqrt(second[k] / (1 - 0.99**update)) + 1e-6)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradient of the mean loss over one window, and the state after it."""
         p, steps, before = self.p, [], []
-        for x in inputs:
+        for x in p["input"][inputs]:
             before.append(h)
-            steps.append(self.step(p["input"][x], h))
+            steps.append(self.step(x, h))
             h = steps[-1][0]
         states, words = np.concatenate([s[0] for s in steps]), targets.ravel()
         n, kind, place = len(words), words // CLASS_WORDS, words % CLASS_WORDS
         g = {k: np.zeros_like(v) for k, v in p.items()}
-        scores = states @ p["class"] + p["class_bias"]
-        error = np.exp(scores - _lse(scores)[:, None])
-        error[np.arange(n), kind] -= 1
-        g["class"], g["class_bias"] = states.T @ error / n, error.sum(0) / n
-        back = error @ p["class"].T / n
-        for c in np.unique(kind[kind < CLASSES]):
-            at = np.flatnonzero(kind == c)
-            scores = states[at] @ p["word"][c] + p["word_bias"][c]
-            error = np.exp(scores - _lse(scores)[:, None])
-            error[np.arange(len(at)), place[at]] -= 1
-            g["word"][c], g["word_bias"][c] = states[at].T @ error / n, error.sum(0) / n * self.used[c]
-            back[at] += error @ p["word"][c].T / n
+        error = _surprise(states @ p["class"] + p["class_bias"], kind) / n
+        g["class"], g["class_bias"] = states.T @ error, error.sum(0)
+        back = error @ p["class"].T
+        order = np.argsort(kind, kind="stable")
+        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(edges)):
+            at = order[edges[c] : edges[c + 1]]
+            own = states[at]
+            error = _surprise(own @ p["word"][c] + p["word_bias"][c], place[at]) / n
+            g["word"][c], g["word_bias"][c] = own.T @ error, error.sum(0) * self.used[c]
+            back[at] += error @ p["word"][c].T
         back = back.reshape(len(inputs), -1, HIDDEN)
-        later = np.zeros_like(h)
+        _, z, r, new, s = (np.stack(x) for x in zip(*steps))
+        old = np.stack(before)
+        to_z, to_new, to_r = (old - new) * z * (1 - z), (1 - z) * (1 - new * new), s * r * (1 - r)
+        gates, inner, later = np.empty((*z.shape[:2], 3 * HIDDEN), np.float32), np.empty_like(z), np.zeros_like(h)
         for t in reversed(range(len(inputs))):
-            (_, z, r, new, s), old, d = steps[t], before[t], back[t] + later
-            inner = d * (1 - z) * (1 - new * new)
-            gates = np.hstack([d * (old - new) * z * (1 - z), inner * s * r * (1 - r), inner])
-            np.add.at(g["input"], inputs[t], gates)
-            gates[:, 2 * HIDDEN :] *= r
-            g["state"] += old.T @ gates
-            later = d * z + gates @ p["state"].T
+            d = back[t] + later
+            inner[t] = d * to_new[t]
+            gates[t, :, :HIDDEN] = d * to_z[t]
+            gates[t, :, HIDDEN : 2 * HIDDEN] = inner[t] * to_r[t]
+            gates[t, :, 2 * HIDDEN :] = inner[t] * r[t]
+            later = d * z[t] + gates[t] @ p["state"].T
+        g["state"] = old.reshape(n, -1).T @ gates.reshape(n, -1)
+        gates[:, :, 2 * HIDDEN :] = inner
+        order = np.argsort(inputs.ravel(), kind="stable")
+        used, first = np.unique(inputs.ravel()[order], return_index=True)
+        g["input"][used] = np.add.reduceat(gates.reshape(n, -1)[order], first, axis=0)
         return g, h
 
 
-def train_model(docs: DataFrame, vocab: Vocabulary, key: str = "doc_id", text: str = "text") -> GatedModel:
-    """A model fitted to a bounded sample of ``docs``, chosen by a hash of the key."""
-    model = GatedModel(vocab)
+def _surprise(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Probabilities from each row of scores, less one for the right choice."""
+    out = np.exp(scores - scores.max(1, keepdims=True))
+    out /= out.sum(1, keepdims=True)
+    out[np.arange(len(out)), right] -= 1
+    return out
+
+
+def network_words(docs: DataFrame, vocab: Vocabulary, text: str = "text") -> DataFrame:
+    """``(words, turn)``: the network's numbers of all tokens of ``docs`` in pieces, dealt evenly over the rounds."""
     shared = docs.sparkSession.sparkContext.broadcast(vocab)
-    chosen = docs.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(TRAIN_TEXTS).distinct()
-    fields = T.StructType([T.StructField("_words", T.BinaryType())])
 
-    def words(texts: pa.Array) -> dict:
-        hashes, codes, starts = tokens_of(texts)
-        found = shared.value.look_up(hashes)[2].astype(np.int16)[codes]
-        return {"_words": [found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]}
+    def cut(batches):
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hashes, codes, _ = tokens_of(plain_array(part["text"]))
+                found = shared.value.look_up(hashes)[2].astype(np.int16)[codes]
+                pieces = [found[a : a + PIECE].tobytes() for a in range(0, len(found), PIECE)]
+                yield pa.RecordBatch.from_pydict({"words": pa.array(pieces, pa.binary())})
+
+    pieces = docs.select(F.col(text).alias("text")).mapInArrow(cut, "words binary")
+    number = F.monotonically_increasing_id() + F.spark_partition_id()
+    return pieces.withColumn("turn", F.pmod(number, F.lit(ROUNDS)).cast("int"))
 
-    sample = docs.select(key, text).join(F.broadcast(chosen), key)
-    rows = add_text_columns(sample, text, fields, lambda: words).select(F.substring("_words", 1, 2 * TRAIN_TOKENS)).toArrow()
-    stream = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.int16)[:TRAIN_TOKENS]
-    model.learn(stream.astype(np.int64))
+
+def train_model(docs: DataFrame, vocab: Vocabulary, text: str = "text") -> GatedModel:
+    """A model fitted to all texts of ``docs``, whose words ``vocab`` has counted."""
+    model = GatedModel(vocab)
+    pieces = stored(network_words(docs, vocab, text), "network-words")
+    small = vocab.total < UPDATES * STREAMS * WINDOW
+    tasks = -(-vocab.total // (TASK_WORDS * (1 if small else ROUNDS)))
+    for turn in range(ROUNDS if vocab.total else 0):
+        mine = pieces if small else pieces.where(F.col("turn") == turn)
+        _learn_round(model, mine.select("words").repartition(tasks), turn)
     return model
 
 
+def _learn_round(model: GatedModel, pieces: DataFrame, turn: int) -> None:
+    """Train copies of ``model`` on the partitions of ``pieces`` and give it their mean weights."""
+    shared = pieces.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches):
+        found = [np.frombuffer(w, np.int16) for batch in batches for w in batch.column("words").to_pylist()]
+        if found:
+            stream, own = np.concatenate(found).astype(np.int64), copy.deepcopy(shared.value)
+            own.learn(stream, turn, ROUNDS)
+            parts = [w.tobytes() for w in np.array_split(np.concatenate([v.ravel() for v in own.p.values()]), PARTS)]
+            yield pa.RecordBatch.from_pydict({"part": range(PARTS), "n": [len(stream)] * PARTS, "weights": parts})
+
+    def mean(table: pa.Table) -> pa.Table:
+        weights = np.stack([np.frombuffer(w, np.float32) for w in table["weights"].to_pylist()])
+        found = np.average(weights, axis=0, weights=np.asarray(table["n"])).astype(np.float32)
+        return pa.table({"part": table["part"][:1], "weights": [found.tobytes()]})
+
+    learned = pieces.mapInArrow(learn, "part long, n long, weights binary")
+    rows = learned.groupBy("part").applyInArrow(mean, "part long, weights binary").collect()
+    flat = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(rows)), np.float32)
+    ends = np.cumsum([v.size for v in model.p.values()])
+    model.p = {k: w.reshape(v.shape).copy() for (k, v), w in zip(model.p.items(), np.split(flat, ends[:-1]))}
+
+
 PARTIAL = T.StructType(
     [
         T.StructField("n_tokens", T.LongType()),
@@ -264,7 +323,7 @@ PARTIAL = T.StructType(
 )
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without ``text`` but with base-10 log-probabilities, learned from ``training``.
 
     ``score`` is the network's, ``base_score`` that of independent words with
@@ -274,7 +333,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     spark = docs.sparkSession
     counts = stored(count_words(training, text), "word-counts")
     vocab = vocabulary(counts)
-    shared = spark.sparkContext.broadcast((vocab, train_model(training, vocab, key, text)))
+    shared = spark.sparkContext.broadcast((vocab, train_model(training, vocab, text)))
 
     def compute(texts: pa.Array) -> dict:
         vocab, model = shared.value

@@ -82,6 +82,19 @@ def test_clean_text_loses_failed_lines_only():
     assert out["clean_text"].to_pylist() == ["A first line of text.\n\nThe last line."]
 
 
+def test_long_lines_lose_failed_stretches_only():
+    """Made-up articles and a book, each on one line."""
+    article = prose(1, 90) + " All rights reserved. " + prose(2, 90)
+    book = " ".join(random.Random(3).choices([f"word{i}" for i in range(9_000)], k=60_000))
+    half = prose(4, 1_000) + " " + "$ # | " * 500
+    loop = " ".join(random.Random(5).choices(["buy", "now", "best", "price", "here"], k=5_000))
+    out = line_rules.judge(pa.array([article, book, half, loop, "Shop. All rights reserved. " + prose(6, 30)]), line_rules.LineRules())
+    assert out["kept"].tolist() == [True, True, False, False, False]
+    clean = out["clean_text"].to_pylist()
+    assert clean[0] == article.replace(" All rights reserved.", "") and clean[1] == book
+    assert clean[2].strip() == prose(4, 1_000) and clean[3:] == ["", ""]
+
+
 def test_quality_classifier_learns_preferences(spark, docs, none):
     good = [(i, prose(i, 80), 1) for i in range(60)]
     bad = [(100 + i, "# ".join(prose(i, 80).split()), 0) for i in range(60)]

@@ -7,7 +7,11 @@ Every line is tested on its own.  It fails if
 * boilerplate: it repeats few words over and over, repeats an earlier line of
   the text, or asks for cookies, scripts or a login.
 
-Failed lines are removed.  A text is rejected if it loses more than
+Long lines can hold a whole article or book, so they don't fail as one.  Each
+stretch of ``STRETCH`` words is tested on its own, and a phrase of web page
+furniture in a line of more than ``whole_line`` words costs only its sentence.
+
+What failed is removed.  A text is rejected if it loses more than
 ``max_lost`` of its characters, if it has fewer than ``min_words`` words, or
 if more than ``max_repeated`` of its words lie in repeated 8-word windows.
 
@@ -17,6 +21,7 @@ one, so repeated rows get equal results; an empty table gives an empty one.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +48,11 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 # Lower-case phrases of web page furniture.
 BOILERPLATE = r"(?i)enable javascript|accept (all )?cookies|cookie policy|sign in to continue|all rights reserved"
+STRETCH = 500
+_STRETCHES = re.compile(r"\s*(?:\S+\s*){1,%d}" % STRETCH, re.ASCII)
+_PHRASES = re.compile(BOILERPLATE)
+# A sentence is looked for within this many characters on each side of a phrase.
+SENTENCE = 300
 
 
 @dataclass(frozen=True)
@@ -56,6 +66,7 @@ class LineRules:
     min_entries: int = 3
     min_distinct: float = 0.3
     long_line: int = 12
+    whole_line: int = 50
     max_lost: float = 0.3
 
 
@@ -95,8 +106,8 @@ def earlier_in_text(lines: Words) -> np.ndarray:
     return seen
 
 
-def failed_lines(vocab: pa.Array, rules: LineRules) -> np.ndarray:
-    """For each distinct line, whether a rule on its own words removes it."""
+def failed_stretches(vocab: pa.Array, rules: LineRules) -> np.ndarray:
+    """For each distinct stretch of text, whether its symbols, capitals, bars or few words remove it."""
     words = words_of(vocab)
     n = np.maximum(words.counts, 1)
     count = lambda pattern: np.asarray(pc.count_substring_regex(vocab, pattern)).astype(np.int64)
@@ -107,7 +118,47 @@ def failed_lines(vocab: pa.Array, rules: LineRules) -> np.ndarray:
     )
     navigation = count(r"[|»›·]") + 1 >= np.maximum(rules.min_entries, n / 4)
     looping = (n >= rules.long_line) & (distinct < rules.min_distinct * n)
-    return punctuation | navigation | looping | np.asarray(pc.match_substring_regex(vocab, BOILERPLATE))
+    return punctuation | navigation | looping
+
+
+def without_phrases(line: str) -> str:
+    """``line`` without the sentences that hold a phrase of web page furniture; only the phrase goes if they are very long."""
+    kept, done = [], 0
+    for phrase in _PHRASES.finditer(line):
+        begin, end = phrase.span()
+        if begin < done:
+            continue
+        first = max(done, begin - SENTENCE)
+        stop = max(line.rfind(mark, first, begin) for mark in ".!?") + 1
+        if stop or first == done:
+            begin = stop or first
+        stops = [at for mark in ".!?" if (at := line.find(mark, end, end + SENTENCE)) >= 0]
+        if stops or end + SENTENCE >= len(line):
+            end = min(stops) + 1 if stops else len(line)
+        kept.append(line[done:begin])
+        done = end
+    return "".join(kept) + line[done:]
+
+
+def clean_lines(vocab: pa.Array, rules: LineRules) -> tuple[pa.Array, np.ndarray]:
+    """What the rules on its own words leave of each distinct line, and whether that is nothing."""
+    n = words_of(vocab).counts
+    phrase = np.asarray(pc.match_substring_regex(vocab, BOILERPLATE))
+    short = n <= STRETCH
+    failed = np.zeros(len(vocab), bool)
+    failed[short] = failed_stretches(vocab.filter(pa.array(short)), rules)
+    failed |= phrase & (n <= rules.whole_line)
+    partly = ~failed & (phrase | ~short)
+    if not partly.any():
+        return vocab, failed
+    stretches = [_STRETCHES.findall(line) for line in vocab.filter(pa.array(partly)).to_pylist()]
+    # Stretches of lines that fit into one have passed already.
+    tested = [x for own in stretches if len(own) > 1 for x in own]
+    bad = iter(failed_stretches(pa.array(tested, pa.string()), rules).tolist())
+    left = ["".join(x for x in own if len(own) == 1 or not next(bad)) for own in stretches]
+    left = [without_phrases(line) for line in left]
+    failed[partly] = [not line.strip() for line in left]
+    return pc.replace_with_mask(vocab, pa.array(partly), pa.array(left, vocab.type)), failed
 
 
 def judge(texts: pa.Array, rules: LineRules) -> dict:
@@ -119,12 +170,14 @@ def judge(texts: pa.Array, rules: LineRules) -> dict:
     filled = ~blank[lines.codes]
     again = earlier_in_text(lines) & filled
     repeats = repeated_words(words)
-    failed = (failed_lines(lines.vocab, rules)[lines.codes] & filled) | again
-    size = np.asarray(pc.utf8_length(lines.vocab)).astype(np.int64)[lines.codes] * filled
-    lost, total = sums_by_text(size * failed, lines.starts), sums_by_text(size, lines.starts)
+    cleaned, nothing = clean_lines(lines.vocab, rules)
+    failed = (nothing[lines.codes] & filled) | again
+    size, left = (np.asarray(pc.utf8_length(x)).astype(np.int64)[lines.codes] * filled for x in (lines.vocab, cleaned))
+    total = sums_by_text(size, lines.starts)
+    lost = total - sums_by_text(left * ~failed, lines.starts)
     base_failed = (words.counts < rules.min_words) | (repeats > rules.max_repeated * words.counts)
     kept_before = np.concatenate(([0], np.cumsum(~failed))).astype(np.int32)
-    kept_lines = pa.ListArray.from_arrays(kept_before[lines.starts], lines.vocab.take(pa.array(lines.codes[~failed])))
+    kept_lines = pa.ListArray.from_arrays(kept_before[lines.starts], cleaned.take(pa.array(lines.codes[~failed])))
     return {
         "n_words": words.counts,
         "word_chars": word_chars,

@@ -225,6 +225,17 @@ def test_leaks_are_found_also_when_paraphrased(spark, docs, none):
     assert latent_leaks.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_long_items_are_found(spark):
+    """Made-up items of 300 and 500 rare words in made-up texts; a text with a single piece of one isn't a leak."""
+    items = [(i, " ".join(f"item{i}word{k}" for k in range(n))) for i, n in enumerate((300, 500, 300))]
+    part = " ".join(items[2][1].split()[100:160])
+    texts = [prose(i, 60) for i in range(400)]
+    texts += [f"{prose(50 + i, 200)} {x} {prose(60 + i, 200)}" for i, x in enumerate([items[0][1], items[1][1], part])]
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    found = latent_leaks.find_leaks(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(400, 0, 1.0), (401, 1, 1.0)}
+
+
 def test_archives_round_trip(spark, scratch):
     warc.register(spark)
     pages = [(3, "http://a.example/ü x", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (5, "u", ""), (4, "v", "z" * 9000)]

@@ -7,12 +7,15 @@
    latent space: executors sum up ``A' A R`` for a random ``R`` of ``RANK``
    columns, whose orthonormal basis spans the leading directions.  Cosines don't
    depend on how that basis is turned, so it needs no further step.
-3. Passages and items are compared by cosine in that space.  Of pairs over
-   ``MIN_COSINE`` the longest common subsequence of words decides: it must cover
-   ``MIN_OVERLAP`` of the item, and of its answer (its last sentence)
-   ``MIN_ANSWER``.
-
-Items are handled in blocks of ``ITEMS``, so what is broadcast is bounded.
+3. Passages and items are compared by cosine in that space.  A passage covers
+   too little of a long item to be like all of it, so such an item is also
+   searched for by overlapping pieces of a passage's length.  Where an item or a
+   piece is over ``MIN_COSINE``, the longest common subsequence of words decides:
+   it must cover ``MIN_OVERLAP`` of the whole item, and of its answer (its last
+   sentence) ``MIN_ANSWER``.
+
+Items are handled in blocks of about ``PIECES`` pieces, so what is broadcast is
+bounded.
 Null or empty items and texts match nothing; an item that occurs twice in the
 benchmark is reported under each of its ids.
 """
@@ -33,10 +36,10 @@ from tripmart.llm.texts import Words, add_text_columns, plain_array, text_hashes
 
 STEP = 24
 RANK = 64
-# Terms in more than this share of all texts tell little; each item keeps its MIN_TERMS rarest ones at least.
+# Terms in more than this share of all texts tell little; each piece of an item keeps its MIN_TERMS rarest ones at least.
 MAX_SHARE = 0.01
 MIN_TERMS = 8
-ITEMS = 2_000
+PIECES = 2_000
 MIN_COSINE = 0.5
 MIN_OVERLAP = 0.6
 MIN_ANSWER = 0.5
@@ -51,10 +54,15 @@ class Items:
     words: list[np.ndarray]
     answers: list[dict[int, int]]
     places: list[dict[int, int]] = field(init=False)
+    pieces: list[np.ndarray] = field(init=False)
+    owners: np.ndarray = field(init=False)
     terms: np.ndarray = field(init=False)
 
     def __post_init__(self):
         self.places = [word_places(w) for w in self.words]
+        pieces = [pieces_of(w) for w in self.words]
+        self.pieces = [piece for own in pieces for piece in own]
+        self.owners = np.repeat(np.arange(len(pieces)), [len(own) for own in pieces])
         self.terms = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -63,6 +71,12 @@ class Items:
         return np.where(self.terms[at] == hashes, at, len(self.terms))
 
 
+def pieces_of(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words and, if they are more than a passage holds, those of overlapping pieces up to its end."""
+    last = len(words) - 2 * STEP
+    return [words] + [words[a : a + 2 * STEP] for a in [*range(0, last, STEP), last] if last > 0]
+
+
 def _word_hashes(words: Words) -> np.ndarray:
     return text_hashes(pc.utf8_trim(words.vocab, PUNCTUATION))
 
@@ -77,11 +91,13 @@ def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text")
     blocks: list[Items] = []
     rows = benchmark.where(F.col(item).isNotNull() & (F.trim(text) != "")).select(F.col(item).cast("long"), text)
     batch: list[tuple[int, str]] = []
+    pieces = 0
     for row in rows.orderBy(item, text).toLocalIterator():
         batch.append(tuple(row))
-        if len(batch) == ITEMS:
+        pieces += 1 + len(row[1].split()) // STEP
+        if pieces >= PIECES:
             blocks.append(_items(batch))
-            batch = []
+            batch, pieces = [], 0
     return blocks + ([_items(batch)] if batch else [])
 
 
@@ -146,7 +162,7 @@ def latent_space(docs: DataFrame, items: Items, text: str = "text", seed: int =
 
     counts = _per_task(docs, text, (n + 1, 1), frequencies)[:, 0]
     telling = counts[:n] <= MAX_SHARE * counts[n]
-    for words in items.words:
+    for words in items.pieces:
         own = np.unique(items.term_numbers(words))
         telling[own[np.argsort(counts[own], kind="stable")[:MIN_TERMS]]] = True
     idf = np.append(np.where(telling, np.log((counts[n] + 2) / (counts[:n] + 1)), 0), 0)
@@ -206,10 +222,16 @@ def _search(texts: pa.Array, items: Items, space: np.ndarray, wanted: np.ndarray
     starts, text_of = _steps(words)
     passages = _passages(space, items.term_numbers(hashes)[words.codes], starts, text_of)
     passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-9)[:, None]
-    for begin in range(0, len(starts), 4096):
-        cosines = passages[begin : begin + 4096] @ wanted.T
+    height = max(1, (8 << 20) // len(wanted))
+    for begin in range(0, len(starts), height):
+        cosines = passages[begin : begin + height] @ wanted.T
         at, which = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(wanted))
-        for k, i, cosine in zip((begin + at).tolist(), which.tolist(), cosines[at, which].tolist()):
+        # An item counts once for each passage, with its most similar piece.
+        pairs, pair = np.unique(at * len(items.words) + items.owners[which], return_inverse=True)
+        best = np.zeros(len(pairs), np.float32)
+        np.maximum.at(best, pair, cosines[at, which])
+        at, which = np.divmod(pairs, len(items.words))
+        for k, i, cosine in zip((begin + at).tolist(), which.tolist(), best.tolist()):
             text, item = int(text_of[k]), items.words[i]
             known = found[text].get(i)
             if known and known["overlap"] == 1:
@@ -232,7 +254,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     parts = []
     for items in item_blocks(benchmark):
         space = latent_space(docs, items, text)
-        wanted = np.stack([space[items.term_numbers(w)].sum(0) for w in items.words])
+        wanted = np.stack([space[items.term_numbers(w)].sum(0) for w in items.pieces])
         wanted /= np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)[:, None]
         shared = spark.sparkContext.broadcast((items, space, wanted))
         search = lambda texts, shared=shared: {"leaks": pa.array(_search(texts, *shared.value), pa.list_(LEAK_TYPE))}

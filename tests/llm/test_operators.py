@@ -124,6 +124,14 @@ def test_language_costs_follow_the_counts(spark, docs, none):
     assert language_ppm.predict_languages(none, trees).count() == 0
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    """Made-up texts, one of them with 400 copies."""
+    texts = [("a", prose(i, 40)) for i in range(20)] + [("b", prose(90, 40, "xu qe zy"))]
+    learn = lambda rows: language_ppm.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    once, often = learn(texts), learn(texts + texts[:1] * 400)
+    assert all(np.array_equal(x, y) for x, y in zip(once.costs, often.costs, strict=True))
+
+
 def test_word_bpe_equals_the_library(docs, none):
     path = tokenizer_file(WORD_TOKENIZER)
     library = load_tokenizer(read_text(path))

@@ -129,15 +129,16 @@ def context_trees(languages: list[str], language: np.ndarray, size: np.ndarray,
 def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> ContextTrees:
     """Context trees of every language with a text among ``docs``.
 
-    ``TEXTS_PER_LANGUAGE`` texts stand for each language; executors count
+    ``TEXTS_PER_LANGUAGE`` different texts stand for each language; executors count
     their byte sequences, and only the summed counts reach Spark's driver.
     """
     rows = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("draw")
     )
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    chosen = rows.select("language", "draw").withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-    sample = rows.join(F.broadcast(chosen.select("language", "draw").distinct()), ["language", "draw"])
+    chosen = rows.select("language", "draw").distinct().withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    sample = rows.join(F.broadcast(chosen.select("language", "draw")), ["language", "draw"])
+    sample = sample.dropDuplicates(["language", "draw"])
 
     def count(batches):
         for batch in batches:

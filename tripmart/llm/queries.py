@@ -1,8 +1,8 @@
 """Ready-made corpus jobs over a folder of tables.
 
 Each function takes the session and a folder with the tables ``documents``,
-``labels``, ``benchmark`` and ``pages``, applies one operator of this
-subpackage to the whole table and returns one row per document or page.
+``labels``, ``benchmark``, ``pages`` and ``embeddings``, applies one operator of
+this subpackage to the whole table and returns one row per document, page or vector.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import (
+    centroid_drift,
     gated_lm,
     language_ppm,
     latent_leaks,
     line_rules,
+    merkle,
     pairwise_quality,
+    repeated_lines,
     shingle_join,
     token_files,
     unigram_counts,
@@ -117,3 +120,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains, word for word or paraphrased."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return latent_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of k-means with eight centroids, and how tight the clusters are."""
+    return centroid_drift.described_clusters(*centroid_drift.cluster_vectors(read_table(spark, folder, "embeddings")))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash of every document, its proof up to the root of the table, and whether the proof holds.
+
+    One document in seven is checked as if someone had changed its ``n_chars``, which the proof must reveal.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = merkle.record_hash(columns)
+    changed = merkle.record_hash([F.col(c) + 1 if c == "n_chars" else c for c in columns])
+    seen = F.when(fold("doc_id", 7) == 0, changed).otherwise(leaf)
+    proven = merkle.with_proofs(docs.select("doc_id", "lang", leaf.alias("leaf"), seen.alias("seen")), "leaf", "lang", "doc_id")
+    folded = proven.select("doc_id", "leaf", "subroot", "root", merkle.path_digest("path"), merkle.folded("seen", "path"))
+    folded = folded.toDF("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root")
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them earlier documents hold, and a digest of the text without those."""
+    return repeated_lines.line_digests(read_table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ from tripmart.operators import cleaning, marts
 from tripmart.plans import incremental, jobs
 from tripmart.plans import queries as q
 from tripmart.sources import landing
-from tripmart.sources.lake import Lake, read_gold, read_silver
+from tripmart.sources.lake import Lake, gold_release, read_gold, read_silver
 from tripmart.sources.raw import dataset_path, read_manifest, scan_feed
 
 
@@ -99,7 +99,7 @@ def test_reconciliation_fails_on_a_broken_gold_table(spark, sf001, scratch):
     lake = Lake(scratch)
     jobs.refresh_all_job(spark, lake, q.raw_datasets(spark, sf001))
     broken = read_gold(spark, lake, "dow_demand").limit(3).checkpoint()
-    broken.write.mode("overwrite").parquet(lake.gold("dow_demand"))
+    broken.write.mode("overwrite").parquet(os.path.join(gold_release(spark, lake), "dow_demand"))
     with pytest.raises(jobs.ReconciliationError):
         jobs.reconcile_or_fail(spark, lake)
 
@@ -115,11 +115,8 @@ def test_stored_gold_equals_in_memory_gold(spark, sf001, scratch):
 def test_hourly_table_is_stored_in_time_order(spark, sf001, scratch):
     lake = Lake(scratch)
     jobs.refresh_all_job(spark, lake, q.raw_datasets(spark, sf001))
-    files = sorted(
-        os.path.join(lake.gold("rides_per_hour"), f)
-        for f in os.listdir(lake.gold("rides_per_hour"))
-        if f.endswith(".parquet")
-    )
+    folder = os.path.join(gold_release(spark, lake), "rides_per_hour")
+    files = sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
     keys = []
     for f in files:
         keys += [(r.trip_date, r.pickup_hour) for r in spark.read.parquet(f).collect()]

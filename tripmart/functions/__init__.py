@@ -7,6 +7,7 @@ from tripmart.functions.columns import (
     day_name,
     day_of_week,
     duration_minutes,
+    micros_between,
     pickup_hour,
     provider_from_licence,
     ratio,
@@ -24,6 +25,7 @@ __all__ = [
     "day_name",
     "day_of_week",
     "duration_minutes",
+    "micros_between",
     "pickup_hour",
     "provider_from_licence",
     "ratio",

@@ -62,6 +62,11 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / 60
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds of wall-clock time from ``start`` to ``end``, with their fractions of a second."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def speed_mph(miles: str | Column, minutes: str | Column) -> Column:
     """Miles per hour with a small pad on the duration: miles / (h + 0.001)."""
     return _col(miles) / (_col(minutes) / 60 + F.lit(SPEED_TIME_PAD_HOURS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import duration_minutes
+from tripmart.functions import micros_between
 
 QUANTILE_ACCURACY = 1000
 
@@ -33,13 +33,13 @@ def driver_pay_share(trips: DataFrame) -> DataFrame:
 
 
 def ride_hail_waits(trips: DataFrame) -> DataFrame:
-    """Minutes from ``_request_datetime`` to pickup per pickup zone and hour.
+    """Minutes from ``_request_datetime`` to pickup, fractions of a second included, per pickup zone and hour.
 
     A null request, or one after the pickup, gives no wait.  The 90th
     percentile is approximate, with a rank error of a thousandth.
     """
     request, pickup = F.col("_request_datetime"), F.col("pickup_datetime")
-    wait = F.when(request <= pickup, duration_minutes(request, pickup))
+    wait = F.when(request <= pickup, micros_between(request, pickup) / 60_000_000)
     return trips.withColumn("_wait", wait).groupBy("pickup_location_id", "pickup_hour").agg(
         F.count("*").alias("rides"),
         F.count("_wait").alias("waits"),

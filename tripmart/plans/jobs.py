@@ -6,17 +6,17 @@ silver feeds all four gold tables and a new month can be added without
 rereading the others (see ``incremental.update_datasets``).
 
 Every job replaces its tables in full, so a rerun never duplicates rows and
-a failed run is repaired by running again.  Overwrites are not atomic across
-tables: a run that fails half way can leave gold tables from two refreshes
-until it is rerun.  Row counts are collected during each write.
+a failed run is repaired by running again.  The four gold tables of a build are
+published together (see ``sources.releases``): readers keep the previous ones
+until the last is written.  Row counts are collected during each write.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,9 @@ from tripmart.schema import SILVER_SCHEMA
 from tripmart.sources.lake import (
     DATASET,
     Lake,
+    gold_release,
     read_gold,
+    read_partial_sums,
     read_silver,
     read_silver_by_dataset,
     read_table,
@@ -35,12 +37,10 @@ from tripmart.sources.lake import (
     write_counted,
 )
 from tripmart.sources.raw import join_path, scan_dataset
+from tripmart.sources.releases import new_release, publish_release
 
 GOLD_TABLES = ("rides_per_hour", "provider_summary", "top_routes", "dow_demand")
 
-# Stored per-dataset partial sums from which every gold table is derived.
-PARTIAL_SUMS = "partial_sums"
-
 TABLE_COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -71,27 +71,49 @@ def clean_dataset_job(spark: SparkSession, path: str, name: str, feed: Feed, lak
     return write_counted(silver, lake.silver_dataset(feed.name, name), description=f"clean {name} into silver")
 
 
-def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
-    """Replace a feed's silver in full with its raw datasets ``{name: path}``; returns rows stored.
+def clean_feed_datasets(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> dict[str, int]:
+    """Replace a feed's silver in full with its raw datasets ``{name: path}``; rows stored of each.
 
-    Each dataset is cleaned into its own ``dataset=<name>`` folder.
+    Each dataset is cleaned into its own ``dataset=<name>`` folder.  Without datasets the feed has no trips.
     """
     if not datasets:
-        raise ValueError(f"no raw datasets given for feed {feed.name!r}")
+        schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField(DATASET, T.StringType())])
+        write_counted(spark.createDataFrame([], schema), lake.silver(feed.name), partition_by=[DATASET])
+        return {}
     parts = {name: cleaning.clean(scan_dataset(spark, path, feed), feed) for name, path in datasets.items()}
     return replace_by_dataset(spark, lake.silver(feed.name), parts, f"silver {feed.name}")
 
 
+def clean_feed_job(spark: SparkSession, datasets: Mapping[str, str], feed: Feed, lake: Lake) -> int:
+    """``clean_feed_datasets`` with the rows stored of all datasets together."""
+    return sum(clean_feed_datasets(spark, datasets, feed, lake).values())
+
+
 def silver_union(spark: SparkSession, lake: Lake, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
     """Stored silver tables of all feeds, read with the declared schema and stacked."""
     return cleaning.union_feeds(read_silver(spark, lake, f) for f in feeds)
 
 
-def write_gold_table(table: str, gold: DataFrame, lake: Lake) -> int:
-    """Store one gold table, replacing it.  The hourly table is stored in time order."""
+def write_gold_table(table: str, gold: DataFrame, release: str) -> int:
+    """Store one gold table in an unpublished release.  The hourly table is stored in time order."""
     if table == "rides_per_hour":
         gold = gold.orderBy("trip_date", "pickup_hour", "provider")
-    return write_counted(gold, lake.gold(table), description=f"store gold {table}")
+    return write_counted(gold, join_path(release, table), description=f"store gold {table}")
+
+
+def release_gold(
+    spark: SparkSession, lake: Lake, tables: Mapping[str, DataFrame], check: Optional[Callable[[str], object]] = None
+) -> list[tuple[str, int]]:
+    """Store gold tables as a new release and publish it once all are written; their row counts.
+
+    ``check`` gets the release before that; if it raises, readers keep the old one.
+    """
+    release = new_release(spark, lake.gold_releases)
+    counts = [(name, write_gold_table(name, table, release)) for name, table in tables.items()]
+    if check is not None:
+        check(release)
+    publish_release(spark, release, tables)
+    return counts
 
 
 def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake) -> int:
@@ -101,7 +123,7 @@ def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake) -> int:
     """
     return write_counted(
         marts.gold_base(silver_by_dataset, by=[DATASET]),
-        lake.gold(PARTIAL_SUMS),
+        lake.partial_sums,
         partition_by=[DATASET],
         description="aggregate silver into gold partial sums",
     )
@@ -109,22 +131,24 @@ def store_partial_sums(silver_by_dataset: DataFrame, lake: Lake) -> int:
 
 def store_dataset_sums(silver: DataFrame, dataset: str, lake: Lake) -> int:
     """Replace the partial sums of one dataset; those of others stay."""
-    target = join_path(lake.gold(PARTIAL_SUMS), f"{DATASET}={dataset}")
+    target = join_path(lake.partial_sums, f"{DATASET}={dataset}")
     return write_counted(marts.gold_base(silver), target, description=f"aggregate {dataset} into gold partial sums")
 
 
-def gold_from_partial_sums(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
-    """Store the four gold tables from the stored partial sums of every dataset.
+def gold_from_partial_sums(
+    spark: SparkSession, lake: Lake, check: Optional[Callable[[str], object]] = None
+) -> list[tuple[str, int]]:
+    """Release the four gold tables derived from the stored partial sums of every dataset.
 
     The stored partial sums are the lineage cut: each gold table is a small
     re-aggregation of them, so silver is not read here at all.
     """
-    base = marts.regroup_base(spark.read.parquet(lake.gold(PARTIAL_SUMS)))
-    tables = marts.gold_from_base(base)
-    return [(name, write_gold_table(name, tables[name], lake)) for name in GOLD_TABLES]
+    return release_gold(spark, lake, marts.gold_from_base(marts.regroup_base(read_partial_sums(spark, lake))), check)
 
 
-def build_gold_job(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
+def build_gold_job(
+    spark: SparkSession, lake: Lake, check: Optional[Callable[[str], object]] = None
+) -> list[tuple[str, int]]:
     """Read stored silver of both feeds, store the four gold tables, return their row counts.
 
     Silver is read and aggregated once (per dataset, at both gold grains);
@@ -132,7 +156,7 @@ def build_gold_job(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
     """
     silver = cleaning.union_feeds(read_silver_by_dataset(spark, lake, f) for f in FEEDS)
     store_partial_sums(silver, lake)
-    return gold_from_partial_sums(spark, lake)
+    return gold_from_partial_sums(spark, lake, check)
 
 
 def refresh_all_job(
@@ -150,11 +174,18 @@ def refresh_all_job(
     return out
 
 
-def table_totals(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows, trips and summed fares of each stored silver and gold table.
+def _totals(layer: str, table: str, rows: DataFrame, rides: Column, fare: Column) -> DataFrame:
+    return rows.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum(rides), F.lit(0)).cast("bigint").alias("trip_count"),
+        F.coalesce(F.sum(fare), F.lit(0.0)).alias("fare_total"),
+    ).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "trip_count", "fare_total")
+
 
-    ``fare_total`` is 0 for an empty table; tables that hold mean fares count
-    them once per trip.
+def gold_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows, trips and summed fares of each gold table of the newest release.
+
+    Tables that hold mean fares count them once per trip.
     """
     fares = {
         "rides_per_hour": ("ride_count", F.col("total_revenue")),
@@ -162,21 +193,21 @@ def table_totals(spark: SparkSession, lake: Lake) -> DataFrame:
         "top_routes": ("ride_count", F.col("ride_count") * F.col("avg_fare")),
         "dow_demand": ("ride_count", F.col("ride_count") * F.col("avg_fare")),
     }
-    tables = [("silver", f, read_silver(spark, lake, f), F.lit(1), F.col("fare_amount")) for f in FEEDS]
-    tables += [("gold", t, read_gold(spark, lake, t), F.col(rides), fare) for t, (rides, fare) in fares.items()]
-    rows = [
-        df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(rides), F.lit(0)).cast("bigint").alias("trip_count"),
-            F.coalesce(F.sum(fare), F.lit(0.0)).alias("fare_total"),
-        ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "trip_count", "fare_total")
-        for layer, name, df, rides, fare in tables
-    ]
+    release = gold_release(spark, lake)
+    rows = [_totals("gold", t, read_gold(spark, lake, t, release), F.col(n), fare) for t, (n, fare) in fares.items()]
     return reduce(DataFrame.unionAll, rows)
 
 
-def reconcile(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None) -> DataFrame:
-    """Checks that stored gold agrees with stored silver.
+def table_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows, trips and summed fares of each stored silver and gold table; 0 for an empty one."""
+    silver = [_totals("silver", f, read_silver(spark, lake, f), F.lit(1), F.col("fare_amount")) for f in FEEDS]
+    return reduce(DataFrame.unionAll, [*silver, gold_totals(spark, lake)])
+
+
+def reconcile(
+    spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None, release: Optional[str] = None
+) -> DataFrame:
+    """Checks that stored gold, of the newest release or the given one, agrees with stored silver.
 
     Trip totals of the hourly, provider and weekday tables must equal the
     silver row count, and the route table must hold min(500, route groups)
@@ -192,17 +223,19 @@ def reconcile(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | Non
         trips = cleaning.union_feeds(stored)
     routes = trips.select(*marts.ROUTE_KEYS, F.lit(1).cast("long").alias("rides"))
     if updated is not None:
-        sums = spark.read.parquet(lake.gold(PARTIAL_SUMS))
+        sums = read_partial_sums(spark, lake)
         others = sums.where((F.col("hourly") == 0) & ~F.col(DATASET).isin(*updated))
         routes = routes.unionByName(others.select(*marts.ROUTE_KEYS, "rides"))
     silver_rows, route_groups = routes.agg(
         F.coalesce(F.sum("rides"), F.lit(0)), F.count_distinct(*marts.ROUTE_KEYS)
     ).first()
 
+    release = release or gold_release(spark, lake)
+
     def total(table: str, column: str) -> int:
-        return int(read_gold(spark, lake, table).agg(F.coalesce(F.sum(column), F.lit(0))).first()[0])
+        return int(read_gold(spark, lake, table, release).agg(F.coalesce(F.sum(column), F.lit(0))).first()[0])
 
-    stored_routes = read_gold(spark, lake, "top_routes").count()
+    stored_routes = read_gold(spark, lake, "top_routes", release).count()
     checks = [
         ("rides_per_hour_total", silver_rows, total("rides_per_hour", "ride_count")),
         ("provider_summary_total", silver_rows, total("provider_summary", "total_rides")),
@@ -213,9 +246,11 @@ def reconcile(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | Non
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
-def reconcile_or_fail(spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None) -> DataFrame:
+def reconcile_or_fail(
+    spark: SparkSession, lake: Lake, updated: Mapping[str, Feed] | None = None, release: Optional[str] = None
+) -> DataFrame:
     """``reconcile``, raising ``ReconciliationError`` if any check fails."""
-    result = reconcile(spark, lake, updated)
+    result = reconcile(spark, lake, updated, release)
     failed = [r.check_name for r in result.collect() if not r.ok]
     if failed:
         raise ReconciliationError(f"gold does not reconcile with silver: {', '.join(failed)}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, FHVHV, YELLOW, feed_named
 from tripmart.operators import analytics, cleaning, marts, places, quality, reports, ride_hail
-from tripmart.plans import jobs
+from tripmart.plans import jobs, load
 from tripmart.plans.workspace import scratch_path
 from tripmart.sources.files import exists
 from tripmart.sources.lake import Lake, read_gold, read_silver, replace_by_dataset
@@ -77,8 +77,7 @@ def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored_gold(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Build one gold table from the raw files, store it and read it back."""
     lake = new_lake(spark, f"gold-{table}")
-    gold = marts.gold_tables(valid_trips(spark, source_dir))[table]
-    jobs.write_gold_table(table, gold, lake)
+    jobs.release_gold(spark, lake, {table: marts.gold_tables(valid_trips(spark, source_dir))[table]})
     return read_gold(spark, lake, table)
 
 
@@ -393,6 +392,11 @@ def land_raw_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_raw(spark, read_manifest(spark, source_dir), source_dir, lake.raw_root)
 
 
+def load_from_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land, clean and aggregate everything the manifest lists into a new lake; the rows of each dataset."""
+    return load.load_from_manifest(spark, read_manifest(spark, source_dir), source_dir, new_lake(spark, "load"))
+
+
 # --- places and ride-hail measures -------------------------------------------
 
 

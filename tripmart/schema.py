@@ -102,6 +102,30 @@ DOW_DEMAND_SCHEMA = T.StructType(
     ]
 )
 
+# Sums and counts per raw dataset: per provider and hour (hourly is 1) and per route (0).
+PARTIAL_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("provider", T.StringType()),
+        T.StructField("trip_date", T.DateType()),
+        T.StructField("pickup_hour", T.IntegerType()),
+        T.StructField("pickup_location_id", T.IntegerType()),
+        T.StructField("dropoff_location_id", T.IntegerType()),
+        T.StructField("rides", T.LongType()),
+        T.StructField("fare_sum", T.DoubleType()),
+        T.StructField("fare_n", T.LongType()),
+        T.StructField("tip_sum", T.DoubleType()),
+        T.StructField("tip_n", T.LongType()),
+        T.StructField("distance_sum", T.DoubleType()),
+        T.StructField("distance_n", T.LongType()),
+        T.StructField("duration_sum", T.DoubleType()),
+        T.StructField("duration_n", T.LongType()),
+        T.StructField("speed_sum", T.DoubleType()),
+        T.StructField("speed_n", T.LongType()),
+        T.StructField("hourly", T.IntegerType()),
+        T.StructField("dataset", T.StringType()),
+    ]
+)
+
 GOLD_SCHEMAS = {
     "rides_per_hour": RIDES_PER_HOUR_SCHEMA,
     "provider_summary": PROVIDER_SUMMARY_SCHEMA,

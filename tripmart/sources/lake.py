@@ -1,6 +1,7 @@
 """Layered storage: raw, silver and gold tables under one root URI.
 
-``<root>/raw/<dataset>``, ``<root>/silver/<feed>``, ``<root>/gold/<table>`` and
+``<root>/raw/<dataset>``, ``<root>/silver/<feed>``, ``<root>/gold/partial_sums``,
+``<root>/gold/releases/<release>/<table>`` (see ``releases``) and
 ``<root>/quarantine/<table>``.  Silver tables and the gold partial sums are
 partitioned by the raw dataset they came from (``dataset=<name>``), so one
 landed month can be replaced without rewriting the others.  The root can be any Hadoop-compatible URI
@@ -14,15 +15,16 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Mapping
+from typing import Mapping, Optional
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schema import GOLD_SCHEMAS, SILVER_COLUMNS, SILVER_SCHEMA
+from tripmart.schema import GOLD_SCHEMAS, PARTIAL_SUMS_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tripmart.sources.files import exists
 from tripmart.sources.raw import join_path
+from tripmart.sources.releases import published_release
 
 
 # Partition column naming the raw dataset a silver row or partial sum came from.
@@ -47,8 +49,14 @@ class Lake:
         """Folder holding the silver rows cleaned from one raw dataset."""
         return join_path(self.silver(feed), f"{DATASET}={dataset}")
 
-    def gold(self, table: str) -> str:
-        return join_path(self.root, "gold", table)
+    @property
+    def partial_sums(self) -> str:
+        """Sums per raw dataset from which the gold tables are derived."""
+        return join_path(self.root, "gold", "partial_sums")
+
+    @property
+    def gold_releases(self) -> str:
+        return join_path(self.root, "gold", "releases")
 
     def quarantine(self, table: str) -> str:
         return join_path(self.root, "quarantine", table)
@@ -92,8 +100,8 @@ def write_counted(
     return int(obs.get["rows"])
 
 
-def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataFrame], what: str) -> int:
-    """Replace the table at ``path`` with one ``dataset=<name>`` folder per part; rows written.
+def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataFrame], what: str) -> dict[str, int]:
+    """Replace the table at ``path`` with one ``dataset=<name>`` folder per part; rows written of each.
 
     An existing table is first emptied by an overwrite with no rows, then
     each part is written to its own folder.  A single partitioned write would make
@@ -107,12 +115,12 @@ def replace_by_dataset(spark: SparkSession, path: str, parts: Mapping[str, DataF
         fields = [f for f in columns.fields if f.name != DATASET]
         schema = T.StructType(fields + [T.StructField(DATASET, T.StringType())])
         write_counted(spark.createDataFrame([], schema), path, partition_by=[DATASET], description=f"empty {what}")
-    return sum(
-        write_counted(
+    return {
+        name: write_counted(
             df.drop(DATASET), join_path(path, f"{DATASET}={name}"), description=f"write {name} into {what}"
         )
         for name, df in sorted(parts.items())
-    )
+    }
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -127,9 +135,22 @@ def read_silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
 
 def read_silver_by_dataset(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     """A feed's stored silver trips with the ``dataset`` each came from."""
-    return read_table(spark, lake.silver(feed), SILVER_SCHEMA).select(*SILVER_COLUMNS, DATASET)
+    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField(DATASET, T.StringType())])
+    return read_table(spark, lake.silver(feed), schema).select(*SILVER_COLUMNS, DATASET)
+
+
+def gold_release(spark: SparkSession, lake: Lake) -> str:
+    """The gold release that readers find now; hand it to ``read_gold`` to read several tables of one build."""
+    release = published_release(spark, lake.gold_releases)
+    if release is None:
+        raise FileNotFoundError(f"no gold tables are published in {lake.root}")
+    return release
+
 
+def read_gold(spark: SparkSession, lake: Lake, table: str, release: Optional[str] = None) -> DataFrame:
+    """A gold table of the given release, or of the newest."""
+    return read_table(spark, join_path(release or gold_release(spark, lake), table), GOLD_SCHEMAS[table])
 
-def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    return read_table(spark, lake.gold(table), GOLD_SCHEMAS[table])
 
+def read_partial_sums(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_table(spark, lake.partial_sums, PARTIAL_SUMS_SCHEMA)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, FHVHV, YELLOW, feed_named
-from tripmart.operators import analytics, cleaning, marts, places, quality, reports, ride_hail
-from tripmart.plans import jobs, load
-from tripmart.plans.workspace import scratch_path
+from tripmart.operators import analytics, cleaning, demand, fleet, marts, network, places, quality, reports, ride_hail
+from tripmart.plans import fare_summaries, jobs, load
+from tripmart.plans.workspace import checkpoint_root, scratch_path
 from tripmart.sources.files import exists
 from tripmart.sources.lake import Lake, read_gold, read_silver, replace_by_dataset
 from tripmart.sources.landing import land_raw
@@ -434,3 +434,52 @@ def restated_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """January's published daily figures that changed once the February files arrived."""
     trips = cleaning.union_feeds(cleaning.clean(scan_feed(spark, source_dir, f, tag=True), f) for f in (YELLOW, FHVHV))
     return ride_hail.restated_days(trips, "2024_01", "2024_02")
+
+
+# --- demand over time and trips at the same time ---------------------------------
+
+
+def poolable_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that could have been shared: another left on the same route within five minutes."""
+    return fleet.poolable_trips(valid_trips(spark, source_dir))
+
+
+def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greatest and mean number of trips on the road at once, per provider and hour."""
+    return fleet.trips_under_way(valid_trips(spark, source_dir))
+
+
+def weather_holiday_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand on holidays and wet days of January and February 2024 against dry days of the same weekdays."""
+    calendar = spark.read.parquet(dataset_path(source_dir, "calendar"))
+    return demand.weather_holiday_demand(valid_trips(spark, source_dir), calendar, "2024-01-01", "2024-02-29")
+
+
+def demand_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates in January and February 2024 on which a provider's demand shifted for good."""
+    return demand.demand_changes(valid_trips(spark, source_dir), "2024-01-01", "2024-02-29")
+
+
+def hourly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips expected in every hour of the last week of February 2024, learned from all before."""
+    return demand.hourly_demand_forecast(valid_trips(spark, source_dir), "2024-01-01", "2024-02-23")
+
+
+def forecast_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of that forecast beside the error of repeating the week before."""
+    return demand.forecast_quality(valid_trips(spark, source_dir), "2024-01-01", "2024-02-23")
+
+
+def zone_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight of each zone in the network of trips."""
+    checkpoint_root(spark)  # where the routes are kept between rounds
+    return network.zone_rank(valid_trips(spark, source_dir))
+
+
+def fare_quantiles_updated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare quantiles and distinct routes per provider and month, updated month by month as the files landed."""
+    lake = new_lake(spark, "fare-summaries")
+    files = {n: (p, FEEDS[f]) for f, months in raw_datasets(spark, source_dir).items() for n, p in months.items()}
+    for month in sorted({name.split("_", 1)[1] for name in files}):
+        fare_summaries.update_fare_summaries(spark, lake, {n: f for n, f in files.items() if n.endswith(month)})
+    return fare_summaries.fare_quantiles(spark, lake)

@@ -30,6 +30,8 @@ from tripmart.llm.texts import add_text_columns, plain_array, text_slices
 ORDER = 3
 # Texts learned from per language, chosen by a hash of the row.
 TEXTS_PER_LANGUAGE = 300
+SLICES = 16
+COUNTING_TASKS = 8
 UNDETERMINED = "und"
 SLICE_BYTES = 2 << 20
 # Bytes: 0xFF never occurs in UTF-8 and parts the texts.
@@ -126,6 +128,12 @@ def context_trees(languages: list[str], language: np.ndarray, size: np.ndarray,
     return trees
 
 
+def _summed(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two sorted lists of byte sequences with their counts, as one."""
+    found, place = np.unique(np.concatenate((one[0], other[0])), return_inverse=True)
+    return found, np.bincount(place, np.concatenate((one[1], other[1])), len(found)).astype(np.int64)
+
+
 def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> ContextTrees:
     """Context trees of every language with a text among ``docs``.
 
@@ -135,12 +143,16 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang")
     rows = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("draw")
     )
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    chosen = rows.select("language", "draw").distinct().withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    # The smallest draws of a language are among the smallest of its slices, which many tasks can rank.
+    chosen = rows.select("language", "draw", F.pmod("draw", F.lit(SLICES)).alias("slice")).distinct()
+    for group in (["language", "slice"], ["language"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     sample = rows.join(F.broadcast(chosen.select("language", "draw")), ["language", "draw"])
     sample = sample.dropDuplicates(["language", "draw"])
 
     def count(batches):
+        counts: dict[tuple[str, int], tuple] = {}
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 names = np.asarray(part.column("language").to_pylist(), object)
@@ -148,12 +160,16 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang")
                     data, _ = byte_stream(plain_array(part.column("text").filter(pa.array(names == name))))
                     inside = data != _BORDER
                     for n in range(1, ORDER + 2):
-                        found, times = np.unique(grams(data, n)[inside], return_counts=True)
-                        columns = [pa.array([name] * len(found)), pa.array([n] * len(found), pa.int32())]
-                        columns += [pa.array(found.astype(np.int64)), pa.array(times.astype(np.int64))]
-                        yield pa.RecordBatch.from_arrays(columns, ["language", "size", "gram", "n"])
-
-    counted = sample.select("language", "text").mapInArrow(count, "language string, size int, gram long, n long")
+                        found = np.unique(grams(data, n)[inside], return_counts=True)
+                        counts[name, n] = _summed(counts[name, n], found) if (name, n) in counts else found
+        for (name, n), (found, times) in counts.items():
+            columns = [pa.array([name] * len(found)), pa.array([n] * len(found), pa.int32())]
+            columns += [pa.array(found.astype(np.int64)), pa.array(times.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["language", "size", "gram", "n"])
+
+    # The sample is bounded, so a few tasks can count it; with more, each would return most sequences again.
+    sample = sample.select("language", "text").repartition(COUNTING_TASKS)
+    counted = sample.mapInArrow(count, "language string, size int, gram long, n long")
     table = counted.groupBy("language", "size", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages, index = np.unique(np.asarray(table["language"].to_pylist(), str), return_inverse=True)
     columns = [np.asarray(table[c]) for c in ("size", "gram", "n")]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import collections
+import glob
+import gzip
 import hashlib
+import io
 import math
 import random
 import zlib
@@ -261,3 +264,58 @@ def test_archives_round_trip(spark, scratch):
     assert bytes(found["<urn:page:1>"].payload).decode() == "<p>é</p>" and found["<urn:page:3>"].payload_length == 9
     assert found["<urn:page:1>"].payload_digest == warc.payload_digest("<p>é</p>".encode())
     assert records.where("record_type = 'revisit' AND record_id = '<urn:page:5>'").count() == 1
+
+
+@pytest.fixture
+def archive(spark, scratch):
+    """An archive of three made-up pages and the path of its only file."""
+    warc.register(spark)
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"<p>{prose(i, 3_000)}</p>") for i in range(3)], "page_id long, url string, html string")
+    warc.records_of_pages(pages).coalesce(1).write.format("warc").mode("append").save(scratch)
+    return scratch, glob.glob(f"{scratch}/*.warc.gz")[0]
+
+
+def test_damaged_payloads_are_errors_when_payloads_are_read(spark, archive):
+    folder, path = archive
+    data = gzip.decompress(open(path, "rb").read())
+    at = data.index(b"<p>") + 500
+    with open(path, "wb") as file:
+        file.write(warc.compressed(data[:at] + b"?" + data[at + 1 : data.index(b"WARC/1.1", at)]))
+    headers = spark.read.format("warc").schema("record_id string, payload_length long")
+    assert headers.load(folder).count() == 1
+    for reader in (headers.option("verify", "true"), spark.read.format("warc")):
+        with pytest.raises(Exception, match="differs from its header"):
+            reader.load(folder).collect()
+
+
+def test_archives_of_other_writers_can_be_read(spark, archive):
+    folder, path = archive
+    data = open(path, "rb").read()
+    records = [b"WARC/1.1" + r for r in gzip.decompress(data).split(b"WARC/1.1")[1:]]
+    with open(f"{folder}/plain.warc", "wb") as file:
+        file.write(b"".join(records))
+    with open(f"{folder}/other.warc.gz", "wb") as file:
+        file.write(b"".join(gzip.compress(r) for r in records))
+    found = spark.read.format("warc").load(folder).drop("date").distinct()
+    assert spark.read.format("warc").load(folder).count() == 9 and found.count() == 3
+    assert spark.read.format("warc").load(folder).where("record_id = '<urn:page:2>'").count() == 3
+
+
+def test_selecting_headers_passes_over_payloads(archive):
+    """Less than half of the file is read when only the last record is wanted."""
+    _, path = archive
+    with open(path, "rb") as file:
+        read = []
+        whole = warc.Member.readinto
+        counted = type("Counted", (warc.Member,), {"readinto": lambda self, b: read.append(n := whole(self, b)) or n})
+        member = counted(file)
+        with io.BufferedReader(member, 512) as record:
+            warc.read_record(record, {"record_id": {"none"}}, True)
+            member.leave()
+        assert file.tell() == member.end and sum(read) <= 1024
+
+
+def test_learned_costs_do_not_depend_on_the_number_of_tasks(spark):
+    rows = spark.createDataFrame([("ab"[i % 2], prose(i, 60)) for i in range(200)], "lang string, text string")
+    few, many = (language_ppm.learn_languages(rows.repartition(parts)) for parts in (2, 60))
+    assert all(np.array_equal(x, y) for x, y in zip(few.costs, many.costs, strict=True))

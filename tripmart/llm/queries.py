@@ -86,12 +86,15 @@ def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every page to web archives, repeated payloads as revisits, and list the records from their headers."""
+    """Write every page to web archives, repeated payloads as revisits, and list the records read back.
+
+    Every stored payload is compared with the length and digest in its header.
+    """
     warc.register(spark)
     target = scratch_folder(spark, "archives")
     warc.records_of_pages(read_table(spark, folder, "pages")).write.format("warc").mode("append").save(target)
     headers = "record_type string, record_id string, payload_digest string, payload_length long, refers_to string"
-    records = spark.read.format("warc").schema(headers).load(target)
+    records = spark.read.format("warc").option("verify", "true").schema(headers).load(target)
     number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(
         number("record_id").alias("page_id"),

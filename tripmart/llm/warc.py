@@ -9,10 +9,19 @@ columns are pushed down: headers are parsed first, and the payload of a record
 that fails them is passed over without being read.  So are all payloads if the
 schema given to ``spark.read.schema(...)`` has no ``payload``.
 
+With ``option("verify", "true")``, or if payloads are returned, the payload of
+every selected response is read and its length and digest are compared with the
+headers.  A difference is an error, so damage doesn't go unseen.
+
+Each record is compressed on its own.  The length of the compressed record
+stands in its gzip header (the field ``sl``), so a reader inflates the WARC
+header alone and jumps to the next record.  Plain files, and compressed ones of
+other writers, can be read as well.
+
 Writing starts a new file whenever ``FILE_BYTES`` are reached, which bounds
 what one reading task gets.  Files appear under their names when the whole job
 has succeeded.  A null payload is stored as an empty one; a null URL or
-reference has no header line and is read as null.
+reference has no header line and is read as null.  Repeated record ids are kept.
 """
 
 from __future__ import annotations
@@ -21,8 +30,10 @@ import base64
 import datetime as dt
 import hashlib
 import io
+import struct
 import urllib.parse
 import uuid
+import zlib
 from dataclasses import dataclass
 from typing import Iterator
 
@@ -56,6 +67,10 @@ HEADERS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
 READ_BYTES = 64 << 10
+COMPRESSION = 3
+# A gzip header with an extra field: magic number, method and flags, time, 2 unused bytes, size of the extra
+# field, its name and size, and the record's compressed and plain length.
+MEMBER = struct.Struct("<4sIBBH2sHII")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -86,6 +101,53 @@ def format_record(row: dict, date: str) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
+def compressed(record: bytes) -> bytes:
+    """A record as a gzip member that tells its own length."""
+    deflate = zlib.compressobj(COMPRESSION, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    plain = len(record) % 2**32
+    head = MEMBER.pack(b"\x1f\x8b\x08\x04", 0, 0, 255, 12, b"sl", 8, MEMBER.size + len(body) + 8, plain)
+    return head + body + struct.pack("<II", zlib.crc32(record), plain)
+
+
+class Member(io.RawIOBase):
+    """The plain bytes of one gzip member of a file, inflated as they are read."""
+
+    def __init__(self, file):
+        self.file, self.start = file, file.tell()
+        head = file.read(MEMBER.size)
+        known = len(head) == MEMBER.size and MEMBER.unpack(head)[5] == b"sl" and head[3] == 4
+        self.end = self.start + MEMBER.unpack(head)[7] if known else None
+        self.inflate = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        self.waiting, self.given = head, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.given
+
+    def readinto(self, buffer) -> int:
+        while not self.inflate.eof:
+            if not self.waiting and not (chunk := self.file.read(READ_BYTES)):
+                raise EOFError("the archive ends within a record")
+            data = self.inflate.decompress(self.waiting or chunk, len(buffer))
+            self.waiting = self.inflate.unconsumed_tail
+            if data:
+                buffer[: len(data)] = data
+                self.given += len(data)
+                return len(data)
+        return 0
+
+    def leave(self) -> None:
+        """Move the file to the next member."""
+        if self.end is None:
+            while self.read(READ_BYTES):
+                pass
+            self.end = self.file.tell() - len(self.inflate.unused_data)
+        self.file.seek(self.end)
+
+
 QUOTED_AS_IS = "".join(map(chr, range(0x21, 0x7F)))
 
 
@@ -101,17 +163,41 @@ def read_header(file) -> dict[str, str] | None:
     return fields
 
 
+def read_record(file, wanted: dict[str, set], payloads: bool) -> tuple[dict | None, int]:
+    """The record at the file's position, None if a header column lacks the ``wanted`` values, and where its body ends.
+
+    ``payloads``: whether to read the payload and compare it with the headers.
+    """
+    fields = read_header(file)
+    end = file.tell() + int(fields["content-length"])
+    row = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
+    if not all(row[column] in values for column, values in wanted.items()):
+        return None, end
+    http = read_header(file) if fields.get("content-type", "").startswith("application/http") else {}
+    left = end - file.tell()
+    row["payload_length"], row["payload"] = int((http or {}).get("content-length", left)), None
+    if payloads and row["record_type"] != "revisit":
+        row["payload"] = payload = file.read(left)
+        if len(payload) != row["payload_length"] or row["payload_digest"] not in (None, payload_digest(payload)):
+            raise ValueError(f"payload of {row['record_id']} differs from its header")
+    return row, end
+
+
 def read_records(file, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
-    """Records of an open archive whose header columns have the ``wanted`` values."""
-    while (fields := read_header(file)) is not None:
-        end = file.tell() + int(fields["content-length"])
-        row = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
-        if all(row[column] in values for column, values in wanted.items()):
-            http = read_header(file) if fields.get("content-type", "").startswith("application/http") else {}
-            row["payload_length"] = int((http or {}).get("content-length", end - file.tell()))
-            row["payload"] = file.read(end - file.tell()) if payloads and row["record_type"] != "revisit" else None
+    """Records of an open archive, compressed or not, whose header columns have the ``wanted`` values."""
+    while magic := file.peek(2)[:2]:
+        if magic == b"\x1f\x8b":
+            member = Member(file)
+            with io.BufferedReader(member, READ_BYTES) as record:
+                row, _ = read_record(record, wanted, payloads)
+                if payloads and row:
+                    record.read()  # to the end, where gzip has its own checksum
+                member.leave()
+        else:
+            row, end = read_record(file, wanted, payloads)
+            file.seek(end + 4)
+        if row:
             yield row
-        file.seek(end + 4)
 
 
 @dataclass
@@ -120,8 +206,9 @@ class ArchiveFile(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, folder: str, columns: list[str], schema: pa.Schema):
+    def __init__(self, folder: str, columns: list[str], schema: pa.Schema, verify: bool):
         self.folder, self.columns, self.schema = folder, columns, schema
+        self.payloads = verify or "payload" in columns
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters):
@@ -136,7 +223,7 @@ class WarcReader(DataSourceReader):
     def partitions(self):
         files, root = fs.FileSystem.from_uri(self.folder)
         found = files.get_file_info(fs.FileSelector(root))
-        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc")]
+        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not isinstance(partition, ArchiveFile):
@@ -144,9 +231,9 @@ class WarcReader(DataSourceReader):
         files, _ = fs.FileSystem.from_uri(self.folder)
         rows, size = [], 0
         with io.BufferedReader(files.open_input_file(partition.path), READ_BYTES) as file:
-            for row in read_records(file, self.wanted, "payload" in self.columns):
+            for row in read_records(file, self.wanted, self.payloads):
                 rows.append({c: row[c] for c in self.columns})
-                size += 500 + len(row["payload"] or b"")
+                size += 500 + len(rows[-1].get("payload") or b"")
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, self.schema)
                     rows, size = [], 0
@@ -178,7 +265,7 @@ class WarcWriter(DataSourceArrowWriter):
                         out.close()
                     paths.append(f"{root}/.{uuid.uuid4().hex}.draft")
                     out, size = files.open_output_stream(paths[-1], buffer_size=1 << 20), 0
-                size += out.write(format_record(batch.slice(i, 1).to_pylist()[0], self.date))
+                size += out.write(compressed(format_record(batch.slice(i, 1).to_pylist()[0], self.date)))
         if out:
             out.close()
         return Drafts(paths)
@@ -187,7 +274,7 @@ class WarcWriter(DataSourceArrowWriter):
         files, _ = fs.FileSystem.from_uri(self.folder)
         for path in (p for m in messages if m for p in m.paths):
             folder, _, name = path.rpartition("/")
-            files.move(path, f"{folder}/{name.strip('.').removesuffix('.draft')}.warc")
+            files.move(path, f"{folder}/{name.strip('.').removesuffix('.draft')}.warc.gz")
 
     def abort(self, messages) -> None:
         files, _ = fs.FileSystem.from_uri(self.folder)
@@ -206,7 +293,8 @@ class WarcDataSource(DataSource):
     def reader(self, schema) -> WarcReader:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        return WarcReader(self.options["path"], schema.names, to_arrow_schema(schema))
+        verify = self.options.get("verify", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema.names, to_arrow_schema(schema), verify)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import mismatches
 from tests.conftest import duck
-from tripmart.operators import analytics, cleaning, demand, fleet, marts, quality, reports
+from tripmart.operators import analytics, cleaning, demand, fares, fleet, marts, places, quality, reports
 from tripmart.plans import jobs
 from tripmart.plans import queries as q
 
@@ -65,6 +65,9 @@ CASES = {
     "out_of_period_trips": (q.out_of_period_trips, quality.OUT_OF_PERIOD_TRIPS_SQL),
     "licence_code_audit": (q.licence_code_audit, quality.LICENCE_CODE_AUDIT_SQL),
     "raw_schema_check": (q.raw_schema_check, quality.RAW_SCHEMA_CHECK_SQL),
+    "airport_route_demand": (q.airport_route_demand, places.AIRPORT_ROUTE_DEMAND_SQL),
+    "route_class_comparison": (q.route_class_comparison, places.ROUTE_CLASS_COMPARISON_SQL),
+    "like_for_like_fares": (q.like_for_like_fares, fares.LIKE_FOR_LIKE_FARES_SQL),
     "poolable_trips": (q.poolable_trips, fleet.POOLABLE_TRIPS_SQL),
     "trips_under_way": (q.trips_under_way, fleet.TRIPS_UNDER_WAY_SQL),
     "weather_holiday_demand": (q.weather_holiday_demand, demand.WEATHER_HOLIDAY_DEMAND_SQL),

@@ -19,9 +19,13 @@ AIRPORT, CORE, UNKNOWN_BOROUGH = "Airport", "Core", "Unknown"
 def airport_route_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Demand, fares and minutes per airport, direction, borough of the other end and provider.
 
-    A trip between two airports counts once in each direction.
+    A trip between two airports counts once in each direction.  Trips are
+    added up per provider and pair of zones; all else works on these sums.
     """
-    totals = silver.groupBy("provider").agg(F.count("*").alias("_all"))
+    pairs = silver.groupBy("provider", "pickup_location_id", "dropoff_location_id").agg(
+        F.count("*").alias("n"), F.sum("fare_amount").alias("fares"), F.sum("trip_duration_minutes").alias("minutes")
+    )
+    totals = pairs.groupBy("provider").agg(F.sum("n").alias("_all"))
     airports = zones.where(F.col("service_zone") == AIRPORT).select(
         F.col("zone_id").alias("airport_zone_id"), F.col("zone_name").alias("airport_name")
     )
@@ -30,13 +34,16 @@ def airport_route_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
     ends = F.array(
         end("from", "pickup_location_id", "dropoff_location_id"), end("to", "dropoff_location_id", "pickup_location_id")
     )
-    trips = silver.select("provider", "fare_amount", "trip_duration_minutes", F.explode(ends).alias("e"))
-    trips = trips.select("provider", "fare_amount", "trip_duration_minutes", "e.*")
     routes = (
-        trips.join(airports, F.col("here") == F.col("airport_zone_id"))
+        pairs.select("provider", "n", "fares", "minutes", F.inline(ends))
+        .join(airports, F.col("here") == F.col("airport_zone_id"))
         .join(boroughs, F.col("there") == F.col("_zone"), "left")
         .groupBy("airport_zone_id", "airport_name", "direction", F.coalesce("borough", F.lit(UNKNOWN_BOROUGH)).alias("borough"), "provider")
-        .agg(F.count("*").alias("rides"), F.avg("fare_amount").alias("avg_fare"), F.avg("trip_duration_minutes").alias("avg_duration_min"))
+        .agg(
+            F.sum("n").alias("rides"),
+            (F.sum("fares") / F.sum("n")).alias("avg_fare"),
+            (F.sum("minutes") / F.sum("n")).alias("avg_duration_min"),
+        )
     )
     return routes.join(totals, "provider").select(
         F.col("airport_zone_id").cast("bigint").alias("airport_zone_id"),

@@ -35,6 +35,9 @@ REJECTED_COLUMNS = (
     "fare_amount",
 )
 
+# Size of the sketches that count different values: a standard error of 0.8 %.
+DISTINCT_SKETCH = 14
+
 # Columns read from the yellow files for a raw yellow scan, with their types.
 RAW_YELLOW_SCAN_SCHEMA = T.StructType(
     [
@@ -120,6 +123,33 @@ def duplicate_summary(raw: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def column_profile(raw: DataFrame, dataset: str) -> DataFrame:
+    """One row per column of a file: rows, nulls, about how many different values, and a number's range.
+
+    One pass over the file.  NaN is a value, but no part of a range.  The
+    different values are counted within 5 %.
+    """
+    profiles = []
+    for field in raw.schema.fields:
+        column = F.col(f"`{field.name}`")
+        fraction = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+        # One NaN and one zero, whatever their bits; a sign in front, as sketches leave out empty texts.
+        value = F.when(F.isnan(column), float("nan")).otherwise(column + 0.0) if fraction else column
+        value = F.concat(F.lit("="), value.cast("string"))
+        number = F.when(~F.isnan(column), column) if fraction else column
+        numeric = isinstance(field.dataType, T.NumericType)
+        profiles.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(column.isNull()).alias("null_count"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_SKETCH)).alias("distinct_count"),
+                *[(f(number) if numeric else F.lit(None)).cast("double").alias(n) for f, n in ((F.min, "min_value"), (F.max, "max_value"))],
+            )
+        )
+    return raw.agg(F.array(*profiles).alias("profiles")).select(F.lit(dataset).alias("dataset"), F.inline("profiles"))
+
+
 def month_of_dataset(dataset: str) -> _dt.date:
     """First day of the month a ``<feed>_<year>_<month>`` dataset covers."""
     parts = dataset.rsplit("_", 2)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, FHVHV, YELLOW, feed_named
-from tripmart.operators import analytics, cleaning, demand, fleet, marts, network, places, quality, reports, ride_hail
+from tripmart.operators import analytics, cleaning, demand, fares, fleet, marts, network, places, quality, reports, ride_hail
 from tripmart.plans import fare_summaries, jobs, load
 from tripmart.plans.workspace import checkpoint_root, scratch_path
 from tripmart.sources.files import exists
@@ -386,6 +386,16 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, quality.SCHEMA_CHECK_SCHEMA)
 
 
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, variety and range of every column of each readable manifest dataset."""
+    profiles = []
+    for entry in read_manifest(spark, source_dir).orderBy("name").collect():
+        uri = resolve_uri(source_dir, entry.uri)
+        if exists(spark, uri):
+            profiles.append(quality.column_profile(spark.read.parquet(uri), entry.name))
+    return quality.union_all(profiles)
+
+
 def land_raw_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every manifest dataset into a new, empty raw layer; one status row each."""
     lake = new_lake(spark, "landing")
@@ -483,3 +493,16 @@ def fare_quantiles_updated(spark: SparkSession, source_dir: str) -> DataFrame:
     for month in sorted({name.split("_", 1)[1] for name in files}):
         fare_summaries.update_fare_summaries(spark, lake, {n: f for n, f in files.items() if n.endswith(month)})
     return fare_summaries.fare_quantiles(spark, lake)
+
+
+# --- fares -----------------------------------------------------------------------
+
+
+def upfront_fare_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fares of the last week of February 2024 as they could have been quoted before each trip."""
+    return fares.upfront_fare_estimate(valid_trips(spark, source_dir), "2024-01-01", "2024-02-23", "2024-03-01")
+
+
+def like_for_like_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean fares of every two providers on the same routes at the same hours."""
+    return fares.like_for_like_fares(valid_trips(spark, source_dir))

@@ -224,6 +224,35 @@ def test_near_duplicates_equal_brute_force(spark, docs, none):
     assert shingle_join.near_duplicates(none).count() == 0
 
 
+def test_repeated_keys_link_with_every_version(spark):
+    """Made-up texts: key 5 has two versions, one near a text of key 2, the other near one of key 3; key 7 has two equal rows."""
+    one, two = prose(1, 200), prose(2, 200)
+    rows = [(5, one), (5, two), (3, two + " more"), (2, one + " more"), (7, prose(3, 90)), (7, prose(3, 90)), (None, one), (None, one)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = shingle_join.near_duplicates(table).where("doc_id IS NOT NULL").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(2, 2), (3, 2), (5, 2), (7, 7)}
+    kept = shingle_join.keep_one_of_each_group(table).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 2, 7]
+
+
+def test_near_copies_are_compared_once_each(spark, monkeypatch):
+    """Made-up groups of 300 and 1,200 near copies: the comparisons grow with the group, not with its square."""
+    shipped = []
+    whole = shingle_join._compared
+
+    def counting(visits, *rest):
+        shipped.append(visits.count())
+        return whole(visits, *rest)
+
+    monkeypatch.setattr(shingle_join, "_compared", counting)
+    base = prose(9, 250).split()
+    for n in (300, 1_200):
+        copies = [(i, " ".join([*base[: i % 240], f"w{i}", *base[i % 240 :]])) for i in range(n)]
+        found = shingle_join.near_duplicates(spark.createDataFrame(copies, "doc_id long, text string"))
+        assert {r.component_id for r in found.collect()} == {0}
+    assert sum(shipped[:2]) <= 1.5 * 300 and sum(shipped[2:]) <= 1.5 * 1_200
+
+
 def test_leaks_are_found_also_when_paraphrased(spark, docs, none):
     items = [(i, prose(500 + i, 30)) for i in range(6)] + [(9, None), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -11,10 +11,14 @@ are what links connect.  The join follows the token-group matrix:
    done.  The sample of a text is larger than what it may lack, by eight
    standard deviations at least, so no link is lost.
 3. The rest is partitioned into groups of similar texts (equal most
-   frequent shingle), cut into blocks of about ``BLOCK``.  The matrix lists the blocks in
-   which each sampled shingle occurs.  Each text looks up its rarest shared
-   shingles, as many as it takes to meet every block it may have a link into.
-4. For the blocks found, whole sets are compared: first with the union of all
+   frequent shingle).  Every text is compared with one of its group, the first.
+   Those that link to it are held together by it and needn't be compared with
+   each other; with thousands of near copies that leaves one comparison each.
+4. Groups are cut into blocks of about ``BLOCK``, those texts apart from the
+   others.  The matrix lists the blocks in which each sampled shingle occurs.
+   Each text looks up its rarest shared shingles, as many as it takes to meet
+   every block it may have a link into.
+5. For the blocks found, whole sets are compared: first with the union of all
    sets in the block, which bounds every similarity, then with its members.
    Only as many links are returned as hold the texts together.
 
@@ -41,6 +45,7 @@ from tripmart.llm.texts import add_text_columns, text_hashes, window_hashes, win
 BLOCK = 256
 # Width of the safety margin of a sample, in shares of the square root of its text's size.
 MARGIN = 4.0
+NO_CORE = -1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -115,17 +120,40 @@ def _links(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
+def _compared(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links found by ``visits(id, block)`` to the members ``(id, block)`` of blocks.
+
+    Each block is opened once for about ``BLOCK`` visiting texts.
+    """
+    turns = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).alias("turns"))
+    visits = visits.join(turns, "block").select("id", "block", F.pmod(F.xxhash64("id"), "turns").alias("turn"))
+    opened = visits.select("block", "turn").distinct().join(members, "block").join(sets, "id")
+    opened = opened.select("block", "turn", "id", "shingles").toDF("opened", "at", "id", "shingles")
+    pairs = visits.join(sets, "id").groupBy("block", "turn").cogroup(opened.groupBy("opened", "at"))
+    return pairs.applyInArrow(lambda q, m: _links(q, m, percent), "a long, b long")
+
+
+def _equal_keys(sampled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between the classes of rows with the same key."""
+    repeated = sampled.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    theirs = sampled.join(repeated, "id").select(F.col("id").alias("key"), "_set").join(classes.select("_set", "id"), "_set")
+    least = theirs.groupBy("key").agg(F.min("id").alias("b"))
+    return theirs.join(least, "key").where("id <> b").select(F.col("id").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)`` of every row: the smallest key that links connect it with.
 
     Keys are integers.  A row with a null key can be in no group and gets a
-    null component; rows with equal keys are in one group if either is.
+    null component; rows with equal keys are one text with several versions,
+    each of which can link.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("_version"))
     sampled = stored(add_text_columns(rows, "text", SAMPLE, lambda: lambda t: _sampled(t, size, percent)).drop("text"), "samples")
     found = sampled.where("n_shingles > 0 AND id IS NOT NULL").groupBy("_set")
-    classes = found.agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "_own", "_sample")))
-    classes = stored(classes, "classes")
+    first = F.min(F.struct("id", "_version")).alias("first")
+    classes = found.agg(first, *(F.first(c).alias(c) for c in ("n_shingles", "_own", "_sample")))
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
 
     listed = classes.select("id", "_own", F.posexplode("_sample").alias("place", "shingle"))
     listed = listed.select("shingle", "id", (F.col("place") < F.col("_own")).alias("own"))
@@ -135,49 +163,65 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     lacking = F.floor((100 - percent) * F.col("n_shingles") / 100)
     counted = shared.where("own").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
     spare = lacking - (F.col("_own") - F.size("rarest"))
-    open_ = classes.select("id", "n_shingles", "_own").join(counted, "id").where(spare >= 0)
+    open_ = classes.select("id", "first", "n_shingles", "_own").join(counted, "id").where(spare >= 0)
     open_ = open_.select(
         "id",
+        "first",
         "n_shingles",
         F.element_at("rarest.shingle", -1).alias("group"),
         F.slice("rarest.shingle", 1, (spare + 1).cast("int")).alias("probes"),
     )
-    sizes = open_.groupBy("group").agg(F.count("*").alias("in_group"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("in_group") / BLOCK))
-    open_ = stored(open_.join(sizes, "group").withColumn("block", F.xxhash64("group", part)).drop("group"), "open-classes")
-
-    matrix = shared.join(open_.select("id", "n_shingles", "block"), "id").groupBy("shingle", "block")
-    matrix = matrix.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    wanted = open_.select("id", "n_shingles", "in_group", F.col("block").alias("home"), F.explode("probes").alias("shingle"))
-    n = F.col("n_shingles")
-    fits = (100 * F.col("most") >= percent * n) & (percent * F.col("least") <= 100 * n)
-    # A link is found from both of its ends, so one direction is enough.
-    direction = (F.col("home") < F.col("block")) | ((F.col("home") == F.col("block")) & (F.col("in_group") > 1))
-    visits = stored(wanted.join(matrix, "shingle").where(fits & direction).select("id", "block").distinct(), "visits")
-    # Each block is opened once for about BLOCK visiting texts.
-    turns = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).alias("turns"))
-    visits = visits.join(turns, "block").select("id", "block", F.pmod(F.xxhash64("id"), "turns").alias("turn"))
+    open_ = stored(open_, "open-classes")
 
-    needed = visits.select("id").union(open_.join(visits.select("block").distinct(), "block").select("id")).distinct()
     whole = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
-    texts = rows.join(needed, "id").dropDuplicates(["id"])
+    wanted = open_.select(F.col("id").alias("class"), F.col("first.id").alias("id"), F.col("first._version").alias("_version"))
+    texts = rows.join(wanted, ["id", "_version"]).dropDuplicates(["id", "_version"]).select(F.col("class").alias("id"), "text")
     sets = add_text_columns(texts, "text", whole, lambda: lambda t: {"shingles": list(shingle_sets(t, size))}).drop("text")
     sets = stored(sets, "shingle-sets")
-    queries = visits.join(sets, "id")
-    members = visits.select("block", "turn").distinct().join(open_.select("id", "block"), "block").join(sets, "id")
-    members = members.select("block", "turn", "id", "shingles").toDF("opened", "at", "id", "shingles")
-    links = queries.groupBy("block", "turn").cogroup(members.groupBy("opened", "at"))
-    components = smallest_reachable(links.applyInArrow(lambda q, m: _links(q, m, percent), "a long, b long"))
-
-    groups = classes.select("_set", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.select("_set", F.coalesce("component", "id").alias("component_id"))
+
+    heads = open_.groupBy("group").agg(F.min("id").alias("head"), F.count("*").alias("in_group")).where("in_group > 1")
+    followers = open_.select("id", F.col("group").alias("block")).join(heads.select(F.col("group").alias("block"), "head"), "block")
+    near = _compared(followers.where("id <> head").select("id", "block"), heads.select(F.col("head").alias("id"), F.col("group").alias("block")), sets, percent)
+    near = stored(near, "links-to-heads")
+
+    # A text's core is the head that it links to, or NO_CORE.
+    cores = near.select(F.col("a").alias("id"), F.col("b").alias("core"))
+    cores = cores.union(near.select("b", "b").distinct())
+    placed = open_.join(cores, "id", "left").fillna(NO_CORE, ["core"])
+    placed = placed.join(placed.groupBy("group", "core").agg(F.count("*").alias("alike")), ["group", "core"])
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("alike") / BLOCK))
+    placed = stored(placed.withColumn("block", F.xxhash64("group", "core", part)), "placed-classes")
+
+    matrix = shared.join(placed.select("id", "n_shingles", "block", "core"), "id").groupBy("shingle", "block")
+    matrix = matrix.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.first("core").alias("its_core"))
+    probes = placed.select("id", "n_shingles", "alike", "core", F.col("block").alias("home"), F.explode("probes").alias("shingle"))
+    n = F.col("n_shingles")
+    fits = (100 * F.col("most") >= percent * n) & (percent * F.col("least") <= 100 * n)
+    apart = (F.col("core") == NO_CORE) | (F.col("core") != F.col("its_core"))
+    # A link is found from both of its ends, so one direction is enough.
+    direction = (F.col("home") < F.col("block")) | ((F.col("home") == F.col("block")) & (F.col("alike") > 1))
+    visits = stored(probes.join(matrix, "shingle").where(fits & apart & direction).select("id", "block").distinct(), "visits")
+    links = _compared(visits, placed.select("id", "block"), sets, percent)
+    components = smallest_reachable(links.union(near).union(_equal_keys(sampled, classes)))
+
+    keys = classes.select("_set", "id", F.col("first.id").alias("first"))
+    linked = components.withColumnRenamed("node", "id").join(keys, "id")
+    linked = linked.join(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+    groups = keys.join(linked.select("id", "component_id"), "id", "left")
+    groups = groups.select("_set", F.coalesce("component_id", "first").alias("component_id"))
     result = sampled.select("id", "n_shingles", "_set").join(groups, "_set", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return result.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the row of the smallest key from each group; ungrouped rows and null keys stay."""
+    """``docs`` with only one row of the smallest key from each group; rows with a null key stay."""
     found = near_duplicates(docs, size, percent, key, text)
     extra = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(extra, key, "left_anti").select(docs.columns)
+    kept = docs.join(extra, key, "left_anti").select(docs.columns)
+    repeated = docs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key)
+    repeated = stored(repeated, "repeated-keys")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").select(docs.columns).union(once.select(docs.columns))

@@ -56,3 +56,12 @@ def test_bad_report_parameters_fail(spark, sf001, scratch, capsys):
         main(["report", "top_routes", "--lake", lake, "--limit", "500"], spark=spark)
     with pytest.raises(ValueError):
         main(["report", "rides_per_day", "--lake", lake, "--start-date", "08/01/2024"], spark=spark)
+
+
+def test_load_accounts_for_the_manifest(spark, sf001, scratch, capsys):
+    main(["load", "--source", sf001, "--lake", scratch], spark=spark)
+    ledger = lines(capsys)
+    assert {r["name"] for r in ledger if r["status"] == "failed"} == {"fhvhv_2023_12"}
+    assert all(r["raw_rows"] == r["valid_trips"] + r["rejected_rows"] for r in ledger if r["status"] == "landed")
+    main(["analyze", "trips_under_way", "--lake", scratch], spark=spark)
+    assert all(r["peak_trips"] >= r["avg_trips"] > 0 for r in lines(capsys))

@@ -1,9 +1,9 @@
-"""Command line: land, refresh, update, merge, report, analyze and stream.
+"""Command line: land, refresh, load, update, report, analyze and stream.
 
     python -m tripmart land    --source s3a://bucket/incoming --lake s3a://bucket/trips
     python -m tripmart refresh --lake s3a://bucket/trips
     python -m tripmart update  --lake s3a://bucket/trips --dataset yellow_2024_03
-    python -m tripmart merge   --lake s3a://bucket/trips --dataset yellow_2024_03
+    python -m tripmart load    --source s3a://bucket/incoming --lake s3a://bucket/trips
     python -m tripmart report  rides_per_day --lake s3a://bucket/trips --provider uber
     python -m tripmart analyze zone_leader --lake s3a://bucket/trips
     python -m tripmart stream-clean  --incoming ... --silver ... --checkpoint ...
@@ -13,7 +13,8 @@ The Spark session takes its settings from the environment (spark-defaults,
 ``PYSPARK_SUBMIT_ARGS``); with ``spark-submit``, submit a script that calls
 ``tripmart.__main__.main()``.  Status tables and reports are printed as JSON
 lines.  ``refresh`` cleans every dataset landed in ``<lake>/raw`` and fails
-when gold does not reconcile with silver.
+when gold does not reconcile with silver; ``load`` lands, cleans and aggregates
+what the manifest lists.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from typing import Optional, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.feeds import FEEDS, feed_of_dataset
-from tripmart.operators import analytics, marts, reports
+from tripmart.operators import analytics, fares, fleet, marts, reports
 from tripmart.plans import incremental, jobs
+from tripmart.plans.load import load_from_manifest
 from tripmart.sources import landing
 from tripmart.sources.lake import Lake, read_gold
 from tripmart.sources.raw import read_manifest
@@ -67,6 +69,9 @@ ANALYSES = {
     "fare_quantiles_by_provider": analytics.fare_quantiles_by_provider,
     "duration_quantiles_by_hour": analytics.duration_quantiles_by_hour,
     "all_routes_summary": marts.all_routes,
+    "like_for_like_fares": fares.like_for_like_fares,
+    "poolable_trips": fleet.poolable_trips,
+    "trips_under_way": fleet.trips_under_way,
 }
 
 
@@ -92,6 +97,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--source", required=True, help="folder with the manifest and the monthly files")
     p.add_argument("--lake", required=True)
 
+    p = sub.add_parser("load", help="land, clean and aggregate every dataset of the manifest, accounting for its rows")
+    p.add_argument("--source", required=True, help="folder with the manifest and the monthly files")
+    p.add_argument("--lake", required=True)
+
     p = sub.add_parser("refresh", help="clean landed raw data into silver and rebuild gold")
     p.add_argument("--lake", required=True)
 
@@ -132,6 +141,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> Optional[DataFrame]:
     if args.command == "land":
         lake = Lake(args.lake)
         return landing.land_raw(spark, read_manifest(spark, args.source), args.source, lake.raw_root)
+    if args.command == "load":
+        return load_from_manifest(spark, read_manifest(spark, args.source), args.source, Lake(args.lake))
     if args.command == "refresh":
         lake = Lake(args.lake)
         counts = jobs.refresh_all_job(spark, lake, landed_datasets(spark, lake))

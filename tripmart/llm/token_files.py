@@ -23,6 +23,8 @@ import json
 import os
 import uuid
 import zlib
+from contextlib import ExitStack, contextmanager
+from itertools import chain
 from typing import Callable, Iterator
 
 import numpy as np
@@ -77,14 +79,16 @@ class ByteLevelEncoder:
         return self.memory.ids(chunks_of(texts))
 
 
-def _store(folder: str, name: str, *parts: bytes) -> None:
+@contextmanager
+def _stored(folder: str, *names: str) -> Iterator[list]:
+    """Open files to write to, which get their names when all of them are complete."""
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
-    draft = f"{root}/.{name}-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as out:
-        for part in parts:
-            out.write(part)
-    files.move(draft, f"{root}/{name}")
+    drafts = [f"{root}/.{name}-{uuid.uuid4().hex}" for name in names]
+    with ExitStack() as stack:
+        yield [stack.enter_context(files.open_output_stream(draft, buffer_size=1 << 20)) for draft in drafts]
+    for draft, name in zip(drafts, names):
+        files.move(draft, f"{root}/{name}")
 
 
 def _load(folder: str, name: str, kind: str) -> np.ndarray:
@@ -111,25 +115,26 @@ def write_tokens(
     width = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
 
     def write(batches):
-        encoder, part = ByteLevelEncoder(shared.value), TaskContext.get().partitionId()
-        ids, starts, keys, total = [], [np.zeros(1, np.int64)], [], 0
-        for batch in batches:
-            for rows in text_slices(batch, "text"):
-                found, at = encoder.encode(plain_array(rows["text"]))
-                ends = at[1:] + np.arange(1, len(at))
-                with_end = np.full(len(found) + len(at) - 1, end_id, width)
-                inside = np.ones(len(with_end), bool)
-                inside[ends - 1] = False
-                with_end[inside] = found
-                ids.append(with_end.tobytes())
-                starts.append(total + ends)
-                keys.append(np.asarray(rows["key"].fill_null(int(NO_KEY))).astype("<i8"))
-                total += len(with_end)
-        if keys:
-            _store(folder, f"tokens-{part}.bin", *ids)
-            _store(folder, f"starts-{part}.bin", np.concatenate(starts).astype("<i8").tobytes())
-            _store(folder, f"keys-{part}.bin", np.concatenate(keys).tobytes())
-            yield pa.RecordBatch.from_pydict({"part": [part], "docs": [sum(map(len, keys))], "tokens": [total]})
+        first = next((b for b in batches if b.num_rows), None)
+        if first is None:
+            return
+        encoder, part, n_docs, total = ByteLevelEncoder(shared.value), TaskContext.get().partitionId(), 0, 0
+        # Everything goes to the files as it comes, so memory doesn't grow with the partition.
+        with _stored(folder, *(f"{kind}-{part}.bin" for kind in ("tokens", "starts", "keys"))) as (tokens, starts, keys):
+            starts.write(np.zeros(1, "<i8").tobytes())
+            for batch in chain([first], batches):
+                for rows in text_slices(batch, "text"):
+                    found, at = encoder.encode(plain_array(rows["text"]))
+                    ends = at[1:] + np.arange(1, len(at))
+                    with_end = np.full(len(found) + len(at) - 1, end_id, width)
+                    inside = np.ones(len(with_end), bool)
+                    inside[ends - 1] = False
+                    with_end[inside] = found
+                    tokens.write(with_end.tobytes())
+                    starts.write((total + ends).astype("<i8").tobytes())
+                    keys.write(np.asarray(rows["key"].fill_null(int(NO_KEY))).astype("<i8").tobytes())
+                    total, n_docs = total + len(with_end), n_docs + len(rows)
+        yield pa.RecordBatch.from_pydict({"part": [part], "docs": [n_docs], "tokens": [total]})
 
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -137,7 +142,8 @@ def write_tokens(
     parts = sorted(tuple(r) for r in ordered.mapInArrow(write, "part long, docs long, tokens long").collect())
     bases = np.cumsum([0] + [tokens for _, _, tokens in parts]).tolist()
     index = {"width": width, "parts": [{"part": p, "docs": n, "base": b} for (p, n, _), b in zip(parts, bases)], "tokens": bases[-1]}
-    _store(folder, "index.json", json.dumps(index).encode())
+    with _stored(folder, "index.json") as (file,):
+        file.write(json.dumps(index).encode())
     return index
 
 

@@ -10,8 +10,8 @@ more token, its end.  Two things are learned:
 
 The texts are dealt over ``ROUNDS`` rounds and, in each, over tasks of about
 ``TASK_WORDS`` words.  All tasks of a round start from the same weights; the
-next round starts from their mean, weighted by words.  In a training set too
-small for ``UPDATES`` updates every round learns from all texts, repeatedly.
+next round starts from their mean, weighted by words.  A task with few words
+goes over them repeatedly, until it has made its share of ``UPDATES`` updates.
 
 The output is factored by classes: the network gives the probability of a
 class and, inside it, of the word.  All other words share one class, in which
@@ -27,6 +27,7 @@ words are joined.  A null text is an empty one, whose only token is its end.
 from __future__ import annotations
 
 import copy
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -280,16 +281,17 @@ def train_model(docs: DataFrame, vocab: Vocabulary, text: str = "text") -> Gated
     """A model fitted to all texts of ``docs``, whose words ``vocab`` has counted."""
     model = GatedModel(vocab)
     pieces = stored(network_words(docs, vocab, text), "network-words")
-    small = vocab.total < UPDATES * STREAMS * WINDOW
-    tasks = -(-vocab.total // (TASK_WORDS * (1 if small else ROUNDS)))
+    tasks = -(-vocab.total // (TASK_WORDS * ROUNDS))
     for turn in range(ROUNDS if vocab.total else 0):
-        mine = pieces if small else pieces.where(F.col("turn") == turn)
-        _learn_round(model, mine.select("words").repartition(tasks), turn)
+        _learn_round(model, pieces.where(F.col("turn") == turn).select("words").repartition(tasks), turn, math.isqrt(tasks))
     return model
 
 
-def _learn_round(model: GatedModel, pieces: DataFrame, turn: int) -> None:
-    """Train copies of ``model`` on the partitions of ``pieces`` and give it their mean weights."""
+def _learn_round(model: GatedModel, pieces: DataFrame, turn: int, teams: int) -> None:
+    """Train copies of ``model`` on the partitions of ``pieces`` and give it their mean weights.
+
+    Means of ``teams`` of tasks come first, so that no task gathers the weights of all others.
+    """
     shared = pieces.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches):
@@ -300,18 +302,27 @@ def _learn_round(model: GatedModel, pieces: DataFrame, turn: int) -> None:
             parts = [w.tobytes() for w in np.array_split(np.concatenate([v.ravel() for v in own.p.values()]), PARTS)]
             yield pa.RecordBatch.from_pydict({"part": range(PARTS), "n": [len(stream)] * PARTS, "weights": parts})
 
-    def mean(table: pa.Table) -> pa.Table:
-        weights = np.stack([np.frombuffer(w, np.float32) for w in table["weights"].to_pylist()])
-        found = np.average(weights, axis=0, weights=np.asarray(table["n"])).astype(np.float32)
-        return pa.table({"part": table["part"][:1], "weights": [found.tobytes()]})
-
-    learned = pieces.mapInArrow(learn, "part long, n long, weights binary")
-    rows = learned.groupBy("part").applyInArrow(mean, "part long, weights binary").collect()
+    learned = pieces.mapInArrow(learn, WEIGHTS).withColumn("team", F.spark_partition_id() % teams)
+    means = learned.groupBy("part", "team").applyInArrow(mean_weights, WEIGHTS)
+    rows = means.groupBy("part").applyInArrow(mean_weights, WEIGHTS).collect()
+    if not rows:
+        return
     flat = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(rows)), np.float32)
     ends = np.cumsum([v.size for v in model.p.values()])
     model.p = {k: w.reshape(v.shape).copy() for (k, v), w in zip(model.p.items(), np.split(flat, ends[:-1]))}
 
 
+WEIGHTS = "part long, n long, weights binary"
+
+
+def mean_weights(table: pa.Table) -> pa.Table:
+    """One row for rows of the same part of the weights: their mean by the words ``n`` they were learned from."""
+    n = np.asarray(table["n"])
+    weights = np.stack([np.frombuffer(w, np.float32) for w in table["weights"].to_pylist()])
+    found = np.average(weights, axis=0, weights=n).astype(np.float32)
+    return pa.table({"part": table["part"][:1], "n": [n.sum()], "weights": [found.tobytes()]})
+
+
 PARTIAL = T.StructType(
     [
         T.StructField("n_tokens", T.LongType()),
@@ -323,12 +334,16 @@ PARTIAL = T.StructType(
 )
 
 
+SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without ``text`` but with base-10 log-probabilities, learned from ``training``.
 
     ``score`` is the network's, ``base_score`` that of independent words with
     add-one smoothing; ``n_tokens`` and ``n_known`` count the text's tokens and
     those that occur in the training texts, ``train_tokens`` all of the latter.
+    Columns of ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
     counts = stored(count_words(training, text), "word-counts")
@@ -353,8 +368,10 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
             "_rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[codes[rare]])),
         }
 
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    partial = stored(add_text_columns(numbered, text, PARTIAL, lambda: compute).drop(text), "heavy-scores")
+    kept = {c: f"column{i}" for i, c in enumerate(docs.columns) if c not in (text, *SCORES)}
+    numbered = docs.select(F.col(text).alias("text"), *(F.col(c).alias(name) for c, name in kept.items()))
+    numbered = numbered.withColumn("_row", F.monotonically_increasing_id())
+    partial = stored(add_text_columns(numbered, "text", PARTIAL, lambda: compute).drop("text"), "heavy-scores")
     rare = partial.select("_row", F.explode("_rare").alias("word"))
     found = rare.join(counts, "word").groupBy("_row").agg(
         F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_logs")
@@ -368,5 +385,5 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         .withColumn("train_tokens", F.lit(vocab.total).cast("long"))
         .withColumn("base_score", F.col("_base") + logs - F.col("n_tokens") * floor)
         .withColumn("score", F.col("_score") + logs)
-        .drop("_row", "_known", "_base", "_score", "_more", "_logs")
+        .select(*(F.col(name).alias(c) for c, name in kept.items()), *SCORES)
     )

@@ -175,6 +175,23 @@ def test_language_model(docs, none):
     assert {r.score for r in gated_lm.score_texts(docs, none).collect()} != set()
 
 
+def test_language_model_keeps_columns_named_like_its_own(docs):
+    rows = docs.selectExpr("text", "doc_id AS _row", "'x' AS _known", "n_words AS column0")
+    scored = gated_lm.score_texts(rows, rows)
+    assert scored.columns == ["_row", "_known", "column0", *gated_lm.SCORES]
+    assert sorted(r._row for r in scored.collect()) == sorted(r.doc_id for r in docs.collect())
+
+
+def test_mean_weights_do_not_depend_on_the_teams():
+    rows = [(n, np.random.default_rng(n).normal(size=50).astype(np.float32)) for n in (1, 5, 20, 300)]
+    table = lambda rows: pa.table({"part": [3] * len(rows), "n": [n for n, _ in rows], "weights": [w.tobytes() for _, w in rows]})
+    teams = pa.concat_tables([gated_lm.mean_weights(table(rows[:1])), gated_lm.mean_weights(table(rows[1:]))])
+    found = gated_lm.mean_weights(teams).to_pylist()[0]
+    assert (found["part"], found["n"]) == (3, 326)
+    expected = sum(n * w for n, w in rows) / 326
+    assert np.frombuffer(found["weights"], np.float32) == pytest.approx(expected, abs=1e-5)
+
+
 def test_network_learns_from_texts_after_a_very_long_one(spark):
     """Made-up texts: one of over a million words, then short ones with an order of their own."""
     texts = ["one two three four " * 260_000] + ["up down " * 50] * 300
@@ -265,6 +282,39 @@ def test_leaks_are_found_also_when_paraphrased(spark, docs, none):
     assert latent_leaks.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def common_words(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence, by the textbook table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b):
+            before, row[j + 1] = row[j + 1], before + 1 if x == y else max(row[j + 1], row[j])
+    return row[-1]
+
+
+def test_paraphrases_are_found_like_by_brute_force(spark, monkeypatch):
+    """Made-up items, each in one made-up text with every fifth word replaced, two words swapped or one left out."""
+    items = [prose(700 + i, 24 + 2 * i) for i in range(12)]
+    texts = [prose(i, 70) for i in range(60)]
+    for i, item in enumerate(items):
+        own = item.split()
+        own = [[f"new{k}" if k % 5 == 2 else w for k, w in enumerate(own)], own[:6] + own[7:], own[1::-1] + own[2:]][i % 3]
+        texts[i] = f"{prose(800 + i, 30)} {' '.join(own)} {prose(900 + i, 30)}"
+    plain = lambda text: [w.strip(".").lower() for w in text.split()]
+    expected = {
+        (t, i) for t, text in enumerate(texts) for i, item in enumerate(items)
+        if common_words(plain(text), plain(item)) >= 0.6 * len(plain(item))
+    }
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.cosine for r in latent_leaks.find_leaks(rows, benchmark).collect()}
+    assert expected >= {(i, i) for i in range(12)} and found.keys() <= expected
+    assert len(found) >= 0.9 * len(expected)
+    monkeypatch.setattr(latent_leaks, "PIECES", 5)
+    again = {(r.doc_id, r.item_id): r.cosine for r in latent_leaks.find_leaks(rows, benchmark).collect()}
+    assert again == pytest.approx(found, abs=1e-5)
+
+
 def test_long_items_are_found(spark):
     """Made-up items of 300 and 500 rare words in made-up texts; a text with a single piece of one isn't a leak."""
     items = [(i, " ".join(f"item{i}word{k}" for k in range(n))) for i, n in enumerate((300, 500, 300))]

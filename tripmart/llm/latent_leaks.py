@@ -14,8 +14,10 @@
    it must cover ``MIN_OVERLAP`` of the whole item, and of its answer (its last
    sentence) ``MIN_ANSWER``.
 
-Items are handled in blocks of about ``PIECES`` pieces, so what is broadcast is
-bounded.
+All items share one latent space, so what is found in a text doesn't depend on
+how they are searched: in blocks of about ``PIECES`` pieces, one pass over the
+texts each.  The space tells terms apart by ``SLOTS`` slots of their hashes.  So
+what is broadcast or sent to Spark's driver is bounded, however long the benchmark.
 Null or empty items and texts match nothing; an item that occurs twice in the
 benchmark is reported under each of its ids.
 """
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +42,8 @@ RANK = 64
 # Terms in more than this share of all texts tell little; each piece of an item keeps its MIN_TERMS rarest ones at least.
 MAX_SHARE = 0.01
 MIN_TERMS = 8
-PIECES = 2_000
+SLOTS = 1 << 17
+PIECES = 10_000
 MIN_COSINE = 0.5
 MIN_OVERLAP = 0.6
 MIN_ANSWER = 0.5
@@ -48,7 +52,7 @@ PUNCTUATION = ".,;:!?\"'()[]"
 
 @dataclass
 class Items:
-    """A block of benchmark items and the sorted hashes of their terms."""
+    """A block of benchmark items; words are given by their hashes."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -56,19 +60,30 @@ class Items:
     places: list[dict[int, int]] = field(init=False)
     pieces: list[np.ndarray] = field(init=False)
     owners: np.ndarray = field(init=False)
-    terms: np.ndarray = field(init=False)
 
     def __post_init__(self):
         self.places = [word_places(w) for w in self.words]
         pieces = [pieces_of(w) for w in self.words]
         self.pieces = [piece for own in pieces for piece in own]
         self.owners = np.repeat(np.arange(len(pieces)), [len(own) for own in pieces])
-        self.terms = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
+
+
+@dataclass
+class LatentSpace:
+    """Numbers of the benchmark's terms by slot, and for each number its TF-IDF-weighted vector.
+
+    All other words have the last number and no direction.
+    """
+
+    numbers: np.ndarray
+    vectors: np.ndarray
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word among the terms; one beyond the last for other words."""
-        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        return np.where(self.terms[at] == hashes, at, len(self.terms))
+        return self.numbers[slots_of(hashes)]
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SLOTS)).astype(np.int64)
 
 
 def pieces_of(words: np.ndarray) -> list[np.ndarray]:
@@ -86,9 +101,8 @@ def _hashed(text: str) -> np.ndarray:
     return _word_hashes(words)[words.codes]
 
 
-def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> list[Items]:
-    """The benchmark's items; its answer is an item's last sentence."""
-    blocks: list[Items] = []
+def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[Items]:
+    """The benchmark's items, one block after the other; its answer is an item's last sentence."""
     rows = benchmark.where(F.col(item).isNotNull() & (F.trim(text) != "")).select(F.col(item).cast("long"), text)
     batch: list[tuple[int, str]] = []
     pieces = 0
@@ -96,9 +110,10 @@ def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text")
         batch.append(tuple(row))
         pieces += 1 + len(row[1].split()) // STEP
         if pieces >= PIECES:
-            blocks.append(_items(batch))
+            yield _items(batch)
             batch, pieces = [], 0
-    return blocks + ([_items(batch)] if batch else [])
+    if batch:
+        yield _items(batch)
 
 
 def _items(rows: list[tuple[int, str]]) -> Items:
@@ -146,14 +161,33 @@ def _per_task(docs: DataFrame, text: str, shape: tuple[int, int], add) -> np.nda
     return out
 
 
-def latent_space(docs: DataFrame, items: Items, text: str = "text", seed: int = 11) -> np.ndarray:
-    """For each term its TF-IDF-weighted vector in the latent space; zeros for other words, in the last row."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    n = len(items.terms)
+def _chosen_slots(benchmark: DataFrame, text: str, choose: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The slots that ``choose`` takes from those of any piece of the benchmark, in order."""
+
+    def run(batches):
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                pieces = [p for t in plain_array(part["text"]).to_pylist() for p in pieces_of(_hashed(t))]
+                yield pa.RecordBatch.from_pydict({"slot": np.unique(np.concatenate([choose(slots_of(p)) for p in pieces]))})
+
+    chosen = benchmark.select(F.col(text).alias("text")).mapInArrow(run, "slot long").distinct().toArrow()
+    return np.sort(np.asarray(chosen["slot"]))
+
+
+def latent_space(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", seed: int = 11) -> LatentSpace:
+    """The latent space of the benchmark's terms in the passages of ``docs``."""
+    spark = docs.sparkSession
+    slots = _chosen_slots(benchmark, item_text, np.unique)
+    n = len(slots)
+    numbers = np.full(SLOTS, n)
+    numbers[slots] = np.arange(n)
+    if not n:
+        return LatentSpace(numbers, np.zeros((1, RANK), np.float32))
+    shared = spark.sparkContext.broadcast(numbers)
 
     def frequencies(total: np.ndarray, texts: pa.Array) -> None:
         words = words_of(pc.ascii_lower(texts))
-        terms = shared.value.term_numbers(_word_hashes(words))[words.codes]
+        terms = shared.value[slots_of(_word_hashes(words))][words.codes]
         known = terms < n
         keys = np.sort(words.text_of_word()[known] * n + terms[known])
         first = np.concatenate((keys[:1] >= 0, np.diff(keys) > 0))
@@ -161,19 +195,23 @@ def latent_space(docs: DataFrame, items: Items, text: str = "text", seed: int =
         total[n, 0] += len(texts)
 
     counts = _per_task(docs, text, (n + 1, 1), frequencies)[:, 0]
+    by_number = spark.sparkContext.broadcast(counts)
+
+    def rarest(piece: np.ndarray) -> np.ndarray:
+        own = np.unique(piece)
+        return own[np.argsort(by_number.value[shared.value[own]], kind="stable")[:MIN_TERMS]]
+
     telling = counts[:n] <= MAX_SHARE * counts[n]
-    for words in items.pieces:
-        own = np.unique(items.term_numbers(words))
-        telling[own[np.argsort(counts[own], kind="stable")[:MIN_TERMS]]] = True
+    telling[numbers[_chosen_slots(benchmark, item_text, rarest)]] = True
     idf = np.append(np.where(telling, np.log((counts[n] + 2) / (counts[:n] + 1)), 0), 0)
     random = np.random.default_rng(seed).normal(size=(n + 1, RANK)) * idf[:, None]
-    weighted = docs.sparkSession.sparkContext.broadcast(random.astype(np.float32))
+    weighted = spark.sparkContext.broadcast(random.astype(np.float32))
 
     def sketch(total: np.ndarray, texts: pa.Array) -> None:
         words = words_of(pc.ascii_lower(texts))
         if not len(words.codes):
             return
-        terms = shared.value.term_numbers(_word_hashes(words))[words.codes]
+        terms = shared.value[slots_of(_word_hashes(words))][words.codes]
         starts, text_of = _steps(words)
         passages = _passages(weighted.value, terms, starts, text_of)
         at = np.flatnonzero(idf[terms])
@@ -183,7 +221,7 @@ def latent_space(docs: DataFrame, items: Items, text: str = "text", seed: int =
 
     sums = _per_task(docs, text, (n + 1, RANK), sketch) * idf[:, None]
     basis, _ = np.linalg.qr(sums + 1e-9 * random)
-    return (basis * idf[:, None]).astype(np.float32)
+    return LatentSpace(numbers, (basis * idf[:, None]).astype(np.float32))
 
 
 def word_places(words: np.ndarray) -> dict[int, int]:
@@ -213,14 +251,14 @@ LEAK = T.StructType(
 LEAKS = T.StructType([T.StructField("leaks", T.ArrayType(LEAK))])
 
 
-def _search(texts: pa.Array, items: Items, space: np.ndarray, wanted: np.ndarray) -> list[list[dict]]:
+def _search(texts: pa.Array, items: Items, space: LatentSpace, wanted: np.ndarray) -> list[list[dict]]:
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
     words = words_of(pc.ascii_lower(texts))
     if not len(words.codes):
         return [[] for _ in found]
     hashes = _word_hashes(words)
     starts, text_of = _steps(words)
-    passages = _passages(space, items.term_numbers(hashes)[words.codes], starts, text_of)
+    passages = _passages(space.vectors, space.term_numbers(hashes)[words.codes], starts, text_of)
     passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-9)[:, None]
     height = max(1, (8 << 20) // len(wanted))
     for begin in range(0, len(starts), height):
@@ -252,9 +290,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     ``text``, ``item_id``, the ``cosine`` of the passage and the ``overlap``, its share of the item's words."""
     spark = docs.sparkSession
     parts = []
+    space = latent_space(docs, benchmark, text)
     for items in item_blocks(benchmark):
-        space = latent_space(docs, items, text)
-        wanted = np.stack([space[items.term_numbers(w)].sum(0) for w in items.pieces])
+        wanted = np.stack([space.vectors[space.term_numbers(w)].sum(0) for w in items.pieces])
         wanted /= np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)[:, None]
         shared = spark.sparkContext.broadcast((items, space, wanted))
         search = lambda texts, shared=shared: {"leaks": pa.array(_search(texts, *shared.value), pa.list_(LEAK_TYPE))}

@@ -85,6 +85,16 @@ def test_clean_text_loses_failed_lines_only():
     assert out["clean_text"].to_pylist() == ["A first line of text.\n\nThe last line."]
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["© 2024 All rights reserved.", "Alle Rechte vorbehalten.", "TOUS DROITS RÉSERVÉS", "Política de cookies", "Accepter les cookies"],
+)
+def test_page_furniture_is_removed_in_every_language(line):
+    """A line of furniture goes as a whole; in a long line of made-up prose only its sentence does."""
+    judged = line_rules.judge(pa.array([f"{prose(1, 45)}\n{line}", f"{prose(1, 90)} {line}"]), line_rules.LineRules())
+    assert [t.strip() for t in judged["clean_text"].to_pylist()] == [prose(1, 45), prose(1, 90)]
+
+
 def test_long_lines_lose_failed_stretches_only():
     """Made-up articles and a book, each on one line."""
     article = prose(1, 90) + " All rights reserved. " + prose(2, 90)

@@ -46,8 +46,14 @@ from tripmart.llm.texts import (
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
-# Lower-case phrases of web page furniture.
-BOILERPLATE = r"(?i)enable javascript|accept (all )?cookies|cookie policy|sign in to continue|all rights reserved"
+# Phrases of web page furniture in English, German, French and Spanish.
+PHRASES = (
+    r"enable javascript|accept (all )?cookies|cookie policy|sign in to continue|all rights reserved",
+    r"javascript aktivieren|cookies akzeptieren|cookie-richtlinie|anmelden, um fortzufahren|alle rechte vorbehalten",
+    r"activer javascript|accepter (tous )?les cookies|politique de cookies|connectez-vous pour continuer|tous droits réservés",
+    r"activar javascript|aceptar (todas )?las cookies|política de cookies|inicia sesión para continuar|todos los derechos reservados",
+)
+BOILERPLATE = "(?i)" + "|".join(PHRASES)
 STRETCH = 500
 _STRETCHES = re.compile(r"\s*(?:\S+\s*){1,%d}" % STRETCH, re.ASCII)
 _PHRASES = re.compile(BOILERPLATE)
@@ -156,7 +162,7 @@ def clean_lines(vocab: pa.Array, rules: LineRules) -> tuple[pa.Array, np.ndarray
     tested = [x for own in stretches if len(own) > 1 for x in own]
     bad = iter(failed_stretches(pa.array(tested, pa.string()), rules).tolist())
     left = ["".join(x for x in own if len(own) == 1 or not next(bad)) for own in stretches]
-    left = [without_phrases(line) for line in left]
+    left = [without_phrases(line) if found else line for line, found in zip(left, phrase[partly])]
     failed[partly] = [not line.strip() for line in left]
     return pc.replace_with_mask(vocab, pa.array(partly), pa.array(left, vocab.type)), failed
 

@@ -122,3 +122,19 @@ def test_batch_stopped_before_publishing_is_written_again(spark, sf001, scratch)
     start_clean_stream(spark, incoming, silver, ckpt).awaitTermination()
     expected = q.valid_trips(spark, sf001).collect()
     assert not mismatches(read_stream_silver(spark, silver).collect(), expected)
+
+
+def test_streams_take_a_month_that_arrives_as_a_folder(spark, sf001, scratch):
+    incoming, silver, clean_ckpt = (os.path.join(scratch, p) for p in ("in", "silver", "ck1"))
+    for name in ORDER[:3]:
+        month = os.path.join(incoming, name.split("_", 1)[0], f"{name}.parquet")
+        spark.read.parquet(dataset_path(sf001, name)).repartition(3).write.parquet(month)
+    deliver(sf001, incoming, ORDER[3])
+    # With one file a batch, the other files of a folder come in later batches and add nothing.
+    for files_per_trigger in (1, 100):
+        start_clean_stream(
+            spark, incoming, silver, f"{clean_ckpt}-{files_per_trigger}", files_per_trigger
+        ).awaitTermination()
+    expected = q.valid_trips(spark, sf001)
+    assert not mismatches(read_stream_silver(spark, silver).collect(), expected.collect())
+    assert sorted(os.listdir(os.path.join(silver, "yellow"))) == ["dataset=yellow_2024_01", "dataset=yellow_2024_02"]

@@ -16,6 +16,11 @@ that the batch jobs write, so both can fill one silver table.  A file that is
 already published adds nothing, whether a failed batch is replayed or the
 stream starts anew with an empty checkpoint; one that failed before publishing
 is written again from the start.  File names must be unique within a feed.
+
+A month may also arrive as a folder of Parquet files (``<incoming>/yellow/
+yellow_2024_01.parquet/part-0.parquet``).  It is cleaned and published as a
+whole when its first file is seen, so a folder must be moved into place
+complete, as a single file must.
 """
 
 from __future__ import annotations
@@ -49,7 +54,10 @@ ARRIVAL_SCHEMA = T.StructType(
 
 
 def arrivals(spark: SparkSession, incoming_root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of newly arrived raw Parquet files under ``<incoming>/<feed>/``: (feed, path)."""
+    """Stream of newly arrived raw Parquet files under ``<incoming>/<feed>/``: (feed, path).
+
+    For a file in a folder of its own below the feed, ``path`` is that folder.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema(ARRIVAL_SCHEMA)
@@ -59,17 +67,18 @@ def arrivals(spark: SparkSession, incoming_root: str, files_per_trigger: int = 1
         .load(incoming_root)
         .select("path")
     )
-    feed = F.element_at(F.split("path", "/"), -2)
-    return files.select(feed.alias("feed"), "path")
+    month = F.regexp_extract("path", f"^.*/({'|'.join(FEEDS)})/[^/]+", 0)
+    path = F.when(month != "", month).otherwise(F.col("path"))
+    return files.select(F.element_at(F.split(path, "/"), -2).alias("feed"), path.alias("path"))
 
 
 def clean_batch(silver_root: str):
-    """foreachBatch function: clean each new file into ``<silver>/<feed>/dataset=<file name>``."""
+    """foreachBatch function: clean each new file or folder into ``<silver>/<feed>/dataset=<file name>``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch holds file paths only, at most files_per_trigger of them.
-        for feed_name, path in sorted(batch.collect()):
+        for feed_name, path in sorted(set(batch.collect())):
             feed = feed_named(feed_name)
             folder = f"{DATASET}={path.rsplit('/', 1)[-1].removesuffix('.parquet')}"
             final = join_path(silver_root, feed.name, folder)
@@ -95,7 +104,8 @@ def start_clean_stream(
 
     With ``available_now`` the query takes every file present, then stops
     (a restartable batch run); otherwise it triggers every
-    ``processing_time``.
+    ``processing_time``.  A batch takes up to ``files_per_trigger`` files; those
+    of a month that arrives as a folder count one by one.
     """
     writer = (
         arrivals(spark, incoming_root, files_per_trigger)

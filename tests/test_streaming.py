@@ -125,7 +125,8 @@ def test_batch_stopped_before_publishing_is_written_again(spark, sf001, scratch)
 
 
 def test_streams_take_a_month_that_arrives_as_a_folder(spark, sf001, scratch):
-    incoming, silver, clean_ckpt = (os.path.join(scratch, p) for p in ("in", "silver", "ck1"))
+    incoming, silver, sink = (os.path.join(scratch, p) for p in ("in", "silver", "hourly"))
+    clean_ckpt, hourly_ckpt = os.path.join(scratch, "ck1"), os.path.join(scratch, "ck2")
     for name in ORDER[:3]:
         month = os.path.join(incoming, name.split("_", 1)[0], f"{name}.parquet")
         spark.read.parquet(dataset_path(sf001, name)).repartition(3).write.parquet(month)
@@ -135,6 +136,8 @@ def test_streams_take_a_month_that_arrives_as_a_folder(spark, sf001, scratch):
         start_clean_stream(
             spark, incoming, silver, f"{clean_ckpt}-{files_per_trigger}", files_per_trigger
         ).awaitTermination()
+    start_hourly_stream(spark, silver, sink, hourly_ckpt).awaitTermination()
     expected = q.valid_trips(spark, sf001)
     assert not mismatches(read_stream_silver(spark, silver).collect(), expected.collect())
+    assert not mismatches(read_hourly_sink(spark, sink).collect(), marts.rides_per_hour(expected).collect())
     assert sorted(os.listdir(os.path.join(silver, "yellow"))) == ["dataset=yellow_2024_01", "dataset=yellow_2024_02"]

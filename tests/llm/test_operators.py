@@ -220,6 +220,26 @@ def test_network_probabilities_sum_to_one():
     assert np.exp(each).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_network_gradient_is_the_slope_of_its_scores():
+    places = np.arange(2000)
+    model = gated_lm.GatedModel(gated_lm.Vocabulary(places, 3000 - places, places, 5_000_000, 9000))
+    words = np.random.default_rng(3).integers(0, gated_lm.SHARED + 1, (12, 40))
+    before = np.vstack([np.zeros((1, 40), int), words[:-1]])
+    gradient, state = model.gradient(before, words, np.zeros((gated_lm.HIDDEN, 40), np.float32))
+    assert state.shape == (gated_lm.HIDDEN, 40)
+
+    def loss() -> float:
+        return -model.score(words.T.ravel(), np.arange(0, words.size + 1, 12)).sum() / words.size
+
+    for name, slope in gradient.items():
+        steepness, start, found = np.linalg.norm(slope), model.p[name], []
+        for step in (0.05, -0.05):
+            model.p[name] = start + np.float32(step) * slope / steepness
+            found.append(loss())
+        model.p[name] = start
+        assert (found[0] - found[1]) / 0.1 == pytest.approx(steepness, rel=0.02), name
+
+
 def test_unigram_counts_equal_the_library(docs, none):
     from tokenizers import models
 

@@ -50,6 +50,8 @@ ROUNDS = 4
 TASK_WORDS = 500_000
 # Training words are stored in pieces of this many, weights are averaged in so many parts.
 PIECE, PARTS = 4_096, 32
+# So many words are scored at once, whose arrays fit in a processor's cache.
+BLOCK = 2_048
 LN10 = np.log(10)
 # The end of a text is counted like a word; no word is empty.
 END = text_hashes(pa.array([""])).astype(np.int64)
@@ -109,8 +111,8 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _lse(x: np.ndarray) -> np.ndarray:
-    top = x.max(1)
-    return top + np.log(np.exp(x - top[:, None]).sum(1))
+    top = x.max(0)
+    return top + np.log(np.exp(x - top).sum(0))
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
@@ -118,7 +120,10 @@ def _gate(x: np.ndarray) -> np.ndarray:
 
 
 class GatedModel:
-    """GRU with word inputs and class-factored output; texts start from the end token and a zero state."""
+    """GRU with word inputs and class-factored output; texts start from the end token and a zero state.
+
+    States, gates and scores have a column per text, so that numpy works along long rows.
+    """
 
     def __init__(self, vocab: Vocabulary, seed: int = 5):
         rng = np.random.default_rng(seed)
@@ -141,24 +146,25 @@ class GatedModel:
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple:
         """Next state, with what the way back needs."""
-        s = h @ self.p["state"]
-        zr = _gate(x[:, : 2 * HIDDEN] + s[:, : 2 * HIDDEN])
-        z, r = zr[:, :HIDDEN], zr[:, HIDDEN:]
-        n = np.tanh(x[:, 2 * HIDDEN :] + r * s[:, 2 * HIDDEN :])
-        return n + z * (h - n), z, r, n, s[:, 2 * HIDDEN :]
+        s = self.p["state"].T @ h
+        zr = _gate(x[: 2 * HIDDEN] + s[: 2 * HIDDEN])
+        z, r = zr[:HIDDEN], zr[HIDDEN:]
+        n = np.tanh(x[2 * HIDDEN :] + r * s[2 * HIDDEN :])
+        return n + z * (h - n), z, r, n, s[2 * HIDDEN :]
 
     def log_probs(self, h: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each word's class and of the word inside it."""
-        kind = words // CLASS_WORDS
-        scores = h @ self.p["class"] + self.p["class_bias"]
-        out = scores[np.arange(len(h)), kind] - _lse(scores)
+        """Natural log-probability of each word's class and of the word inside it, after the state in its row of ``h``."""
+        h, kind, out = h.T, words // CLASS_WORDS, np.empty(len(words), np.float32)
+        for a in range(0, len(words), BLOCK):
+            scores = self.p["class"].T @ h[:, a : a + BLOCK] + self.p["class_bias"][:, None]
+            out[a : a + BLOCK] = scores[kind[a : a + BLOCK], np.arange(scores.shape[1])] - _lse(scores)
         order = np.argsort(kind, kind="stable")
         edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             at = order[edges[c] : edges[c + 1]]
             if len(at):
-                scores = h[at] @ self.p["word"][c] + self.p["word_bias"][c]
-                out[at] += scores[np.arange(len(at)), words[at] % CLASS_WORDS] - _lse(scores)
+                scores = self.p["word"][c].T @ h.take(at, 1) + self.p["word_bias"][c][:, None]
+                out[at] += scores[words[at] % CLASS_WORDS, np.arange(len(at))] - _lse(scores)
         return out
 
     def score(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -167,19 +173,20 @@ class GatedModel:
         order = np.argsort(-length, kind="stable")
         first, length = starts[:-1][order], length[order]
         total = np.zeros(len(order))
-        h = np.zeros((len(order), HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, len(order)), np.float32)
+        inputs = np.ascontiguousarray(self.p["input"].T)
         last = np.zeros(len(order), np.int64)
         alive = np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")
         for begin in range(0, len(alive), WINDOW):
             states, wanted, owners = [], [], []
             for t in range(begin, min(begin + WINDOW, len(alive))):
                 n = alive[t]
-                h = self.step(self.p["input"][last[:n]], h[:n])[0]
+                h = self.step(inputs.take(last[:n], 1), h[:, :n])[0]
                 last = words[first[:n] + t]
                 states.append(h)
                 wanted.append(last)
                 owners.append(np.arange(n))
-            found = self.log_probs(np.concatenate(states), np.concatenate(wanted))
+            found = self.log_probs(np.concatenate(states, 1).T, np.concatenate(wanted))
             total += np.bincount(np.concatenate(owners), found, len(total))
         out = np.empty(len(total))
         out[order] = total
@@ -199,7 +206,7 @@ class GatedModel:
         begins = list(range(0, width, WINDOW))
         begins *= max(1, UPDATES // turns // len(begins))
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        h = np.zeros((STREAMS, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, STREAMS), np.float32)
         for update, begin in enumerate(begins, 1):
             if begin == 0:
                 h = np.zeros_like(h)
@@ -213,50 +220,56 @@ class GatedModel:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradient of the mean loss over one window, and the state after it."""
-        p, steps, before = self.p, [], []
-        for x in p["input"][inputs]:
-            before.append(h)
-            steps.append(self.step(x, h))
-            h = steps[-1][0]
-        states, words = np.concatenate([s[0] for s in steps]), targets.ravel()
+        p, steps, states = self.p, [], [h]
+        for words in inputs:
+            steps.append(self.step(p["input"][words].T, states[-1]))
+            states.append(steps[-1][0])
+        both, words = np.concatenate(states, 1), targets.ravel()
+        before, after = both[:, : len(words)], both[:, -len(words) :]
         n, kind, place = len(words), words // CLASS_WORDS, words % CLASS_WORDS
         g = {k: np.zeros_like(v) for k, v in p.items()}
-        error = _surprise(states @ p["class"] + p["class_bias"], kind) / n
-        g["class"], g["class_bias"] = states.T @ error, error.sum(0)
-        back = error @ p["class"].T
+        error = _surprise(p["class"].T @ after + p["class_bias"][:, None], kind) / n
+        g["class"], g["class_bias"] = after @ error.T, error.sum(1)
+        back = p["class"] @ error
         order = np.argsort(kind, kind="stable")
         edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            at = order[edges[c] : edges[c + 1]]
-            own = states[at]
-            error = _surprise(own @ p["word"][c] + p["word_bias"][c], place[at]) / n
-            g["word"][c], g["word_bias"][c] = own.T @ error, error.sum(0) * self.used[c]
-            back[at] += error @ p["word"][c].T
-        back = back.reshape(len(inputs), -1, HIDDEN)
-        _, z, r, new, s = (np.stack(x) for x in zip(*steps))
-        old = np.stack(before)
-        to_z, to_new, to_r = (old - new) * z * (1 - z), (1 - z) * (1 - new * new), s * r * (1 - r)
-        gates, inner, later = np.empty((*z.shape[:2], 3 * HIDDEN), np.float32), np.empty_like(z), np.zeros_like(h)
+        order = order[: edges[-1]]
+        own, parts = after.take(order, 1), [(c, slice(*edges[c : c + 2])) for c in np.flatnonzero(np.diff(edges))]
+        scores, deeper = np.empty((CLASS_WORDS, len(order)), np.float32), np.empty_like(own)
+        for c, at in parts:
+            scores[:, at] = p["word"][c].T @ own[:, at] + p["word_bias"][c][:, None]
+        error = _surprise(scores, place[order]) / n
+        for c, at in parts:
+            g["word"][c], g["word_bias"][c] = own[:, at] @ error[:, at].T, error[:, at].sum(1) * self.used[c]
+            deeper[:, at] = p["word"][c] @ error[:, at]
+        back[:, order] += deeper
+        back = back.reshape(HIDDEN, len(inputs), -1)
+        gates, inner = np.empty((3 * HIDDEN, *inputs.shape), np.float32), np.empty_like(back)
+        later = np.zeros_like(h)
         for t in reversed(range(len(inputs))):
-            d = back[t] + later
-            inner[t] = d * to_new[t]
-            gates[t, :, :HIDDEN] = d * to_z[t]
-            gates[t, :, HIDDEN : 2 * HIDDEN] = inner[t] * to_r[t]
-            gates[t, :, 2 * HIDDEN :] = inner[t] * r[t]
-            later = d * z[t] + gates[t] @ p["state"].T
-        g["state"] = old.reshape(n, -1).T @ gates.reshape(n, -1)
-        gates[:, :, 2 * HIDDEN :] = inner
+            _, z, r, new, s = steps[t]
+            d = back[:, t] + later
+            keep, found = d * z, d - d * z
+            found *= 1 - new * new
+            gates[:HIDDEN, t] = (states[t] - new) * keep * (1 - z)
+            found_r = found * r
+            gates[HIDDEN : 2 * HIDDEN, t] = found_r * s * (1 - r)
+            gates[2 * HIDDEN :, t] = found_r
+            inner[:, t] = found
+            later = keep + p["state"] @ gates[:, t]
+        g["state"] = before @ gates.reshape(-1, n).T
+        gates[2 * HIDDEN :] = inner
         order = np.argsort(inputs.ravel(), kind="stable")
         used, first = np.unique(inputs.ravel()[order], return_index=True)
-        g["input"][used] = np.add.reduceat(gates.reshape(n, -1)[order], first, axis=0)
-        return g, h
+        g["input"][used] = np.add.reduceat(gates.reshape(-1, n).take(order, 1), first, axis=1).T
+        return g, states[-1]
 
 
 def _surprise(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Probabilities from each row of scores, less one for the right choice."""
-    out = np.exp(scores - scores.max(1, keepdims=True))
-    out /= out.sum(1, keepdims=True)
-    out[np.arange(len(out)), right] -= 1
+    """Probabilities from each column of scores, less one for the right choice."""
+    out = np.exp(scores - scores.max(0))
+    out /= out.sum(0)
+    out[right, np.arange(len(right))] -= 1
     return out
 
 

@@ -141,3 +141,17 @@ def test_streams_take_a_month_that_arrives_as_a_folder(spark, sf001, scratch):
     assert not mismatches(read_stream_silver(spark, silver).collect(), expected.collect())
     assert not mismatches(read_hourly_sink(spark, sink).collect(), marts.rides_per_hour(expected).collect())
     assert sorted(os.listdir(os.path.join(silver, "yellow"))) == ["dataset=yellow_2024_01", "dataset=yellow_2024_02"]
+
+
+def test_hourly_stream_updates_each_hour_once_per_batch(spark, sf001, scratch):
+    incoming, silver, sink = (os.path.join(scratch, p) for p in ("in", "silver", "hourly"))
+    clean_ckpt, hourly_ckpt = os.path.join(scratch, "ck1"), os.path.join(scratch, "ck2")
+    for name in ORDER[:3]:
+        deliver(sf001, incoming, name)
+        start_clean_stream(spark, incoming, silver, clean_ckpt).awaitTermination()
+        query = start_hourly_stream(spark, silver, sink, hourly_ckpt)
+        query.awaitTermination()
+        arrived = spark.read.parquet(os.path.join(silver, name.split("_", 1)[0], f"dataset={name}"))
+        state = query.lastProgress["stateOperators"][0]
+        assert state["numRowsUpdated"] == marts.rides_per_hour(arrived).count()
+        assert state["numRowsTotal"] == read_hourly_sink(spark, sink).count()

@@ -69,8 +69,13 @@ def upsert_batch(sink_root: str):
 
     def run(updates: DataFrame, batch_id: int) -> None:
         previous = _newest_snapshot(updates.sparkSession, sink_root, before=batch_id)
-        changed = updates.select(*RIDES_PER_HOUR_SCHEMA.names)
-        current = previous.join(changed.select(*HOUR_KEYS), HOUR_KEYS, "left_anti").unionByName(changed)
+        # The updates are read once: each reading runs the stateful aggregation and writes its state.
+        rows = previous.withColumn("changed", F.lit(False)).unionByName(
+            updates.select(*RIDES_PER_HOUR_SCHEMA.names, F.lit(True).alias("changed"))
+        )
+        values = F.struct(*[name for name in RIDES_PER_HOUR_SCHEMA.names if name not in HOUR_KEYS])
+        newest = rows.groupBy(*HOUR_KEYS).agg(F.max_by(values, "changed").alias("values"))
+        current = newest.select(*HOUR_KEYS, "values.*")
         write_counted(current.withColumn(VERSION, F.lit(batch_id).cast("long")), _snapshot_path(sink_root, batch_id))
 
     return run
